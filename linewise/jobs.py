@@ -273,3 +273,84 @@ def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         SLICE_LAST_DAY,
     )
 
+
+
+# Composed jobs. Their outputs live below the shared folder, in a place fixed
+# by the job and the input folder, so a rerun replaces them.
+
+
+def _output_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    import hashlib
+    import os
+
+    from linewise.session import shared_dir
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/linewise/{job}/{tag}"
+
+
+def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-refresh load of the fact table; returns the audit row."""
+    from linewise.plans.load import Store
+    from linewise.plans.load import load_readings as run_load
+
+    return run_load(spark, data_dir, Store(_output_root(spark, "load_readings", data_dir)))
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the five analytic views over the readings and report their sizes."""
+    from linewise.plans.views import publish_views as publish
+    from linewise.plans.views import view_sizes
+
+    names = publish(spark, _readings(spark, data_dir))
+    return view_sizes(spark, names)
+
+
+def ad_hoc_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's SQL over the published views: machine health by OEE, stoppages and SPC points."""
+    from linewise.plans.views import run_sql
+
+    return run_sql(spark, _readings(spark, data_dir))
+
+
+def export_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven CSV feeds and return each feed's row count."""
+    from linewise.plans import export
+    from linewise.plans.load import assign_ids
+
+    readings = _readings(spark, data_dir)
+    facts = assign_ids(conform.conform_readings(readings))
+    frames = export.feed_frames(readings, facts, tables.read_spec_limits(spark, data_dir))
+    return export.export_feeds(spark, frames, _output_root(spark, "export_feeds", data_dir))
+
+
+def reload_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the feeds, read them back with types, and count what failed to survive."""
+    from linewise.plans import export
+
+    export_feeds(spark, data_dir).collect()
+    return export.reload_feeds(spark, _output_root(spark, "export_feeds", data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five dashboard data sets and return their row counts."""
+    from linewise.plans import dashboard
+
+    frames = dashboard.dashboard_frames(_readings(spark, data_dir))
+    return dashboard.dashboard_refresh(spark, frames, _output_root(spark, "dashboard_refresh", data_dir))
+
+
+def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, export, then refresh the dashboard; one row per stage and data set."""
+    from linewise.plans.run_all import run_all as run
+
+    return run(spark, data_dir, _output_root(spark, "run_all", data_dir))
+
+
+def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the readings batch by arrival day; returns the final table."""
+    from linewise.plans import merge
+
+    path = _output_root(spark, "merge_late_readings", data_dir) + "/readings"
+    merge.merge_by_arrival_day(spark, _readings(spark, data_dir), path)
+    return merge.read_merged(spark, path)

@@ -61,7 +61,12 @@ def with_ratios(days: DataFrame) -> DataFrame:
 
 def oee_daily(readings: DataFrame) -> DataFrame:
     """Daily OEE per machine: one row per machine and day with readings."""
-    return with_ratios(machine_days(readings)).select(
+    return daily_ratios(machine_days(readings))
+
+
+def daily_ratios(days: DataFrame) -> DataFrame:
+    """oee_daily rows from machine-day sums."""
+    return with_ratios(days).select(
         "machine_id",
         "day",
         "running_min",
@@ -72,31 +77,48 @@ def oee_daily(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_groups(readings: DataFrame) -> DataFrame:
-    """Per machine and clock hour: running minutes, units and the ideal cycle.
+def hourly_sums(readings: DataFrame) -> DataFrame:
+    """Per machine and clock hour (``hour_start``): running minutes, units, ideal cycle.
 
-    Hours whose unit sum is NULL or 0 are dropped. Grouping is on the date
-    and the hour number; the text label is built once per group.
+    Sums of sums are sums, so partial results of separate batches combine
+    with ``combine_hourly``.
     """
     ts = F.col("timestamp")
-    g = (
+    return (
         timed_readings(readings)
-        .groupBy("machine_id", day_of(ts).alias("_d"), F.hour(ts).alias("_h"))
+        .groupBy("machine_id", F.window(ts, "1 hour").start.alias("hour_start"))
         .agg(
             F.sum(F.when(F.col("status") == RUNNING, 1)).alias("running_min"),
             F.sum("units_produced").alias("units"),
             F.max("ideal_cycle_time_sec").alias("ideal_cycle_sec"),
         )
-        .where(F.col("units") > 0)
     )
-    label = F.concat(F.date_format("_d", "yyyy-MM-dd"), F.lit(" "), F.lpad(F.col("_h").cast("string"), 2, "0"), F.lit(":00"))
-    return g.select("machine_id", label.alias("hour"), "running_min", "units", "ideal_cycle_sec")
 
 
-def cycle_time_hourly(readings: DataFrame) -> DataFrame:
-    """Actual seconds per unit per machine and hour, and the loss against ideal."""
+def combine_hourly(partials: DataFrame) -> DataFrame:
+    """Merge hourly partial sums of several batches into one row per machine and hour."""
+    return partials.groupBy("machine_id", "hour_start").agg(
+        F.sum("running_min").alias("running_min"),
+        F.sum("units").alias("units"),
+        F.max("ideal_cycle_sec").alias("ideal_cycle_sec"),
+    )
+
+
+def hourly_groups(sums: DataFrame) -> DataFrame:
+    """Label hours 'yyyy-MM-dd HH:00' and drop hours whose units are NULL or 0."""
+    return sums.where(F.col("units") > 0).select(
+        "machine_id",
+        F.date_format("hour_start", "yyyy-MM-dd HH:00").alias("hour"),
+        "running_min",
+        "units",
+        "ideal_cycle_sec",
+    )
+
+
+def cycle_times(hours: DataFrame) -> DataFrame:
+    """Actual seconds per unit and loss against ideal, from labelled hourly groups."""
     actual = ratio(F.col("running_min") * 60, "units")
-    return hourly_groups(readings).select(
+    return hours.select(
         "machine_id",
         "hour",
         "units",
@@ -106,9 +128,26 @@ def cycle_time_hourly(readings: DataFrame) -> DataFrame:
     )
 
 
+def cycle_time_hourly(readings: DataFrame) -> DataFrame:
+    """Actual seconds per unit per machine and hour, and the loss against ideal."""
+    return cycle_times(hourly_groups(hourly_sums(readings)))
+
+
+def combine_days(partials: DataFrame) -> DataFrame:
+    """Merge machine-day partial sums of several batches into one row per machine and day."""
+    return partials.groupBy("machine_id", "day").agg(
+        F.sum("running_min").alias("running_min"),
+        F.sum("planned_min").alias("planned_min"),
+        F.sum("total_units").alias("total_units"),
+        F.sum("good_units").alias("good_units"),
+        F.max("ideal").alias("ideal"),
+        F.sum("down_min").alias("down_min"),
+    )
+
+
 def cycle_loss_by_machine(readings: DataFrame) -> DataFrame:
     """Per machine: hours, units, hours slower than ideal and seconds lost to slowness."""
-    h = hourly_groups(readings)
+    h = hourly_groups(hourly_sums(readings))
     actual = ratio(F.col("running_min") * 60, "units")
     rated = F.col("running_min").isNotNull() & F.col("ideal_cycle_sec").isNotNull()
     lost = F.col("running_min") * 60 - F.col("ideal_cycle_sec") * F.col("units")

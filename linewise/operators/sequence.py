@@ -56,6 +56,19 @@ def runs_of(rows: DataFrame, flag: Column | str) -> DataFrame:
     cross chunk (day) edges. Returns machine_id, start_time, end_time and
     rows (the run length, repeated rows counted).
     """
+    runs, chunks = chunk_runs(rows, flag)
+    return stitch_runs(runs, chunks)
+
+
+def chunk_runs(rows: DataFrame, flag: Column | str) -> tuple[DataFrame, DataFrame]:
+    """Runs inside each (machine, day) chunk, and one edge row per chunk.
+
+    The first table has one row per run with its chunk, its break count
+    ``_cut`` and whether it touches the chunk's first or last row; the
+    second has ``_ends_in`` (1 when the chunk's last row is in a run) for
+    every non-empty chunk. Both are keyed by chunk, so a chunk can be
+    recomputed alone when late rows arrive.
+    """
     flag_col = F.col(flag) if isinstance(flag, str) else flag
     keyed = _with_chunk(
         rows.select(SERIES, "timestamp", "msg_id", F.coalesce(flag_col, F.lit(False)).alias("_in"))
@@ -87,18 +100,26 @@ def runs_of(rows: DataFrame, flag: Column | str) -> DataFrame:
         )
         .withColumn("_leading", F.col("_cut") == 0)
         .withColumn("_trailing", F.col("_cut") == F.col("_cuts"))
+        .drop("_cuts")
     )
-
-    # One row per non-empty chunk: does it end inside a run?
     chunks = seq.groupBy(SERIES, CHUNK).agg(
         F.max(F.when(F.col("_in") & (F.col("_cut") == F.col("_cuts")), 1).otherwise(0)).alias("_ends_in")
     )
+    return runs, chunks
+
+
+def stitch_runs(runs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Join runs that continue across chunk edges; interior runs pass through.
+
+    Only runs touching a chunk edge are stitched, on a window per machine
+    over at most two runs per chunk.
+    """
     by_chunk = Window.partitionBy(SERIES).orderBy(CHUNK)
-    chunks = chunks.withColumn("_prev_ends_in", F.lag("_ends_in", 1, 0).over(by_chunk)).drop("_ends_in")
+    prev = chunks.withColumn("_prev_ends_in", F.lag("_ends_in", 1, 0).over(by_chunk)).drop("_ends_in")
 
     inner = runs.where(~F.col("_leading") & ~F.col("_trailing")).select(SERIES, "start_time", "end_time", "rows")
 
-    edges = runs.where(F.col("_leading") | F.col("_trailing")).join(chunks, [SERIES, CHUNK], "inner")
+    edges = runs.where(F.col("_leading") | F.col("_trailing")).join(prev, [SERIES, CHUNK], "inner")
     joins_prev = F.col("_leading") & (F.col("_prev_ends_in") == 1)
     by_edge = (
         Window.partitionBy(SERIES)

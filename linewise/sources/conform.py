@@ -35,13 +35,41 @@ def conform_readings(readings: DataFrame) -> DataFrame:
     return loaded_readings(readings).withColumn("day", day_of("timestamp"))
 
 
-def quarantine_readings(readings: DataFrame) -> DataFrame:
-    """Rows the load rejects, with the first failing check as ``reason``."""
+def rejected_readings(readings: DataFrame) -> DataFrame:
+    """Whole rows the load rejects, with the first failing check as ``reason``.
+
+    Rows without a machine or status still carry minutes, units and breaks
+    between runs, so analytics over stored data read them back from here.
+    """
     reason = (
         F.when(F.col("timestamp").isNull(), F.lit("null_timestamp"))
         .when(F.col("machine_id").isNull(), F.lit("null_machine_id"))
         .when(F.col("status").isNull(), F.lit("null_status"))
     )
-    return readings.where(~_complete(readings)).select(
-        "msg_id", "timestamp", "machine_id", "status", "received_at", reason.alias("reason")
-    )
+    return readings.where(~_complete(readings)).select(*READINGS_COLUMNS, reason.alias("reason"))
+
+
+def quarantine_readings(readings: DataFrame) -> DataFrame:
+    """Rows the load rejects, with the first failing check as ``reason``."""
+    return rejected_readings(readings).select("msg_id", "timestamp", "machine_id", "status", "received_at", "reason")
+
+
+# Reference SQL, over a view named ``readings``.
+
+_COMPLETE_SQL = '"timestamp" IS NOT NULL AND machine_id IS NOT NULL AND status IS NOT NULL'
+
+_LOADED_COLUMNS_SQL = ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in SENSORS else f'"{c}"' for c in READINGS_COLUMNS
+)
+
+LOADED_READINGS_SQL = f"SELECT {_LOADED_COLUMNS_SQL} FROM readings WHERE {_COMPLETE_SQL}"
+
+CONFORM_READINGS_SQL = f'SELECT *, CAST("timestamp" AS DATE) AS day FROM ({LOADED_READINGS_SQL}) AS l'
+
+QUARANTINE_READINGS_SQL = f"""
+SELECT msg_id, "timestamp", machine_id, status, received_at,
+       CASE WHEN "timestamp" IS NULL THEN 'null_timestamp'
+            WHEN machine_id IS NULL THEN 'null_machine_id'
+            ELSE 'null_status' END AS reason
+FROM readings WHERE NOT ({_COMPLETE_SQL})
+"""
