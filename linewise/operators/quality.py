@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import day_of, lag_seconds, planned_by_calendar, ratio
+from linewise.operators.dims import bounded_broadcast
 from linewise.operators.sequence import gaps_of
 from linewise.operators.spc import running_readings, sensor_values
 from linewise.schema import READINGS_COLUMNS, SENSORS
@@ -23,27 +24,25 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
 
     copies = rows, messages = distinct msg_id, versions = distinct contents
     ignoring msg_id and received_at (NULL equals NULL and NaN equals NaN, as
-    in grouping).
+    in grouping). Repeated keys are found first on the two key columns (a
+    partial aggregate); only their rows are then compared column by column.
     """
+    timed = timed_readings(readings)
     content = [c for c in READINGS_COLUMNS if c not in ("msg_id", "received_at")]
-    # Pre-aggregate per message and content: a flood of copies collapses map-side.
-    per_version = (
-        timed_readings(readings)
-        .groupBy("machine_id", "timestamp", "msg_id", F.struct(*content).alias("_v"))
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("received_at").alias("_first"),
-            F.max("received_at").alias("_last"),
-        )
+    repeated = (
+        timed.groupBy("machine_id", "timestamp")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("machine_id", "timestamp")
     )
-    g = per_version.groupBy("machine_id", "timestamp").agg(
-        F.sum("_n").alias("copies"),
+    rows = timed.join(bounded_broadcast(repeated), ["machine_id", "timestamp"], "left_semi")
+    return rows.groupBy("machine_id", "timestamp").agg(
+        F.count(F.lit(1)).alias("copies"),
         F.countDistinct("msg_id").alias("messages"),
-        F.countDistinct("_v").alias("versions"),
-        F.min("_first").alias("first_received"),
-        F.max("_last").alias("last_received"),
+        F.countDistinct(F.struct(*content)).alias("versions"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
     )
-    return g.where(F.col("copies") > 1)
 
 
 def reading_gaps(readings: DataFrame) -> DataFrame:

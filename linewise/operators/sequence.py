@@ -56,17 +56,17 @@ def runs_of(rows: DataFrame, flag: Column | str) -> DataFrame:
     cross chunk (day) edges. Returns machine_id, start_time, end_time and
     rows (the run length, repeated rows counted).
     """
-    runs, chunks = chunk_runs(rows, flag)
-    return stitch_runs(runs, chunks)
+    return stitch_runs(chunk_runs(rows, flag))
 
 
-def chunk_runs(rows: DataFrame, flag: Column | str) -> tuple[DataFrame, DataFrame]:
-    """Runs inside each (machine, day) chunk, and one edge row per chunk.
+def chunk_runs(rows: DataFrame, flag: Column | str) -> DataFrame:
+    """Runs inside each (machine, day) chunk, plus one marker per chunk.
 
-    The first table has one row per run with its chunk, its break count
-    ``_cut`` and whether it touches the chunk's first or last row; the
-    second has ``_ends_in`` (1 when the chunk's last row is in a run) for
-    every non-empty chunk. Both are keyed by chunk, so a chunk can be
+    One row per run with its chunk, its break count ``_cut``, its length
+    ``rows`` and whether it touches the chunk's first row (``_leading``) or
+    last row (``_trailing``). The group holding each chunk's first row is
+    kept too (``_first``), with ``rows`` 0 when it holds no run, so every
+    non-empty chunk is represented. Keyed by chunk: a chunk can be
     recomputed alone when late rows arrive.
     """
     flag_col = F.col(flag) if isinstance(flag, str) else flag
@@ -77,63 +77,57 @@ def chunk_runs(rows: DataFrame, flag: Column | str) -> tuple[DataFrame, DataFram
         F.count(F.lit(1)).alias("copies"), F.max("_in").alias("_in")
     )
 
-    in_order = (
-        Window.partitionBy(SERIES, CHUNK)
-        .orderBy("timestamp", "msg_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_order = Window.partitionBy(SERIES, CHUNK).orderBy("timestamp", "msg_id")
     whole_chunk = Window.partitionBy(SERIES, CHUNK)
     breaks = F.when(F.col("_in"), 0).otherwise(1)
     # _cut counts the breaking rows so far: rows of one run share it.
-    seq = collapsed.withColumn("_cut", F.sum(breaks).over(in_order)).withColumn(
-        "_cuts", F.sum(breaks).over(whole_chunk)
+    seq = (
+        collapsed.withColumn("_pos", F.row_number().over(in_order))
+        .withColumn("_cut", F.sum(breaks).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_cuts", F.sum(breaks).over(whole_chunk))
     )
-
-    runs = (
-        seq.where("_in")
+    in_run = F.col("_in")
+    return (
+        seq.where(in_run | (F.col("_pos") == 1))
         .groupBy(SERIES, CHUNK, "_cut")
         .agg(
-            F.min("timestamp").alias("start_time"),
-            F.max("timestamp").alias("end_time"),
-            F.sum("copies").alias("rows"),
+            F.min(F.when(in_run, F.col("timestamp"))).alias("start_time"),
+            F.max(F.when(in_run, F.col("timestamp"))).alias("end_time"),
+            F.coalesce(F.sum(F.when(in_run, F.col("copies"))), F.lit(0)).alias("rows"),
             F.first("_cuts").alias("_cuts"),
+            F.max(F.col("_pos") == 1).alias("_first"),
         )
         .withColumn("_leading", F.col("_cut") == 0)
-        .withColumn("_trailing", F.col("_cut") == F.col("_cuts"))
+        .withColumn("_trailing", (F.col("_cut") == F.col("_cuts")) & (F.col("rows") > 0))
         .drop("_cuts")
     )
-    chunks = seq.groupBy(SERIES, CHUNK).agg(
-        F.max(F.when(F.col("_in") & (F.col("_cut") == F.col("_cuts")), 1).otherwise(0)).alias("_ends_in")
-    )
-    return runs, chunks
 
 
-def stitch_runs(runs: DataFrame, chunks: DataFrame) -> DataFrame:
+def stitch_runs(pieces: DataFrame) -> DataFrame:
     """Join runs that continue across chunk edges; interior runs pass through.
 
-    Only runs touching a chunk edge are stitched, on a window per machine
-    over at most two runs per chunk.
+    Only the pieces at chunk edges (at most three per chunk) go through a
+    window per machine: a leading run joins the run before it when the
+    previous non-empty chunk ended inside a run.
     """
-    by_chunk = Window.partitionBy(SERIES).orderBy(CHUNK)
-    prev = chunks.withColumn("_prev_ends_in", F.lag("_ends_in", 1, 0).over(by_chunk)).drop("_ends_in")
-
-    inner = runs.where(~F.col("_leading") & ~F.col("_trailing")).select(SERIES, "start_time", "end_time", "rows")
+    edge = F.col("_leading") | F.col("_trailing") | F.col("_first")
+    inner = pieces.where((F.col("rows") > 0) & ~edge).select(SERIES, "start_time", "end_time", "rows")
 
-    edges = runs.where(F.col("_leading") | F.col("_trailing")).join(prev, [SERIES, CHUNK], "inner")
-    joins_prev = F.col("_leading") & (F.col("_prev_ends_in") == 1)
-    by_edge = (
-        Window.partitionBy(SERIES)
-        .orderBy(CHUNK, "_cut")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    by_edge = Window.partitionBy(SERIES).orderBy(CHUNK, "_cut")
+    edges = pieces.where(edge).withColumn("_prev_trailing", F.lag("_trailing", 1, False).over(by_edge))
+    joins_prev = F.col("_leading") & F.col("_prev_trailing")
     stitched = (
-        edges.withColumn("_island", F.sum(F.when(joins_prev, 0).otherwise(1)).over(by_edge))
+        edges.withColumn(
+            "_island",
+            F.sum(F.when(joins_prev, 0).otherwise(1)).over(by_edge.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
         .groupBy(SERIES, "_island")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             F.sum("rows").alias("rows"),
         )
+        .where(F.col("rows") > 0)
         .drop("_island")
     )
     return inner.unionByName(stitched)

@@ -159,7 +159,7 @@ def read_cycle_time_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame
 
 
 def _downtime_sink(spark: SparkSession, paths: StreamPaths):
-    rows_dir, runs_dir, chunks_dir = paths.out("down_rows"), paths.out("down_runs"), paths.out("down_chunks")
+    rows_dir, runs_dir = paths.out("down_rows"), paths.out("down_runs")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         arrived = timed_readings(batch).select(
@@ -179,10 +179,9 @@ def _downtime_sink(spark: SparkSession, paths: StreamPaths):
         # Every row so far of the machine-days this batch touched, from all batches.
         stored = spark.read.parquet(rows_dir).where(F.col("day").isin(days))
         again = stored.join(touched, ["machine_id", "day"], "left_semi")
-        runs, chunks = chunk_runs(again, "is_down")
+        pieces = chunk_runs(again, "is_down")
         # Each recomputed chunk is complete; readers keep its newest version.
-        runs.write.mode("overwrite").partitionBy("day").parquet(f"{runs_dir}/batch_id={batch_id}")
-        chunks.write.mode("overwrite").partitionBy("day").parquet(f"{chunks_dir}/batch_id={batch_id}")
+        pieces.write.mode("overwrite").partitionBy("day").parquet(f"{runs_dir}/batch_id={batch_id}")
         arrived.unpersist()
 
     return write
@@ -199,10 +198,7 @@ def start_downtime_events(stream: DataFrame, paths: StreamPaths, available_now:
 
 def read_downtime_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current stoppages: the newest version of every chunk's runs, stitched across days."""
-    chunks = spark.read.parquet(paths.out("down_chunks"))
-    runs = spark.read.parquet(paths.out("down_runs"))
-    newest = chunks.groupBy("machine_id", "day").agg(F.max("batch_id").alias("batch_id"))
-    keys = ["machine_id", "day", "batch_id"]
-    chunks = chunks.join(newest, keys, "left_semi").drop("batch_id")
-    runs = runs.join(newest, keys, "left_semi").drop("batch_id")
-    return stitch_runs(runs, chunks).select("machine_id", "start_time", "end_time", F.col("rows").alias("duration_min"))
+    pieces = spark.read.parquet(paths.out("down_runs"))
+    newest = pieces.groupBy("machine_id", "day").agg(F.max("batch_id").alias("batch_id"))
+    pieces = pieces.join(newest, ["machine_id", "day", "batch_id"], "left_semi").drop("batch_id")
+    return stitch_runs(pieces).select("machine_id", "start_time", "end_time", F.col("rows").alias("duration_min"))
