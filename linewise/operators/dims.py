@@ -1,8 +1,7 @@
 """Date and machine dimensions of the report model, and joins to them.
 
 Dimension tables are small, but their size is still checked before a
-broadcast: ``bounded_broadcast`` counts the (cheap, derived) dimension and
-falls back to a shuffle join when it exceeds the bound.
+broadcast (``linewise.operators.joins``); above the bound the joins shuffle.
 """
 
 from __future__ import annotations
@@ -11,17 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import day_label, day_of, weekday_label
+from linewise.operators.joins import bounded_broadcast, small_side
 from linewise.sources import timed_readings
 
-# Largest dimension broadcast to every task; above it, joins shuffle.
-BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def machine_dim(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Every machine code seen in the readings, with master attributes when registered."""
@@ -57,7 +48,7 @@ def star_join(readings: DataFrame, machines: DataFrame) -> DataFrame:
     )
     dates = date_dim(readings).select(F.col("date").alias("day"), "weekday")
     master = machines.select("machine_id", "machine_type", F.col("plant_id").alias("master_plant_id"))
-    joined = facts.join(bounded_broadcast(dates), "day", "inner").join(bounded_broadcast(master), "machine_id", "left")
+    joined = facts.join(small_side(dates), "day", "inner").join(bounded_broadcast(master), "machine_id", "left")
     return joined.select(
         "msg_id", "machine_id", "timestamp", "status", "day", "weekday", "machine_type", "master_plant_id"
     )

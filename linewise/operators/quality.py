@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import day_of, lag_seconds, planned_by_calendar, ratio
-from linewise.operators.dims import bounded_broadcast
+from linewise.operators.joins import small_side
 from linewise.operators.sequence import gaps_of
 from linewise.operators.spc import running_readings, sensor_values
 from linewise.schema import READINGS_COLUMNS, SENSORS
@@ -35,7 +35,7 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .select("machine_id", "timestamp")
     )
-    rows = timed.join(bounded_broadcast(repeated), ["machine_id", "timestamp"], "left_semi")
+    rows = timed.join(small_side(repeated), ["machine_id", "timestamp"], "left_semi")
     return rows.groupBy("machine_id", "timestamp").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("msg_id").alias("messages"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions import nan_to_null, rnd
 from linewise.functions.rounding import rnd_sql
+from linewise.operators.joins import small_side
 from linewise.operators.sequence import positions
 from linewise.schema import CHART_STEP, RUNNING, SENSORS, SIGMA_WIDTH
 from linewise.session import ensure_checkpoint_dir
@@ -66,7 +67,7 @@ def _flagged_series(readings: DataFrame, extra: Sequence[str] = ()) -> DataFrame
     running = running_readings(readings).select(
         "machine_id", "timestamp", nan_to_null("temperature").alias("temperature"), *extra
     )
-    stats = band(running, ["machine_id"], "temperature")
+    stats = small_side(band(running, ["machine_id"], "temperature"))
     joined = running.join(stats, "machine_id", "inner")
     flag = F.when(_outside("temperature"), 1).otherwise(0)
     return joined.select(
@@ -110,7 +111,7 @@ def _weighted_values(values: DataFrame, keys: Sequence[str], value: str) -> Data
 def spc_violation_count(readings: DataFrame) -> DataFrame:
     """Number of running temperatures outside their machine's band, as one row."""
     running = running_readings(readings)
-    stats = band(running, ["machine_id"], "temperature")
+    stats = small_side(band(running, ["machine_id"], "temperature").select("machine_id", "_ucl", "_lcl"))
     weighted = _weighted_values(running, ["machine_id"], "temperature")
     hits = weighted.join(stats, "machine_id", "inner").where(_outside("value"))
     # A global aggregate returns one row even over no input.
@@ -132,7 +133,7 @@ def spc_limits_all_sensors(readings: DataFrame, spec_limits: DataFrame) -> DataF
     long = sensor_values(running_readings(readings), keep=["machine_id"])
     # spec_limits holds each sensor once and only readings columns match: at most len(SENSORS) rows.
     long = long.join(F.broadcast(named), "sensor", "left_semi")
-    stats = band(long, ["machine_id", "sensor"], "value")
+    stats = small_side(band(long, ["machine_id", "sensor"], "value"))
     weighted = _weighted_values(long, ["machine_id", "sensor"], "value")
     counts = (
         weighted.join(stats.select("machine_id", "sensor", "_ucl", "_lcl"), ["machine_id", "sensor"], "inner")
