@@ -78,15 +78,18 @@ def daily_ratios(days: DataFrame) -> DataFrame:
 
 
 def hourly_sums(readings: DataFrame) -> DataFrame:
-    """Per machine and clock hour (``hour_start``): running minutes, units, ideal cycle.
+    """Per machine and clock hour: running minutes, units and the ideal cycle.
 
+    The hour is a one-hour tumbling bucket keyed by calendar date (``day``)
+    and hour of day (``hour_of_day``), read from the zone-less timestamp,
+    so no session time zone or daylight-saving rule can move a reading.
     Sums of sums are sums, so partial results of separate batches combine
     with ``combine_hourly``.
     """
     ts = F.col("timestamp")
     return (
         timed_readings(readings)
-        .groupBy("machine_id", F.window(ts, "1 hour").start.alias("hour_start"))
+        .groupBy("machine_id", day_of(ts).alias("day"), F.hour(ts).alias("hour_of_day"))
         .agg(
             F.sum(F.when(F.col("status") == RUNNING, 1)).alias("running_min"),
             F.sum("units_produced").alias("units"),
@@ -97,7 +100,7 @@ def hourly_sums(readings: DataFrame) -> DataFrame:
 
 def combine_hourly(partials: DataFrame) -> DataFrame:
     """Merge hourly partial sums of several batches into one row per machine and hour."""
-    return partials.groupBy("machine_id", "hour_start").agg(
+    return partials.groupBy("machine_id", "day", "hour_of_day").agg(
         F.sum("running_min").alias("running_min"),
         F.sum("units").alias("units"),
         F.max("ideal_cycle_sec").alias("ideal_cycle_sec"),
@@ -106,9 +109,12 @@ def combine_hourly(partials: DataFrame) -> DataFrame:
 
 def hourly_groups(sums: DataFrame) -> DataFrame:
     """Label hours 'yyyy-MM-dd HH:00' and drop hours whose units are NULL or 0."""
+    label = F.concat(
+        F.date_format("day", "yyyy-MM-dd"), F.lit(" "), F.lpad(F.col("hour_of_day").cast("string"), 2, "0"), F.lit(":00")
+    )
     return sums.where(F.col("units") > 0).select(
         "machine_id",
-        F.date_format("hour_start", "yyyy-MM-dd HH:00").alias("hour"),
+        label.alias("hour"),
         "running_min",
         "units",
         "ideal_cycle_sec",

@@ -144,7 +144,7 @@ def read_oee_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def start_cycle_time_hourly(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Keep one-hour tumbling-window partial sums per micro-batch."""
+    """Keep partial sums of one-hour tumbling buckets per micro-batch."""
     w = (
         stream.writeStream.foreachBatch(_partials_sink(oee.hourly_sums, paths.out("hourly_partials")))
         .option("checkpointLocation", paths.checkpoint("cycle_time_hourly"))

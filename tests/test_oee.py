@@ -103,3 +103,19 @@ def test_target_streaks_need_calendar_consecutive_days(spark):
     ]
     below = oee.oee_below_target(daily).first()
     assert (below["days"], below["days_rated"], below["days_below"]) == (6, 5, 4)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, make_readings):
+    # Rows around midnight, including a daylight-saving change in one of the zones.
+    start = dt.datetime(2026, 3, 8, 1, 30)
+    rows = [reading(0, at=start + dt.timedelta(minutes=7 * i), msg_id=i, status="DOWN" if i % 5 == 0 else "RUNNING") for i in range(60)]
+    r = make_readings(rows)
+    seen = []
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append((sorted(map(tuple, oee.oee_daily(r).collect())), sorted(map(tuple, oee.cycle_time_hourly(r).collect()))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
