@@ -153,6 +153,10 @@ def gaps_of(rows: DataFrame, min_gap_seconds: int = 60) -> DataFrame:
     return pairs.withColumn("gap_seconds", seconds).where(F.col("gap_seconds") > min_gap_seconds)
 
 
+# Tables up to this many rows get their running totals from one ordered window.
+SMALL_TABLE_ROWS = 1_000_000
+
+
 def running_totals(
     df: DataFrame,
     order: Sequence[Column],
@@ -161,15 +165,27 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<value>_before`` (sum over all earlier rows) and ``<value>_total``.
 
-    ``order`` must be a total order of the rows. The rows are range
-    partitioned on it and checkpointed, which fixes each row's partition;
-    partition totals are turned into offsets on a table of one row per
-    partition and broadcast back.
+    ``order`` must be a total order of the rows. The input is checkpointed
+    once and counted. A table of at most ``SMALL_TABLE_ROWS`` rows is
+    ordered in one window (a bounded single task). A larger one is range
+    partitioned and checkpointed again, which fixes each row's partition;
+    partition totals become offsets on a table of one row per partition,
+    broadcast back with that bound.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    stored = df.checkpoint(eager=True)
+    if stored.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
+        earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        everything = Window.partitionBy(F.lit(0))
+        out = stored
+        for v in values:
+            out = out.withColumn(f"{v}_before", F.coalesce(F.sum(v).over(earlier), F.lit(0)))
+            out = out.withColumn(f"{v}_total", F.sum(v).over(everything))
+        return out.select(*df.columns, *[c for v in values for c in (f"{v}_before", f"{v}_total")])
+
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = stored.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
     totals = ranged.groupBy("_part").agg(*[F.sum(v).alias(f"_pt_{v}") for v in values])
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -188,7 +204,7 @@ def running_totals(
     out = out.join(F.broadcast(offsets), "_part")
     for v in values:
         out = out.withColumn(f"{v}_before", F.col(f"_po_{v}") + F.col(f"_wo_{v}"))
-    return out.drop("_part", *[f"_po_{v}" for v in values], *[f"_wo_{v}" for v in values])
+    return out.select(*df.columns, *[c for v in values for c in (f"{v}_before", f"{v}_total")])
 
 
 def positions(

@@ -104,3 +104,24 @@ def test_matches_brute_force_on_random_series(make_readings):
                 msg += 1
                 rows.append(reading(minute, status=rng.choice(["DOWN", "RUNNING"]), machine=machine, msg_id=msg))
     assert _events(make_readings, rows) == _brute_force(rows)
+
+
+def test_running_totals_distributed_path_matches_small_path(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from linewise.operators import sequence
+
+    rng = random.Random(2)
+    rows = [(f"k{i:05d}", rng.randint(0, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    order = [F.col("v").desc(), F.col("k").asc()]
+    small = sorted(tuple(r) for r in sequence.running_totals(df, order, ["v"]).collect())
+    monkeypatch.setattr(sequence, "SMALL_TABLE_ROWS", 10)
+    large = sorted(tuple(r) for r in sequence.running_totals(df, order, ["v"], partitions=7).collect())
+    assert small == large
+    ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
+    before, want = 0, {}
+    for k, v in ranked:
+        want[k] = before
+        before += v
+    assert {r[0]: r[2] for r in small} == want
