@@ -163,6 +163,12 @@ def longest_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime.longest_stoppages(downtime_events(spark, data_dir))
 
 
+def mtbf_mttr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean running minutes between stoppages and mean repair minutes per machine."""
+    readings = _readings(spark, data_dir)
+    return downtime.mtbf_mttr(readings, downtime.downtime_events(readings))
+
+
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reading_gaps(_readings(spark, data_dir))
 

@@ -61,6 +61,29 @@ def downtime_pareto(summary: DataFrame) -> DataFrame:
     )
 
 
+def mtbf_mttr(readings: DataFrame, events: DataFrame) -> DataFrame:
+    """Per machine: mean running minutes between stoppages and mean minutes to repair.
+
+    running_min counts rows with status exactly RUNNING; a machine without a
+    stoppage keeps its row with NULL means.
+    """
+    minutes = timed_readings(readings).groupBy("machine_id").agg(
+        F.count(F.when(F.col("status") == "RUNNING", 1)).alias("running_min")
+    )
+    stops = events.groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("stoppages"), F.sum("duration_min").alias("downtime_min")
+    )
+    joined = minutes.join(stops, "machine_id", "left")
+    return joined.select(
+        "machine_id",
+        "running_min",
+        F.coalesce("stoppages", F.lit(0)).cast("long").alias("stoppages"),
+        F.coalesce("downtime_min", F.lit(0)).cast("long").alias("downtime_min"),
+        ratio("running_min", "stoppages").alias("mtbf_min"),
+        ratio("downtime_min", "stoppages").alias("mttr_min"),
+    )
+
+
 def downtime_daily(events: DataFrame) -> DataFrame:
     """Stoppages per machine and the day each one started."""
     return events.groupBy("machine_id", F.to_date("start_time").alias("day")).agg(
@@ -126,3 +149,13 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY duration_min DESC, start_time, machine_i
 FROM ({DOWNTIME_EVENTS_SQL}) AS e
 ORDER BY duration_min DESC, start_time, machine_id LIMIT 10
 """
+
+MTBF_MTTR_SQL = f"""
+SELECT m.machine_id, m.running_min, COALESCE(s.stoppages, 0) AS stoppages, COALESCE(s.downtime_min, 0) AS downtime_min,
+       CAST(m.running_min AS DOUBLE) / NULLIF(CAST(s.stoppages AS DOUBLE), 0) AS mtbf_min,
+       CAST(s.downtime_min AS DOUBLE) / NULLIF(CAST(s.stoppages AS DOUBLE), 0) AS mttr_min
+FROM (SELECT machine_id, COUNT(CASE WHEN status = 'RUNNING' THEN 1 END) AS running_min
+      FROM readings WHERE "timestamp" IS NOT NULL GROUP BY machine_id) AS m
+LEFT JOIN (SELECT machine_id, COUNT(*) AS stoppages, CAST(SUM(duration_min) AS BIGINT) AS downtime_min
+           FROM ({DOWNTIME_EVENTS_SQL}) AS e GROUP BY machine_id) AS s ON s.machine_id = m.machine_id
+"""
