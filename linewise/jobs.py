@@ -211,6 +211,11 @@ def spc_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spc.spc_alerts(_readings(spark, data_dir))
 
 
+def sensor_drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive running readings with one sensor outside spec."""
+    return al.drift_episodes(_readings(spark, data_dir), tables.read_spec_limits(spark, data_dir))
+
+
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert feed in delivery order."""
     feed = al.alert_feed(_readings(spark, data_dir), tables.read_spec_limits(spark, data_dir))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.operators.sequence import runs_of
 from linewise.operators.spc import SPC_ALERTS_SQL, running_readings, sensor_values, spc_alerts
 from linewise.schema import ALERT_SCHEMA, RUNNING, SENSORS
 from linewise.sources import timed_readings
@@ -73,6 +74,22 @@ def alert_counts_by_type(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("type", "sensor", "severity").agg(F.count(F.lit(1)).alias("alerts"))
 
 
+def drift_episodes(readings: DataFrame, spec_limits: DataFrame) -> DataFrame:
+    """Episodes of a sensor out of spec: runs of consecutive readings of a machine,
+    in (timestamp, msg_id) order, that are RUNNING with that sensor strictly
+    outside its limits. Any other reading of the machine ends the episode.
+    One row per machine, sensor and episode with its first and last minute
+    and its number of readings.
+    """
+    long = sensor_values(timed_readings(readings), keep=["machine_id", "timestamp", "msg_id", "status"])
+    flagged = long.join(F.broadcast(known_limits(spec_limits)), "sensor", "inner").withColumn(
+        "_out",
+        (F.col("status") == RUNNING) & ((F.col("value") < F.col("limit_low")) | (F.col("value") > F.col("limit_high"))),
+    )
+    runs = runs_of(flagged, "_out", series=("machine_id", "sensor"))
+    return runs.select("machine_id", "sensor", "start_time", "end_time", F.col("rows").alias("readings"))
+
+
 def spec_bounds(spec_limits: DataFrame) -> dict[str, tuple[float, float]]:
     """The spec limits as a small mapping sensor -> (low, high).
 
@@ -153,3 +170,21 @@ FROM (SELECT r.msg_id, r.machine_id, r."timestamp",
                    {", ".join(f"CASE WHEN isnan({s}) THEN NULL ELSE {s} END AS {s}" for s in SENSORS)}
             FROM readings WHERE "timestamp" IS NOT NULL) AS r) AS f
 """
+
+_FLAGGED_SQL = " UNION ALL ".join(
+    f"""SELECT r.machine_id, '{s}' AS sensor, r."timestamp", r.msg_id,
+       COALESCE(r.status = 'RUNNING' AND (r.{s} < l.limit_low OR r.{s} > l.limit_high)
+                AND NOT isnan(r.{s}), FALSE) AS out
+FROM readings r JOIN spec_limits l ON l.sensor = '{s}' WHERE r."timestamp" IS NOT NULL"""
+    for s in SENSORS
+)
+
+DRIFT_EPISODES_SQL = f"""
+SELECT machine_id, sensor, MIN("timestamp") AS start_time, MAX("timestamp") AS end_time, COUNT(*) AS readings
+FROM (SELECT *, SUM(CASE WHEN out THEN 0 ELSE 1 END)
+                    OVER (PARTITION BY machine_id, sensor ORDER BY "timestamp", msg_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+      FROM ({_FLAGGED_SQL}) AS f) AS g
+WHERE out
+GROUP BY machine_id, sensor, grp
+"""

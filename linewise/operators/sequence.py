@@ -48,18 +48,19 @@ def _with_chunk(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CHUNK, day_of("timestamp"))
 
 
-def runs_of(rows: DataFrame, flag: Column | str) -> DataFrame:
+def runs_of(rows: DataFrame, flag: Column | str, series: Sequence[str] = (SERIES,)) -> DataFrame:
     """Maximal runs of consecutive rows whose ``flag`` is true, per machine.
 
     ``rows`` needs machine_id, timestamp and msg_id; a row whose flag is
     false or NULL ends a run. Missing minutes do not split a run, and runs
     cross chunk (day) edges. Returns machine_id, start_time, end_time and
-    rows (the run length, repeated rows counted).
+    rows (the run length, repeated rows counted). ``series`` names the
+    columns that identify one series (the machine by default).
     """
-    return stitch_runs(chunk_runs(rows, flag))
+    return stitch_runs(chunk_runs(rows, flag, series), series)
 
 
-def chunk_runs(rows: DataFrame, flag: Column | str) -> DataFrame:
+def chunk_runs(rows: DataFrame, flag: Column | str, series: Sequence[str] = (SERIES,)) -> DataFrame:
     """Runs inside each (machine, day) chunk, plus one marker per chunk.
 
     One row per run with its chunk, its break count ``_cut``, its length
@@ -71,14 +72,14 @@ def chunk_runs(rows: DataFrame, flag: Column | str) -> DataFrame:
     """
     flag_col = F.col(flag) if isinstance(flag, str) else flag
     keyed = _with_chunk(
-        rows.select(SERIES, "timestamp", "msg_id", F.coalesce(flag_col, F.lit(False)).alias("_in"))
+        rows.select(*series, "timestamp", "msg_id", F.coalesce(flag_col, F.lit(False)).alias("_in"))
     )
-    collapsed = keyed.groupBy(SERIES, CHUNK, "timestamp", "msg_id").agg(
+    collapsed = keyed.groupBy(*series, CHUNK, "timestamp", "msg_id").agg(
         F.count(F.lit(1)).alias("copies"), F.max("_in").alias("_in")
     )
 
-    in_order = Window.partitionBy(SERIES, CHUNK).orderBy("timestamp", "msg_id")
-    whole_chunk = Window.partitionBy(SERIES, CHUNK)
+    in_order = Window.partitionBy(*series, CHUNK).orderBy("timestamp", "msg_id")
+    whole_chunk = Window.partitionBy(*series, CHUNK)
     breaks = F.when(F.col("_in"), 0).otherwise(1)
     # _cut counts the breaking rows so far: rows of one run share it.
     seq = (
@@ -89,7 +90,7 @@ def chunk_runs(rows: DataFrame, flag: Column | str) -> DataFrame:
     in_run = F.col("_in")
     return (
         seq.where(in_run | (F.col("_pos") == 1))
-        .groupBy(SERIES, CHUNK, "_cut")
+        .groupBy(*series, CHUNK, "_cut")
         .agg(
             F.min(F.when(in_run, F.col("timestamp"))).alias("start_time"),
             F.max(F.when(in_run, F.col("timestamp"))).alias("end_time"),
@@ -103,7 +104,7 @@ def chunk_runs(rows: DataFrame, flag: Column | str) -> DataFrame:
     )
 
 
-def stitch_runs(pieces: DataFrame) -> DataFrame:
+def stitch_runs(pieces: DataFrame, series: Sequence[str] = (SERIES,)) -> DataFrame:
     """Join runs that continue across chunk edges; interior runs pass through.
 
     Only the pieces at chunk edges (at most three per chunk) go through a
@@ -111,9 +112,9 @@ def stitch_runs(pieces: DataFrame) -> DataFrame:
     previous non-empty chunk ended inside a run.
     """
     edge = F.col("_leading") | F.col("_trailing") | F.col("_first")
-    inner = pieces.where((F.col("rows") > 0) & ~edge).select(SERIES, "start_time", "end_time", "rows")
+    inner = pieces.where((F.col("rows") > 0) & ~edge).select(*series, "start_time", "end_time", "rows")
 
-    by_edge = Window.partitionBy(SERIES).orderBy(CHUNK, "_cut")
+    by_edge = Window.partitionBy(*series).orderBy(CHUNK, "_cut")
     edges = pieces.where(edge).withColumn("_prev_trailing", F.lag("_trailing", 1, False).over(by_edge))
     joins_prev = F.col("_leading") & F.col("_prev_trailing")
     stitched = (
@@ -121,7 +122,7 @@ def stitch_runs(pieces: DataFrame) -> DataFrame:
             "_island",
             F.sum(F.when(joins_prev, 0).otherwise(1)).over(by_edge.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
-        .groupBy(SERIES, "_island")
+        .groupBy(*series, "_island")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
