@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.session import ensure_checkpoint_dir
+from linewise.session import materialize
 
 # Largest table broadcast to every task; above it, joins shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -32,6 +32,4 @@ def small_side(derived: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     joining it read the same stored rows; it is broadcast when it has at
     most ``max_rows`` rows.
     """
-    ensure_checkpoint_dir(derived.sparkSession)
-    stored = derived.checkpoint(eager=True)
-    return bounded_broadcast(stored, max_rows)
+    return bounded_broadcast(materialize(derived), max_rows)

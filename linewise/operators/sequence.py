@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions import day_of
-from linewise.session import ensure_checkpoint_dir
+from linewise.session import materialize
 
 SERIES = "machine_id"
 CHUNK = "day"
@@ -174,8 +174,7 @@ def running_totals(
     broadcast back with that bound.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    stored = df.checkpoint(eager=True)
+    stored = materialize(df)
     if stored.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
         earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         everything = Window.partitionBy(F.lit(0))
@@ -186,7 +185,7 @@ def running_totals(
         return out.select(*df.columns, *[c for v in values for c in (f"{v}_before", f"{v}_total")])
 
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = stored.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = materialize(stored.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
 
     totals = ranged.groupBy("_part").agg(*[F.sum(v).alias(f"_pt_{v}") for v in values])
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -25,7 +25,7 @@ from linewise.functions.rounding import rnd_sql
 from linewise.operators.joins import small_side
 from linewise.operators.sequence import positions
 from linewise.schema import CHART_STEP, RUNNING, SENSORS, SIGMA_WIDTH
-from linewise.session import ensure_checkpoint_dir
+from linewise.session import materialize
 from linewise.sources import timed_readings
 
 
@@ -163,9 +163,8 @@ def spc_limits_iterative(readings: DataFrame) -> DataFrame:
     machine leaves its set unchanged, so every machine stops after at most
     its number of distinct values); the state is checkpointed every round.
     """
-    ensure_checkpoint_dir(readings.sparkSession)
     values = _weighted_values(running_readings(readings), ["machine_id"], "temperature")
-    state = values.withColumn("_out_round", F.lit(None).cast("int")).checkpoint(eager=True)
+    state = materialize(values.withColumn("_out_round", F.lit(None).cast("int")))
     history = None
     rnd_no = 0
     while True:
@@ -193,24 +192,22 @@ def spc_limits_iterative(readings: DataFrame) -> DataFrame:
             .groupBy("machine_id")
             .agg(F.sum("w").alias("_removed"))
         )
-        round_stats = (
+        round_stats = materialize(
             stats.join(removed, "machine_id", "left")
             .withColumn("_removed", F.coalesce("_removed", F.lit(0)))
             .withColumn("_round", F.lit(rnd_no))
-            .checkpoint(eager=True)
         )
         history = round_stats if history is None else history.unionByName(round_stats)
         if round_stats.where(F.col("_removed") > 0).limit(1).count() == 0:
             break
         marks = round_stats.select("machine_id", "_ucl", "_lcl")
-        state = (
+        state = materialize(
             state.join(marks, "machine_id", "left")
             .withColumn(
                 "_out_round",
                 F.when(F.col("_out_round").isNull() & _outside("value"), F.lit(rnd_no)).otherwise(F.col("_out_round")),
             )
             .drop("_ucl", "_lcl")
-            .checkpoint(eager=True)
         )
     # A machine's final round is the first that removed nothing.
     final_round = history.where(F.col("_removed") == 0).groupBy("machine_id").agg(F.min("_round").alias("_round"))
@@ -237,9 +234,9 @@ def spc_chart_series(readings: DataFrame, step: int = CHART_STEP) -> DataFrame:
     the kept positions are expanded.
     """
     running = running_readings(readings)
-    first_machine = running.agg(F.min("machine_id").alias("machine_id"))
-    # One row: the chart machine.
-    mine = running.join(F.broadcast(first_machine), "machine_id", "left_semi")
+    # One row: the chart machine, materialized once and broadcast (bound: 1 row).
+    first_machine = small_side(running.agg(F.min("machine_id").alias("machine_id")), max_rows=1)
+    mine = running.join(first_machine, "machine_id", "left_semi")
     collapse = mine.withColumn("day", F.to_date("timestamp")).groupBy(
         "machine_id", "day", "timestamp", "msg_id"
     ).agg(F.count(F.lit(1)).alias("copies"), F.first(nan_to_null("temperature")).alias("temperature"))
@@ -250,7 +247,7 @@ def spc_chart_series(readings: DataFrame, step: int = CHART_STEP) -> DataFrame:
     kept = placed.where(first_kept <= last).withColumn(
         "position", F.explode(F.sequence(first_kept, last, F.lit(step).cast("long")))
     )
-    stats = band(running_readings(readings).join(F.broadcast(first_machine), "machine_id", "left_semi"), ["machine_id"], "temperature")
+    stats = band(mine, ["machine_id"], "temperature")
     out = kept.join(stats, "machine_id", "inner")
     return out.select(
         F.col("position").cast("long").alias("position"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.schema import READINGS_COLUMNS
-from linewise.session import ensure_checkpoint_dir
+from linewise.session import materialize
 from linewise.sources import conform
 
 KEY = ("machine_id", "timestamp")
@@ -49,12 +49,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, first: b
     when the batch is applied again. Returns counts of valid, rejected,
     inserted and replaced rows.
     """
-    ensure_checkpoint_dir(spark)
     valid = conform.loaded_readings(batch).select(*MERGED_COLUMNS)
     quarantine = f"{table_path}_quarantine/batch={label}"
     conform.quarantine_readings(batch).write.mode("overwrite").parquet(quarantine)
     rejected = spark.read.parquet(quarantine).count()
-    incoming = _with_day(latest_per_key(valid)).checkpoint(eager=True)
+    incoming = materialize(_with_day(latest_per_key(valid)))
     days = [r["day"] for r in incoming.select("day").distinct().collect()]
     n_valid = valid.count()
     if first:
@@ -74,7 +73,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, first: b
 
     merged = _with_day(latest_per_key(stored.drop("day").unionByName(incoming.drop("day"))))
     # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

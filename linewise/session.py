@@ -46,3 +46,21 @@ def local_path(path: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    A reliable checkpoint writes the rows in a second pass over the plan;
+    persisting first lets that pass read the cached blocks instead of
+    recomputing. The cache is dropped once the files are written: the
+    returned DataFrame reads the checkpoint, which survives lost executors.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
