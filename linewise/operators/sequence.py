@@ -56,8 +56,12 @@ def runs_of(rows: DataFrame, flag: Column | str, series: Sequence[str] = (SERIES
     cross chunk (day) edges. Returns machine_id, start_time, end_time and
     rows (the run length, repeated rows counted). ``series`` names the
     columns that identify one series (the machine by default).
+
+    The per-chunk runs (a few rows per chunk) are materialized once, so the
+    interior runs and the stitched edge runs read them without running the
+    chunk windows twice.
     """
-    return stitch_runs(chunk_runs(rows, flag, series), series)
+    return stitch_runs(materialize(chunk_runs(rows, flag, series)), series)
 
 
 def chunk_runs(rows: DataFrame, flag: Column | str, series: Sequence[str] = (SERIES,)) -> DataFrame:
