@@ -138,24 +138,51 @@ def stitch_runs(pieces: DataFrame, series: Sequence[str] = (SERIES,)) -> DataFra
     return inner.unionByName(stitched)
 
 
+def _seconds(later: Column, earlier: Column) -> Column:
+    return (later - earlier).cast("interval second").cast("decimal(20,6)")
+
+
 def gaps_of(rows: DataFrame, min_gap_seconds: int = 60) -> DataFrame:
     """Consecutive distinct timestamps of a machine further apart than ``min_gap_seconds``.
 
-    Returns machine_id, after_ts, before_ts and the gap in whole seconds.
+    One window pass per (machine, day) chunk finds the gaps inside chunks
+    and marks each chunk's first and last timestamp; only those rows are
+    materialized, and gaps across chunk edges come from a window per
+    machine over two rows per chunk. Returns machine_id, after_ts,
+    before_ts and the gap in whole seconds.
     """
     stamps = _with_chunk(rows.select(SERIES, "timestamp")).select(SERIES, CHUNK, "timestamp").distinct()
     in_chunk = Window.partitionBy(SERIES, CHUNK).orderBy("timestamp")
-    inside = stamps.withColumn("after_ts", F.lag("timestamp").over(in_chunk)).select(
-        SERIES, "after_ts", F.col("timestamp").alias("before_ts")
+    whole_chunk = Window.partitionBy(SERIES, CHUNK)
+    seq = (
+        stamps.withColumn("_prev", F.lag("timestamp").over(in_chunk))
+        .withColumn("_pos", F.row_number().over(in_chunk))
+        .withColumn("_n", F.count(F.lit(1)).over(whole_chunk))
+    )
+    inside_gap = F.col("_prev").isNotNull() & (_seconds(F.col("timestamp"), F.col("_prev")) > min_gap_seconds)
+    pieces = materialize(
+        seq.where(inside_gap | (F.col("_pos") == 1) | (F.col("_pos") == F.col("_n"))).select(
+            SERIES,
+            CHUNK,
+            "timestamp",
+            F.when(inside_gap, F.col("_prev")).alias("_prev"),
+            (F.col("_pos") == 1).alias("_first"),
+            (F.col("_pos") == F.col("_n")).alias("_last"),
+        )
+    )
+    inside = pieces.where(F.col("_prev").isNotNull()).select(SERIES, F.col("_prev").alias("after_ts"), F.col("timestamp").alias("before_ts"))
+    # Edge rows of each chunk in time order: a chunk's first row follows the previous chunk's last.
+    by_edge = Window.partitionBy(SERIES).orderBy("timestamp")
+    across = (
+        pieces.where(F.col("_first") | F.col("_last"))
+        .withColumn("after_ts", F.lag("timestamp").over(by_edge))
+        .where(F.col("_first") & F.col("after_ts").isNotNull())
+        .select(SERIES, "after_ts", F.col("timestamp").alias("before_ts"))
     )
-    bounds = stamps.groupBy(SERIES, CHUNK).agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
-    by_chunk = Window.partitionBy(SERIES).orderBy(CHUNK)
-    across = bounds.withColumn("after_ts", F.lag("_last").over(by_chunk)).select(
-        SERIES, "after_ts", F.col("_first").alias("before_ts")
+    pairs = inside.unionByName(across)
+    return pairs.withColumn("gap_seconds", _seconds(F.col("before_ts"), F.col("after_ts"))).where(
+        F.col("gap_seconds") > min_gap_seconds
     )
-    pairs = inside.unionByName(across).where(F.col("after_ts").isNotNull())
-    seconds = (F.col("before_ts") - F.col("after_ts")).cast("interval second").cast("decimal(20,6)")
-    return pairs.withColumn("gap_seconds", seconds).where(F.col("gap_seconds") > min_gap_seconds)
 
 
 # Tables up to this many rows get their running totals from one ordered window.
