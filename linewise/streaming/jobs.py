@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from linewise.operators import alerts as al
@@ -122,40 +123,74 @@ def start_spc_alerts(
     return _trigger(w, available_now).start()
 
 
-def _partials_sink(build, out: str):
+# Every this many micro-batches, the partial sums so far are combined into a snapshot.
+COMPACT_EVERY = 20
+
+
+def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" in str(missing):
+            return None
+        raise
+
+
+def _combined(spark: SparkSession, out: str, combine, upto: int | None = None) -> DataFrame:
+    """Partial sums combined: the newest snapshot plus the batches written after it."""
+    parts = spark.read.parquet(f"{out}/parts")
+    if upto is not None:
+        parts = parts.where(F.col("batch_id") <= upto)
+    snaps = _read_optional(spark, f"{out}/snapshots")
+    if snaps is not None:
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") < upto)
+        last = snaps.agg(F.max("upto")).first()[0]
+        if last is not None:
+            base = snaps.where(F.col("upto") == last).drop("upto")
+            return combine(base.unionByName(parts.where(F.col("batch_id") > last).drop("batch_id")))
+    return combine(parts.drop("batch_id"))
+
+
+def _partials_sink(spark: SparkSession, build, combine, out: str, every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        build(batch).write.mode("overwrite").parquet(f"{out}/parts/batch_id={batch_id}")
+        if every and batch_id % every == every - 1:
+            # Readers then skip the batches folded into the snapshot; a replay rewrites it.
+            snapshot = _combined(spark, out, combine, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{out}/snapshots/upto={batch_id}")
 
     return write
 
 
-def start_oee_daily(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+def start_oee_daily(
+    stream: DataFrame, paths: StreamPaths, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep machine-day partial sums per micro-batch; ``read_oee_daily`` combines them."""
-    w = (
-        stream.writeStream.foreachBatch(_partials_sink(oee.machine_days, paths.out("oee_partials")))
-        .option("checkpointLocation", paths.checkpoint("oee_daily"))
-    )
+    sink = _partials_sink(stream.sparkSession, oee.machine_days, oee.combine_days, paths.out("oee_partials"), compact_every)
+    w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint("oee_daily"))
     return _trigger(w, available_now).start()
 
 
 def read_oee_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current daily OEE: all partial sums combined, then the ratios."""
-    return oee.daily_ratios(oee.combine_days(spark.read.parquet(paths.out("oee_partials"))))
+    return oee.daily_ratios(_combined(spark, paths.out("oee_partials"), oee.combine_days))
 
 
-def start_cycle_time_hourly(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+def start_cycle_time_hourly(
+    stream: DataFrame, paths: StreamPaths, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep partial sums of one-hour tumbling buckets per micro-batch."""
-    w = (
-        stream.writeStream.foreachBatch(_partials_sink(oee.hourly_sums, paths.out("hourly_partials")))
-        .option("checkpointLocation", paths.checkpoint("cycle_time_hourly"))
+    sink = _partials_sink(
+        stream.sparkSession, oee.hourly_sums, oee.combine_hourly, paths.out("hourly_partials"), compact_every
     )
+    w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint("cycle_time_hourly"))
     return _trigger(w, available_now).start()
 
 
 def read_cycle_time_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current hourly cycle times from all partial sums."""
-    sums = oee.combine_hourly(spark.read.parquet(paths.out("hourly_partials")))
-    return oee.cycle_times(oee.hourly_groups(sums))
+    return oee.cycle_times(oee.hourly_groups(_combined(spark, paths.out("hourly_partials"), oee.combine_hourly)))
 
 
 def _downtime_sink(spark: SparkSession, paths: StreamPaths):

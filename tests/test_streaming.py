@@ -53,7 +53,13 @@ def _bag(df):
 
 def test_oee_and_cycle_time_include_late_rows(spark, landed):
     root, early, late, readings = landed
-    paths = _run(spark, root, [early, late], lambda s, p: [sj.start_oee_daily(s, p), sj.start_cycle_time_hourly(s, p)])
+    # Snapshots every two micro-batches, so reads combine a snapshot with later batches.
+    def start(stream, paths):
+        return [sj.start_oee_daily(stream, paths, compact_every=2), sj.start_cycle_time_hourly(stream, paths, compact_every=2)]
+
+    cut = BASE + dt.timedelta(hours=10)
+    first, second = early.where(early.received_at < cut), early.where(early.received_at >= cut)
+    paths = _run(spark, root, [first, second, late], start)
     assert _bag(sj.read_oee_daily(spark, paths)) == _bag(oee.oee_daily(readings))
     assert _bag(sj.read_cycle_time_hourly(spark, paths)) == _bag(oee.cycle_time_hourly(readings))
 
