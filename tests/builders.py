@@ -1,4 +1,4 @@
-"""Builders for small, hand-made readings rows used by the tests."""
+"""Builders for small readings rows; every machine, value and time in them is made up for the tests."""
 
 from __future__ import annotations
 
