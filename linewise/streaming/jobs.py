@@ -193,7 +193,27 @@ def read_cycle_time_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame
     return oee.cycle_times(oee.hourly_groups(_combined(spark, paths.out("hourly_partials"), oee.combine_hourly)))
 
 
-def _downtime_sink(spark: SparkSession, paths: StreamPaths):
+def _newest_pieces(spark: SparkSession, runs_dir: str, upto: int | None = None) -> DataFrame:
+    """The newest recomputed version of every chunk's run pieces.
+
+    Starts from the newest snapshot and adds the versions written after it.
+    """
+    pieces = spark.read.parquet(f"{runs_dir}/parts")
+    if upto is not None:
+        pieces = pieces.where(F.col("batch_id") <= upto)
+    snaps = _read_optional(spark, f"{runs_dir}/snapshots")
+    if snaps is not None:
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") < upto)
+        last = snaps.agg(F.max("upto")).first()[0]
+        if last is not None:
+            base = snaps.where(F.col("upto") == last).drop("upto")
+            pieces = base.unionByName(pieces.where(F.col("batch_id") > last))
+    newest = pieces.groupBy("machine_id", "day").agg(F.max("batch_id").alias("batch_id"))
+    return pieces.join(newest, ["machine_id", "day", "batch_id"], "left_semi")
+
+
+def _downtime_sink(spark: SparkSession, paths: StreamPaths, every: int):
     rows_dir, runs_dir = paths.out("down_rows"), paths.out("down_runs")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -216,16 +236,23 @@ def _downtime_sink(spark: SparkSession, paths: StreamPaths):
         again = stored.join(touched, ["machine_id", "day"], "left_semi")
         pieces = chunk_runs(again, "is_down")
         # Each recomputed chunk is complete; readers keep its newest version.
-        pieces.write.mode("overwrite").partitionBy("day").parquet(f"{runs_dir}/batch_id={batch_id}")
+        pieces.write.mode("overwrite").partitionBy("day").parquet(f"{runs_dir}/parts/batch_id={batch_id}")
         arrived.unpersist()
+        if every and batch_id % every == every - 1:
+            # Readers then skip the versions folded into the snapshot; a replay rewrites it.
+            _newest_pieces(spark, runs_dir, upto=batch_id).write.mode("overwrite").parquet(
+                f"{runs_dir}/snapshots/upto={batch_id}"
+            )
 
     return write
 
 
-def start_downtime_events(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+def start_downtime_events(
+    stream: DataFrame, paths: StreamPaths, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Maintain per-chunk runs of DOWN rows as readings arrive, late ones included."""
     spark = stream.sparkSession
-    w = stream.writeStream.foreachBatch(_downtime_sink(spark, paths)).option(
+    w = stream.writeStream.foreachBatch(_downtime_sink(spark, paths, compact_every)).option(
         "checkpointLocation", paths.checkpoint("downtime_events")
     )
     return _trigger(w, available_now).start()
@@ -233,7 +260,5 @@ def start_downtime_events(stream: DataFrame, paths: StreamPaths, available_now:
 
 def read_downtime_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current stoppages: the newest version of every chunk's runs, stitched across days."""
-    pieces = spark.read.parquet(paths.out("down_runs"))
-    newest = pieces.groupBy("machine_id", "day").agg(F.max("batch_id").alias("batch_id"))
-    pieces = pieces.join(newest, ["machine_id", "day", "batch_id"], "left_semi").drop("batch_id")
+    pieces = _newest_pieces(spark, paths.out("down_runs")).drop("batch_id")
     return stitch_runs(pieces).select("machine_id", "start_time", "end_time", F.col("rows").alias("duration_min"))

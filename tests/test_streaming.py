@@ -66,7 +66,7 @@ def test_oee_and_cycle_time_include_late_rows(spark, landed):
 
 def test_stoppages_are_corrected_by_late_rows(spark, landed):
     root, early, late, readings = landed
-    paths = _run(spark, root, [early, late], lambda s, p: sj.start_downtime_events(s, p))
+    paths = _run(spark, root, [early, late], lambda s, p: sj.start_downtime_events(s, p, compact_every=2))
     assert _bag(sj.read_downtime_events(spark, paths)) == _bag(downtime.downtime_events(readings))
 
 
