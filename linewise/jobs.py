@@ -297,7 +297,7 @@ def _output_root(spark: SparkSession, job: str, data_dir: str) -> str:
     from linewise.session import shared_dir
 
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/linewise/{job}/{tag}"
+    return f"{shared_dir(spark)}/linewise-tables/{job}/{tag}"
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ its (received_at, msg_id) is greater; exact copies are identical, so the
 result does not depend on how arrivals are batched, and re-applying a batch
 changes nothing.
 
-The table is stored partitioned by the day of ``timestamp``. A batch only
-rewrites the day partitions its keys fall in (dynamic partition overwrite):
-late rows touch old days, everything else stays as written.
+The table is stored by the day of ``timestamp``. A batch writes only the
+days its keys fall in, as a new version of those days; late rows touch old
+days, everything else stays as written, and no stored file is replaced.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.schema import READINGS_COLUMNS
-from linewise.session import materialize
+from linewise.session import materialize, new_version, read_if_present
 from linewise.sources import conform
 
 KEY = ("machine_id", "timestamp")
@@ -42,50 +42,54 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", F.to_date("timestamp"))
 
 
+def read_current(spark: SparkSession, table_path: str, days: list | None = None) -> DataFrame:
+    """The table as it stands: for every day, the rows of its newest version."""
+    stored = spark.read.parquet(table_path)
+    if days is not None:
+        stored = stored.where(F.col("day").isin(days))
+    newest = stored.select("day", "version").distinct().groupBy("day").agg(F.max("version").alias("version"))
+    return stored.join(F.broadcast(newest), ["day", "version"], "left_semi").drop("version")
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, first: bool, label: str) -> dict[str, int]:
     """Upsert one batch of arrivals into the table at ``table_path``.
 
-    Rejected rows go to ``<table_path>_quarantine/batch=<label>``, replaced
-    when the batch is applied again. Returns counts of valid, rejected,
-    inserted and replaced rows.
+    The days the batch touches are written again, merged, as a new version
+    (``version=<n>/day=<d>``); readers take each day's newest version, so
+    nothing stored is deleted or rewritten in place. Rejected rows go to
+    ``<table_path>_quarantine/batch=<label>``. Returns counts of valid,
+    rejected, inserted and replaced rows.
     """
+    version, _folder = new_version(table_path)
     valid = conform.loaded_readings(batch).select(*MERGED_COLUMNS)
-    quarantine = f"{table_path}_quarantine/batch={label}"
-    conform.quarantine_readings(batch).write.mode("overwrite").parquet(quarantine)
+    quarantine = f"{table_path}_quarantine/batch={label}/version={version}"
+    conform.quarantine_readings(batch).write.mode("errorifexists").parquet(quarantine)
     rejected = spark.read.parquet(quarantine).count()
     incoming = materialize(_with_day(latest_per_key(valid)))
     days = [r["day"] for r in incoming.select("day").distinct().collect()]
     n_valid = valid.count()
-    if first:
-        incoming.write.mode("overwrite").partitionBy("day").parquet(table_path)
-        return {"valid": n_valid, "rejected": rejected, "inserted": incoming.count(), "replaced": 0}
     if not days:
         return {"valid": n_valid, "rejected": rejected, "inserted": 0, "replaced": 0}
-
-    stored = spark.read.parquet(table_path).where(F.col("day").isin(days))
-    old = stored.select(*KEY, F.struct(*_RANKED).alias("_old"))
-    new = incoming.select(*KEY, F.struct(*_RANKED).alias("_new"))
-    cmp = new.join(old, list(KEY), "left")
-    stats = cmp.agg(
-        F.count(F.when(F.col("_old").isNull(), 1)).alias("inserted"),
-        F.count(F.when(F.col("_old").isNotNull() & (F.col("_new") > F.col("_old")), 1)).alias("replaced"),
-    ).first()
-
-    merged = _with_day(latest_per_key(stored.drop("day").unionByName(incoming.drop("day"))))
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = materialize(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table_path)
+    if first:
+        merged, inserted, replaced = incoming, incoming.count(), 0
+    else:
+        stored = read_current(spark, table_path, days)
+        old = stored.select(*KEY, F.struct(*_RANKED).alias("_old"))
+        new = incoming.select(*KEY, F.struct(*_RANKED).alias("_new"))
+        stats = (
+            new.join(old, list(KEY), "left")
+            .agg(
+                F.count(F.when(F.col("_old").isNull(), 1)).alias("inserted"),
+                F.count(F.when(F.col("_old").isNotNull() & (F.col("_new") > F.col("_old")), 1)).alias("replaced"),
+            )
+            .first()
+        )
+        merged = _with_day(latest_per_key(stored.drop("day").unionByName(incoming.drop("day"))))
+        inserted, replaced = int(stats["inserted"]), int(stats["replaced"])
+    merged.select(*MERGED_COLUMNS, "day").write.mode("errorifexists").partitionBy("day").parquet(
+        f"{table_path}/version={version}"
     )
-    return {
-        "valid": n_valid,
-        "rejected": rejected,
-        "inserted": int(stats["inserted"]),
-        "replaced": int(stats["replaced"]),
-    }
+    return {"valid": n_valid, "rejected": rejected, "inserted": inserted, "replaced": replaced}
 
 
 def arrival_days(readings: DataFrame) -> list[dt.date]:
@@ -97,18 +101,19 @@ def arrival_days(readings: DataFrame) -> list[dt.date]:
 def merge_by_arrival_day(spark: SparkSession, readings: DataFrame, table_path: str) -> list[dict]:
     """Apply every arrival day of ``readings`` in order; returns per-batch counts."""
     log = []
+    empty = read_if_present(spark, table_path) is None
     for i, d in enumerate(arrival_days(readings)):
         lo = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
         hi = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
         batch = readings.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
-        stats = apply_batch(spark, batch, table_path, first=(i == 0), label=d.isoformat())
+        stats = apply_batch(spark, batch, table_path, first=(empty and i == 0), label=d.isoformat())
         log.append({"batch": d, **stats})
     return log
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged table, one row per key, in readings column order."""
-    return spark.read.parquet(table_path).select(*MERGED_COLUMNS)
+    return read_current(spark, table_path).select(*MERGED_COLUMNS)
 
 
 # Reference SQL, over a view named ``readings``: the latest arrival per key over all input.

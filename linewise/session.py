@@ -1,8 +1,16 @@
-"""Session helpers: the shared work folder and run-scoped output folders."""
+"""Session helpers: the shared work folder, checkpoints and versioned outputs.
+
+Stored outputs are never deleted or overwritten: every run writes a new
+``version=<n>`` folder and then appends ``<n>`` to the folder's commit log;
+readers take the newest committed version. A rerun therefore replaces what
+readers see, while earlier versions stay until a retention policy removes
+them.
+"""
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,3 +72,49 @@ def materialize(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def new_version(root: str) -> tuple[int, str]:
+    """A fresh version folder below ``root``; nothing that exists is touched."""
+    version = time.time_ns()
+    return version, f"{root}/version={version}"
+
+
+def commit_version(spark: SparkSession, root: str, version: int) -> None:
+    """Record ``version`` as complete: one more row in the append-only commit log."""
+    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """The folder of the newest committed version below ``root``."""
+    from pyspark.sql import functions as F
+
+    newest = spark.read.parquet(f"{root}/_commits").agg(F.max("version")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"nothing committed below {root}")
+    return f"{root}/version={newest}"
+
+
+def read_if_present(spark: SparkSession, path: str):
+    """The Parquet data at ``path``, or None when nothing was written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" in str(missing):
+            return None
+        raise
+
+
+def attempt_id() -> str:
+    """A name for one attempt at writing a micro-batch (text, never read as a number)."""
+    return f"a{uuid.uuid4().hex}"
+
+
+def one_attempt(df, key: str):
+    """Rows of a single attempt per ``key``: attempts of one micro-batch hold equal rows."""
+    from pyspark.sql import functions as F
+
+    chosen = df.select(key, "attempt").distinct().groupBy(key).agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(chosen), [key, "attempt"], "left_semi").drop("attempt")

@@ -4,8 +4,9 @@ Exactly-once comes from two standard mechanisms:
 
 * append-only outputs use the file sink, whose commit log in the
   checkpoint makes a replayed micro-batch a no-op;
-* maintained results use ``foreachBatch`` writing to a folder named by the
-  batch id with overwrite, so replaying batch N rewrites the same files.
+* maintained results use ``foreachBatch`` writing each attempt at batch N to
+  its own folder; a replayed batch holds the same rows, and readers keep
+  one attempt per batch, so nothing is counted twice or deleted.
 
 Aggregates are stored as per-batch partial sums (OEE per machine-day, cycle
 time per machine-hour); the result is the exact combination of all
@@ -20,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from linewise.operators import alerts as al
@@ -28,6 +28,7 @@ from linewise.operators import oee, spc
 from linewise.functions import rnd
 from linewise.operators.sequence import chunk_runs, stitch_runs
 from linewise.schema import DOWN, READINGS_SCHEMA
+from linewise.session import attempt_id, one_attempt, read_if_present
 from linewise.sources import conform, timed_readings
 
 
@@ -127,22 +128,14 @@ def start_spc_alerts(
 COMPACT_EVERY = 20
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if "PATH_NOT_FOUND" in str(missing):
-            return None
-        raise
-
-
 def _combined(spark: SparkSession, out: str, combine, upto: int | None = None) -> DataFrame:
     """Partial sums combined: the newest snapshot plus the batches written after it."""
-    parts = spark.read.parquet(f"{out}/parts")
+    parts = one_attempt(spark.read.parquet(f"{out}/parts"), "batch_id")
     if upto is not None:
         parts = parts.where(F.col("batch_id") <= upto)
-    snaps = _read_optional(spark, f"{out}/snapshots")
+    snaps = read_if_present(spark, f"{out}/snapshots")
     if snaps is not None:
+        snaps = one_attempt(snaps, "upto")
         if upto is not None:
             snaps = snaps.where(F.col("upto") < upto)
         last = snaps.agg(F.max("upto")).first()[0]
@@ -154,11 +147,12 @@ def _combined(spark: SparkSession, out: str, combine, upto: int | None = None) -
 
 def _partials_sink(spark: SparkSession, build, combine, out: str, every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{out}/parts/batch_id={batch_id}")
+        attempt = attempt_id()
+        build(batch).write.mode("errorifexists").parquet(f"{out}/parts/batch_id={batch_id}/attempt={attempt}")
         if every and batch_id % every == every - 1:
-            # Readers then skip the batches folded into the snapshot; a replay rewrites it.
+            # Readers then skip the batches folded into the snapshot.
             snapshot = _combined(spark, out, combine, upto=batch_id)
-            snapshot.write.mode("overwrite").parquet(f"{out}/snapshots/upto={batch_id}")
+            snapshot.write.mode("errorifexists").parquet(f"{out}/snapshots/upto={batch_id}/attempt={attempt}")
 
     return write
 
@@ -198,11 +192,12 @@ def _newest_pieces(spark: SparkSession, runs_dir: str, upto: int | None = None)
 
     Starts from the newest snapshot and adds the versions written after it.
     """
-    pieces = spark.read.parquet(f"{runs_dir}/parts")
+    pieces = one_attempt(spark.read.parquet(f"{runs_dir}/parts"), "batch_id")
     if upto is not None:
         pieces = pieces.where(F.col("batch_id") <= upto)
-    snaps = _read_optional(spark, f"{runs_dir}/snapshots")
+    snaps = read_if_present(spark, f"{runs_dir}/snapshots")
     if snaps is not None:
+        snaps = one_attempt(snaps, "upto")
         if upto is not None:
             snaps = snaps.where(F.col("upto") < upto)
         last = snaps.agg(F.max("upto")).first()[0]
@@ -230,18 +225,19 @@ def _downtime_sink(spark: SparkSession, paths: StreamPaths, every: int):
         if not days:
             arrived.unpersist()
             return
-        arrived.write.mode("overwrite").partitionBy("day").parquet(f"{rows_dir}/batch_id={batch_id}")
+        attempt = attempt_id()
+        arrived.write.mode("errorifexists").partitionBy("day").parquet(f"{rows_dir}/batch_id={batch_id}/attempt={attempt}")
         # Every row so far of the machine-days this batch touched, from all batches.
-        stored = spark.read.parquet(rows_dir).where(F.col("day").isin(days))
+        stored = one_attempt(spark.read.parquet(rows_dir).where(F.col("day").isin(days)), "batch_id")
         again = stored.join(touched, ["machine_id", "day"], "left_semi")
         pieces = chunk_runs(again, "is_down")
         # Each recomputed chunk is complete; readers keep its newest version.
-        pieces.write.mode("overwrite").partitionBy("day").parquet(f"{runs_dir}/parts/batch_id={batch_id}")
+        pieces.write.mode("errorifexists").partitionBy("day").parquet(f"{runs_dir}/parts/batch_id={batch_id}/attempt={attempt}")
         arrived.unpersist()
         if every and batch_id % every == every - 1:
             # Readers then skip the versions folded into the snapshot; a replay rewrites it.
-            _newest_pieces(spark, runs_dir, upto=batch_id).write.mode("overwrite").parquet(
-                f"{runs_dir}/snapshots/upto={batch_id}"
+            _newest_pieces(spark, runs_dir, upto=batch_id).write.mode("errorifexists").parquet(
+                f"{runs_dir}/snapshots/upto={batch_id}/attempt={attempt}"
             )
 
     return write

@@ -49,7 +49,7 @@ def test_load_is_a_full_refresh(spark, folder):
     again = load_readings(spark, folder, store).first()
     assert tuple(first) == tuple(again)
     assert (first["rows_read"], first["rows_loaded"], first["rows_rejected"], first["machines"]) == (47, 44, 3, 2)
-    facts = read_facts(spark, store.facts)
+    facts = read_facts(spark, store.facts(spark))
     assert facts.count() == 44
     assert facts.where("temperature IS NULL").count() == 3
 
@@ -64,7 +64,7 @@ def test_feeds_round_trip(spark, folder, spec_limits):
     assert set(back) == set(counts)
     for feed, n in counts.items():
         assert (back[feed]["rows"], back[feed]["unparsed"], back[feed]["nulls_changed"]) == (n, 0, 0), feed
-    header = spark.read.text(f"{out}/alerts").first()["value"]
+    header = spark.read.text(f"{export.feed_folder(spark, out)}/alerts").first()["value"]
     assert header == "timestamp,machine_id,type,sensor,value,limit_low,limit_high,severity"
 
 
