@@ -125,3 +125,35 @@ def test_running_totals_distributed_path_matches_small_path(spark, monkeypatch):
         want[k] = before
         before += v
     assert {r[0]: r[2] for r in small} == want
+
+
+def test_results_do_not_depend_on_row_order_or_partitioning(spark, make_readings):
+    from pyspark.sql import functions as F
+
+    from linewise.operators import oee
+
+    rng = random.Random(9)
+    rows = []
+    for m in ("M1", "M2", "M3"):
+        for i in range(600):
+            status = rng.choice(["DOWN", "DOWN", "RUNNING", "IDLE", None])
+            rows.append(reading(i * 3 + rng.choice([0, 1]), status=status, machine=m, msg_id=len(rows) + 1))
+            if rng.random() < 0.05:
+                rows.append(rows[-1])
+    base = make_readings(rows)
+    shuffled = base.orderBy(F.rand(4)).repartition(5)
+
+    def snapshot(df):
+        events = sorted(map(tuple, downtime.downtime_events(df).collect()))
+        daily = sorted(map(tuple, oee.oee_daily(df).collect()))
+        return events, daily
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        first = snapshot(base)
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        second = snapshot(shuffled)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert first == second
+    assert sum(e[3] for e in first[0]) == sum(1 for r in rows if r[4] == "DOWN")
