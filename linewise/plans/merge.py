@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.schema import READINGS_COLUMNS
@@ -61,13 +61,17 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, first: b
     rejected, inserted and replaced rows.
     """
     version, _folder = new_version(table_path)
-    valid = conform.loaded_readings(batch).select(*MERGED_COLUMNS)
+    # Counts are gathered while the batch is written and merged, not by extra scans.
+    seen_rejected, seen_valid = Observation(f"rejected_{version}"), Observation(f"valid_{version}")
     quarantine = f"{table_path}_quarantine/batch={label}/version={version}"
-    conform.quarantine_readings(batch).write.mode("errorifexists").parquet(quarantine)
-    rejected = spark.read.parquet(quarantine).count()
+    conform.quarantine_readings(batch).observe(seen_rejected, F.count(F.lit(1)).alias("n")).write.mode(
+        "errorifexists"
+    ).parquet(quarantine)
+    rejected = int(seen_rejected.get["n"])
+    valid = conform.loaded_readings(batch).select(*MERGED_COLUMNS).observe(seen_valid, F.count(F.lit(1)).alias("n"))
     incoming = materialize(_with_day(latest_per_key(valid)))
+    n_valid = int(seen_valid.get["n"])
     days = [r["day"] for r in incoming.select("day").distinct().collect()]
-    n_valid = valid.count()
     if not days:
         return {"valid": n_valid, "rejected": rejected, "inserted": 0, "replaced": 0}
     if first:
