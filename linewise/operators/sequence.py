@@ -185,6 +185,43 @@ def gaps_of(rows: DataFrame, min_gap_seconds: int = 60) -> DataFrame:
     )
 
 
+# A row expanding to more than this many rows expands in blocks spread over tasks.
+HOT_RANGE = 1_000_000
+
+
+def explode_range(
+    df: DataFrame,
+    start: Column,
+    stop: Column,
+    step: int,
+    out: str,
+    keys: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """One row per value start, start + step, ..., up to stop (inclusive), in column ``out``.
+
+    Rows with at most ``HOT_RANGE`` values expand where they are. A larger
+    range (a flood of copies of one message) is cut into blocks of
+    ``HOT_RANGE`` values; blocks are spread over tasks by ``keys`` and the
+    block number, so no task writes the whole range.
+    """
+    size = F.floor((stop - start) / F.lit(step)).cast("long") + 1
+    hot_size = F.lit(HOT_RANGE).cast("long")
+    stride = F.lit(HOT_RANGE * step).cast("long")
+    cold = df.where(size <= hot_size).withColumn(out, F.explode(F.sequence(start, stop, F.lit(step).cast("long"))))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = start + F.col("_block") * stride
+    last = F.least(stop, first + stride - F.lit(step).cast("long"))
+    hot = (
+        df.where(size > hot_size)
+        .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((size - 1) / hot_size).cast("long"))))
+        .repartition(n, *keys, "_block")
+        .withColumn(out, F.explode(F.sequence(first, last, F.lit(step).cast("long"))))
+        .drop("_block")
+    )
+    return cold.unionByName(hot)
+
+
 # Tables up to this many rows get their running totals from one ordered window.
 SMALL_TABLE_ROWS = 1_000_000
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linewise.functions import nan_to_null, rnd
 from linewise.functions.rounding import rnd_sql
 from linewise.operators.joins import small_side
-from linewise.operators.sequence import positions
+from linewise.operators.sequence import explode_range, positions
 from linewise.schema import CHART_STEP, RUNNING, SENSORS, SIGMA_WIDTH
 from linewise.session import materialize
 from linewise.sources import timed_readings
@@ -244,9 +244,7 @@ def spc_chart_series(readings: DataFrame, step: int = CHART_STEP) -> DataFrame:
     last = F.col("first_pos") + F.col("copies") - 1
     # Smallest kept position (1 mod step) at or after first_pos.
     first_kept = F.col("first_pos") + F.pmod(F.lit(1) - F.col("first_pos"), F.lit(step))
-    kept = placed.where(first_kept <= last).withColumn(
-        "position", F.explode(F.sequence(first_kept, last, F.lit(step).cast("long")))
-    )
+    kept = explode_range(placed.where(first_kept <= last), first_kept, last, step, "position", ["timestamp", "msg_id"])
     stats = band(mine, ["machine_id"], "temperature")
     out = kept.join(stats, "machine_id", "inner")
     return out.select(

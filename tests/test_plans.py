@@ -44,12 +44,12 @@ def test_ids_are_dense_in_machine_time_order(make_readings):
 
 
 def test_flood_of_copies_expands_in_blocks(make_readings, monkeypatch):
-    from linewise.plans import load
+    from linewise.operators import sequence
 
     rows = [reading(i, msg_id=i) for i in range(30)] + [reading(7, msg_id=7)] * 40
     loaded = make_readings(rows)
     whole = sorted((r["id"], r["msg_id"]) for r in assign_ids(loaded).collect())
-    monkeypatch.setattr(load, "HOT_COPIES", 6)
+    monkeypatch.setattr(sequence, "HOT_RANGE", 6)
     blocks = sorted((r["id"], r["msg_id"]) for r in assign_ids(loaded).collect())
     assert blocks == whole
     assert [i for i, _ in whole] == list(range(1, 71))

@@ -84,6 +84,17 @@ def test_chart_positions_count_copies(make_readings):
     assert got == [(1, 0), (16, 13)]
 
 
+def test_chart_positions_of_a_flood_expand_in_blocks(make_readings, monkeypatch):
+    from linewise.operators import sequence
+
+    rows = [reading(i, msg_id=i) for i in range(10)] + [reading(3, msg_id=3)] * 120
+    r = make_readings(rows)
+    whole = sorted(x["position"] for x in spc.spc_chart_series(r).collect())
+    monkeypatch.setattr(sequence, "HOT_RANGE", 2)
+    blocks = sorted(x["position"] for x in spc.spc_chart_series(r).collect())
+    assert blocks == whole == list(range(1, 131, 15))
+
+
 def test_iterative_limits_drop_outliers_until_stable(make_readings):
     temps = [60.0 + (i % 7) * 0.5 for i in range(60)] + [95.0, 20.0]
     r = make_readings([reading(i, temperature=t) for i, t in enumerate(temps)])
