@@ -16,10 +16,20 @@ from linewise.schema import READINGS_SCHEMA
 from linewise.sources.conform import loaded_readings
 
 
+# Value the parser reports for an unquoted empty field, which stands for NULL; a
+# quoted empty field stays the empty string. A control character never occurs in a reading.
+_EMPTY_FIELD = "\u0000"
+
+
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Parse CSV readings under ``path`` to the readings schema; unparseable values become NULL."""
+    """Parse CSV readings under ``path`` to the readings schema; unparseable values become NULL.
+
+    An empty field is NULL, while a quoted empty field (``""``) is the empty
+    string, so text round-trips exactly.
+    """
     raw = (
         spark.read.option("header", True)
+        .option("nullValue", _EMPTY_FIELD)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
