@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BYTE_BASE, WORD_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -83,7 +84,7 @@ def words_of(texts: pa.Array) -> Words:
 
 def slices(texts: pa.Array, most_bytes: int = 1 << 21):
     """``texts`` in slices of about ``most_bytes``; a longer text is a slice of its own."""
-    sizes = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0)))
+    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)))
     begin = 0
     while begin < len(texts):
         done = int(sizes[begin - 1]) if begin else 0
