@@ -44,7 +44,7 @@ SPANS = "array<struct<kind:string,start:int,end:int,value_start:int>>"
 Span = tuple[str, int, int, int]
 
 #: What a count adds to the sum of count * log2(count) over a window.
-WEIGHT = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+WEIGHT = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
 
 
 def entropy_spans(run: str, limit: float) -> list[tuple[int, int]]:
