@@ -11,9 +11,12 @@ runs from the most significant digit down:
 2. Inside a bucket, windows are sorted by their own bytes, a few per pass.
    Windows that differ from all others drop out after the pass that shows it.
 
-Strings that repeat within one slice of the input are settled before the
-shuffle: only the copy in the document with the smallest id is sent on. A text
-that fills a third of the corpus thus reaches a bucket once per slice.
+Hot text is kept from filling a bucket in two ways. Strings that repeat within
+one slice of the input are settled before the shuffle: only the copy in the
+document with the smallest id is sent on. And grams that would draw too many
+strings are counted over all documents first and then chosen only where a
+window has no other, so the many different surroundings of a common line are
+dealt by their own text.
 
 Texts are compared as UTF-8 bytes, and matches never cross documents.
 """
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.corpus import read_table
@@ -37,6 +40,8 @@ SEGMENT = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 RANGES = "doc_id long, start long, end long"
+#: Grams are counted, and called hot, by the highest bits of their scrambled form.
+CELL_BITS = 20
 #: Text bytes per bucket; a task holds about 60 times as much while it sorts one.
 BUCKET_BYTES = 3 << 20
 
@@ -46,19 +51,20 @@ def grams(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(0, len(data) - GRAM + 1), "<u8", np.ascontiguousarray(data), strides=(1,))
 
 
-def strings(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def strings(data: np.ndarray, borders: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, size and first digit of the strings that hold all windows of the texts in ``data``.
 
     Each string covers a run of neighbouring windows with the same smallest
-    gram. Where grams tie, the leftmost counts, so that the choice depends on
-    nothing but the window.
+    gram, grams in ``hot`` cells coming last. Where grams tie, the leftmost
+    counts, so that the choice depends on nothing but the window.
     """
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for begin in range(0, len(data) - DEPTH + 1, SEGMENT):
         part = data[begin : begin + SEGMENT + DEPTH - 1]
         mixed = grams(part) * SCRAMBLE
         mixed = (mixed ^ (mixed >> np.uint64(32))) * SCRAMBLE
-        least = (mixed & ~PLACE) | np.arange(len(mixed), dtype=np.uint64)
+        last = hot[mixed >> np.uint64(64 - CELL_BITS)].astype(np.uint64) << np.uint64(63)
+        least = last | (mixed >> np.uint64(1) & ~PLACE) | np.arange(len(mixed), dtype=np.uint64)
         for step in (1, 2, 4, 8, 16, DEPTH - GRAM + 1 - 32):
             least = np.minimum(least[:-step], least[step:])
         place = (least & PLACE).astype(np.int64)
@@ -104,43 +110,76 @@ def gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return data[np.repeat(start - (ends - size), size) + np.arange(ends[-1])]
 
 
-def deal(docs: DataFrame, buckets: int) -> DataFrame:
-    """All windows of ``docs`` by ``bucket``; ``settled`` rows hold ranges that need no comparing."""
+def read_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, text bytes and text borders of a few MB of documents at a time."""
+    for batch in batches:
+        begin = 0
+        for texts in slices(batch.column(1), 8 << 20):
+            ids = np.asarray(batch.column(0).slice(begin, len(texts)))
+            begin += len(texts)
+            data = np.frombuffer(b"".join(t.as_buffer() for t in texts if t.is_valid), np.uint8)
+            yield ids, data, np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)), dtype=np.int64)]
+
+
+def hot_cells(docs: DataFrame, most: int) -> np.ndarray:
+    """Cells whose grams draw more than ``most`` strings, counted over all documents.
+
+    The answer changes how evenly buckets fill, never the result, so counts
+    too small to matter stay out of the shuffle.
+    """
+    least = 16
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << CELL_BITS, np.int64)
+        for _, data, borders in read_slices(batches):
+            digit = strings(data, borders, np.zeros(1 << CELL_BITS, bool))[2]
+            total += np.bincount(digit >> np.uint64(64 - CELL_BITS), minlength=1 << CELL_BITS)
+        seen = np.flatnonzero(total >= max(least, 8 * total.mean()))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["cell", "n"])
+
+    counts = docs.select("doc_id", "text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    hot = np.zeros(1 << CELL_BITS, bool)
+    hot[[r["cell"] for r in counts.where(F.col("n") > most).select("cell").collect()]] = True
+    return hot
+
 
-    def pack(*arrays: np.ndarray) -> bytes:
-        import zstandard
+def planes(values: np.ndarray) -> np.ndarray:
+    """The bytes of integers, all lowest bytes first, which packs far better than number by number."""
+    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T)
 
-        return zstandard.ZstdCompressor(level=3).compress(b"".join([np.int64(len(arrays[0])).tobytes(), *(a.tobytes() for a in arrays)]))
+
+def pack(*parts: np.ndarray) -> bytes:
+    import zstandard
+
+    return zstandard.ZstdCompressor(level=6).compress(b"".join(p.tobytes() for p in parts))
+
+
+def deal(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame:
+    """All windows of ``docs`` by ``bucket``; ``settled`` rows hold ranges that need no comparing."""
+    shared = docs.sparkSession.sparkContext.broadcast(hot)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            begin = 0
-            for texts in slices(batch.column(1), 8 << 20):
-                ids = np.asarray(batch.column(0).slice(begin, len(texts)))
-                begin += len(texts)
-                data = np.frombuffer(b"".join(t.as_buffer() for t in texts if t.is_valid), np.uint8)
-                borders = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)), dtype=np.int64)]
-                start, size, digit = strings(data, borders)
-                if not len(start):
-                    continue
-                text = np.searchsorted(borders, start, "right") - 1
-                doc, place = ids[text], start - borders[text]
-                done = repeated_here(data, start, size, doc)
-                rows = []
-                if done.any():
-                    settled = join_ranges(doc[done], place[done], (place + size)[done])
-                    rows.append((int(ids[0]) % buckets, True, pack(*settled)))
-                start, size, doc, place = start[~done], size[~done], doc[~done], place[~done]
-                bucket = (digit[~done] >> np.uint64(16)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                limits = np.flatnonzero(np.r_[True, np.diff(bucket[order]) > 0, True]) if len(order) else [0]
-                for a, b in zip(limits, limits[1:]):
-                    own = order[a:b]
-                    strings_here = gather(data, start[own], size[own])
-                    rows.append((int(bucket[own[0]]), False, pack(doc[own], place[own], size[own].astype(np.uint8), strings_here)))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "settled", "packed"])
-
-    return docs.select("doc_id", "text").mapInArrow(cut, "bucket long, settled boolean, packed binary")
+        for ids, data, borders in read_slices(batches):
+            start, size, digit = strings(data, borders, shared.value)
+            if not len(start):
+                continue
+            text = np.searchsorted(borders, start, "right") - 1
+            doc, place = ids[text], start - borders[text]
+            done, rows = repeated_here(data, start, size, doc), []
+            if done.any():
+                settled = join_ranges(doc[done], place[done], (place + size)[done])
+                rows.append((int(ids[0]) % buckets, True, len(settled[0]), pack(*map(planes, settled))))
+            start, size, doc, place = start[~done], size[~done], doc[~done], place[~done]
+            bucket = digit[~done] * SCRAMBLE % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            limits = np.flatnonzero(np.r_[True, np.diff(bucket[order]) > 0, True]) if len(order) else [0]
+            for a, b in zip(limits, limits[1:]):
+                own = order[a:b]
+                numbers = planes(np.diff(doc[own], prepend=0)), planes(place[own]), planes(size[own])
+                rows.append((int(bucket[own[0]]), False, len(own), pack(*numbers, gather(data, start[own], size[own]))))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "settled", "n", "packed"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "bucket long, settled boolean, n long, packed binary")
 
 
 def repeated_windows(data: np.ndarray, start: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -175,14 +214,13 @@ def settle(bucket: pa.Table) -> pa.Table:
     import zstandard
 
     parts, found = [], []
-    for settled, packed in zip(bucket["settled"].to_pylist(), bucket["packed"]):
-        raw = zstandard.ZstdDecompressor().decompress(packed.as_py())
-        n = int(np.frombuffer(raw, np.int64, 1)[0])
-        doc, place = np.frombuffer(raw, np.int64, 2 * n, 8).reshape(2, n)
+    for settled, n, packed in zip(*(bucket[c].to_pylist() for c in ("settled", "n", "packed"))):
+        raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+        first, second, third = (np.ascontiguousarray(p.T).view("<i8").ravel() for p in raw[: 24 * n].reshape(3, 8, n))
         if settled:
-            found.append((doc, place, np.frombuffer(raw, np.int64, n, 8 + 16 * n)))
+            found.append((first, second, third))
         else:
-            parts.append((doc, place, np.frombuffer(raw, np.uint8, n, 8 + 16 * n).astype(np.int64), np.frombuffer(raw, np.uint8, -1, 8 + 17 * n)))
+            parts.append((np.cumsum(first), second, third, raw[24 * n :]))
     if parts:
         doc, place, size, data = (np.concatenate(x) for x in zip(*parts))
         windows = size - DEPTH + 1
@@ -198,48 +236,50 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges of each text that also stand in a document with a smaller id; they may overlap."""
     known = docs.where("doc_id IS NOT NULL")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return deal(known, size // BUCKET_BYTES + 1).groupBy("bucket").applyInArrow(settle, RANGES)
+    hot = hot_cells(known, most=BUCKET_BYTES // 100)
+    return deal(known, size // BUCKET_BYTES + 1, hot).groupBy("bucket").applyInArrow(settle, RANGES)
 
 
-def cut_out(text: Column, ranges: Column) -> Column:
-    """``text`` as bytes without ``ranges``, how many bytes went, and in how many pieces."""
+def squeezed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield pa.array([pack(np.frombuffer(t.as_buffer(), np.uint8)) if t.is_valid else None for t in texts], pa.binary())
 
-    def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
-        for texts, all_ranges in columns:
-            rows = []
-            for text, ranges in zip(texts, all_ranges):
-                raw, kept, end, spans = (text.as_py() or "").encode(), [], 0, 0
-                for r in sorted((r["start"], r["end"]) for r in ranges.as_py() or ()):
-                    if r[0] > end or not spans:
-                        kept.append(raw[end : r[0]])
-                        spans += 1
-                    end = max(end, r[1])
-                kept = b"".join([*kept, raw[end:]])
-                rows.append({"kept": kept, "n_removed": len(raw) - len(kept), "n_spans": spans})
-            yield pa.array(rows, kind)
 
-    return F.arrow_udf(cut, "struct<kept:binary,n_removed:long,n_spans:long>").asNondeterministic()(text, ranges)
+def cut_out(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """What is left of squeezed texts without the given ranges, and how much went in how many pieces."""
+    import zstandard
+
+    kind = pa.struct([("n_bytes", pa.int64()), ("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+    for texts, all_ranges in columns:
+        rows = []
+        for text, ranges in zip(texts, all_ranges):
+            raw = zstandard.ZstdDecompressor().decompress(text.as_py()) if text.is_valid else b""
+            kept, end, spans = [], 0, 0
+            for r in sorted((r["start"], r["end"]) for r in ranges.as_py() or ()):
+                if r[0] > end or not spans:
+                    kept.append(raw[end : r[0]])
+                    spans += 1
+                end = max(end, r[1])
+            left = b"".join([*kept, raw[end:]])
+            rows.append({"n_bytes": len(raw), "kept": left, "n_removed": len(raw) - len(left), "n_spans": spans})
+        yield pa.array(rows, kind)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``cut``: what is left of the text, as bytes, and how much went.
+    """``doc_id``, ``n_bytes``, ``kept`` (what is left of the text, as bytes), ``n_removed`` and ``n_spans``.
 
     NULL and empty texts stay empty. Texts without an id are neither cut nor
     compared with others; rows with the same id are taken for the same text.
+    Texts travel to their ranges in compressed form.
     """
     ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    joined = docs.select("doc_id", "text").join(ranges, "doc_id", "left")
-    return joined.select("doc_id", "text", cut_out(F.col("text"), F.col("ranges")).alias("cut"))
+    squeeze = F.arrow_udf(squeezed, "binary").asNondeterministic()
+    cut = F.arrow_udf(cut_out, "struct<n_bytes:long,kept:binary,n_removed:long,n_spans:long>").asNondeterministic()
+    joined = docs.select("doc_id", squeeze("text").alias("text")).join(ranges, "doc_id", "left")
+    return joined.select("doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how many bytes repeat an earlier one, and a digest of the rest."""
     cut = without_repeats(read_table(spark, data_dir, "documents"))
-    return cut.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "cut.n_removed",
-        "cut.n_spans",
-        F.sha2("cut.kept", 256).alias("kept_sha256"),
-    )
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
