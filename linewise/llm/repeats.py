@@ -43,7 +43,7 @@ RANGES = "doc_id long, start long, end long"
 #: Grams are counted, and called hot, by the highest bits of their scrambled form.
 CELL_BITS = 20
 #: Text bytes per bucket; a task holds about 60 times as much while it sorts one.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 2 << 20
 
 
 def grams(data: np.ndarray) -> np.ndarray:
