@@ -70,7 +70,14 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def machine_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched, _unknown = dims.machine_enrich(_readings(spark, data_dir), tables.read_machines(spark, data_dir))
+    """Readings with their machine's ideal cycle; the report of unknown machines is stored beside."""
+    from linewise.session import commit_version, new_version
+
+    enriched, unknown = dims.machine_enrich(_readings(spark, data_dir), tables.read_machines(spark, data_dir))
+    root = _output_root(spark, "machine_enrich", data_dir)
+    version, folder = new_version(root)
+    unknown.write.parquet(f"{folder}/unknown_machines")
+    commit_version(spark, root, version)
     return enriched
 
 
@@ -96,6 +103,10 @@ def oee_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return oee.oee_daily(_readings(spark, data_dir))
 
 
+def oee_daily_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return oee.oee_daily_by_shift(_readings(spark, data_dir))
+
+
 def cycle_time_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return oee.cycle_time_hourly(_readings(spark, data_dir))
 
@@ -222,6 +233,18 @@ def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.ordered_feed(feed)
 
 
+def alert_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert feed as episodes of lasting problems."""
+    return al.debounced(al.alert_feed(_readings(spark, data_dir), tables.read_spec_limits(spark, data_dir)))
+
+
+def stoppage_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stoppages with the alerts that came in the hour before them."""
+    readings = _readings(spark, data_dir)
+    feed = al.alert_feed(readings, tables.read_spec_limits(spark, data_dir))
+    return al.stoppage_warnings(downtime.downtime_events(readings), feed)
+
+
 def alert_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = al.alert_feed(_readings(spark, data_dir), tables.read_spec_limits(spark, data_dir))
     return al.alert_counts_daily(feed)
@@ -324,7 +347,7 @@ def ad_hoc_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(spark, _readings(spark, data_dir))
 
 
-def export_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_feeds(spark: SparkSession, data_dir: str, fractions: bool = False) -> DataFrame:
     """Write the seven CSV feeds and return each feed's row count."""
     from linewise.plans import export
     from linewise.plans.load import assign_ids
@@ -332,14 +355,22 @@ def export_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = _readings(spark, data_dir)
     facts = assign_ids(conform.conform_readings(readings))
     frames = export.feed_frames(readings, facts, tables.read_spec_limits(spark, data_dir))
-    return export.export_feeds(spark, frames, _output_root(spark, "export_feeds", data_dir))
+    return export.export_feeds(spark, frames, _output_root(spark, "export_feeds", data_dir), fractions)
+
+
+def report_machine_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the feeds, load them as the report's typed tables, and return its figures per machine and day."""
+    from linewise.plans import report
+
+    export_feeds(spark, data_dir)
+    return report.machine_days(report.publish_report_tables(spark, _output_root(spark, "export_feeds", data_dir)))
 
 
 def reload_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feeds, read them back with types, and count what failed to survive."""
     from linewise.plans import export
 
-    export_feeds(spark, data_dir).collect()
+    export_feeds(spark, data_dir, fractions=True)
     return export.reload_feeds(spark, _output_root(spark, "export_feeds", data_dir))
 
 

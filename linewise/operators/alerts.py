@@ -8,7 +8,7 @@ feed appends the ``MEDIUM`` control alerts; nothing is merged or debounced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.operators.sequence import runs_of
@@ -74,6 +74,62 @@ def alert_counts_by_type(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("type", "sensor", "severity").agg(F.count(F.lit(1)).alias("alerts"))
 
 
+def debounced(alerts: DataFrame, minutes: int = 10) -> DataFrame:
+    """Alerts of one machine, type and sensor as episodes, for one line per lasting problem.
+
+    An alert less than ``minutes`` after the one before it belongs to the same
+    episode. Alerts of one moment are merged first, so a window holds at most
+    one row per moment however often readings were delivered.
+    """
+    key = ("machine_id", "type", "sensor")
+    moments = alerts.groupBy(*key, "timestamp").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"), F.max("severity").alias("severity")
+    )
+    order = Window.partitionBy(*key).orderBy("timestamp")
+    gap = F.lag("timestamp").over(order) <= F.col("timestamp") - F.expr(f"INTERVAL {minutes} MINUTES")
+    marked = moments.withColumn("opens", F.coalesce(gap, F.lit(True)).cast("int"))
+    episodes = marked.withColumn("episode", F.sum("opens").over(order)).groupBy(*key, "episode")
+    return episodes.agg(
+        F.min("timestamp").alias("first_alert"),
+        F.max("timestamp").alias("last_alert"),
+        F.sum("n").alias("alerts"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        F.max("severity").alias("severity"),
+    ).drop("episode")
+
+
+def _hour(time):
+    """The clock hour of a zone-less timestamp as text, free of the session's time zone."""
+    return F.substring(F.col(time).cast("string") if isinstance(time, str) else time.cast("string"), 1, 13)
+
+
+def stoppage_warnings(events: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per stoppage: alerts of its machine in the hour before it, and the minutes from the earliest.
+
+    Both sides are joined by machine and clock hour, so each stoppage meets
+    the alerts of two hours only. Equal stoppages are counted and expanded again.
+    """
+    event = ("machine_id", "start_time", "end_time", "duration_min")
+    hour = F.expr("INTERVAL 1 HOUR")
+    moments = alerts.groupBy("machine_id", "timestamp", "type").agg(F.count(F.lit(1)).alias("n"))
+    moments = moments.withColumn("hour", _hour("timestamp"))
+    distinct = events.groupBy(*event).agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    near = distinct.withColumn("hour", F.explode(F.array(_hour(F.col("start_time") - hour), _hour("start_time")))).join(moments, ["machine_id", "hour"], "left")
+    warns = (F.col("timestamp") >= F.col("start_time") - hour) & (F.col("timestamp") < F.col("start_time"))
+
+    def count(kind: str):
+        return F.coalesce(F.sum(F.when(warns & (F.col("type") == kind), F.col("n"))), F.lit(0))
+
+    lead = F.col("start_time") - F.min(F.when(warns, F.col("timestamp")))
+    counted = near.groupBy(*event, "copies").agg(
+        count("SPEC_BREACH").alias("spec_alerts"),
+        count("SPC_OUT_OF_CONTROL").alias("spc_alerts"),
+        F.floor(lead.cast("interval second").cast("decimal(20,6)") / 60).cast("long").alias("lead_min"),
+    )
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
+
+
 def drift_episodes(readings: DataFrame, spec_limits: DataFrame) -> DataFrame:
     """Episodes of a sensor out of spec: runs of consecutive readings of a machine,
     in (timestamp, msg_id) order, that are RUNNING with that sensor strictly

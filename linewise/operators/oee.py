@@ -64,6 +64,21 @@ def oee_daily(readings: DataFrame) -> DataFrame:
     return daily_ratios(machine_days(readings))
 
 
+#: The planned shifts with their first and last clock hour.
+SHIFTS = (("06:00-14:00", 6, 13), ("14:00-22:00", 14, 21))
+
+
+def oee_daily_by_shift(readings: DataFrame) -> DataFrame:
+    """OEE per machine, day and planned shift; readings outside the shifts do not count."""
+    hour, shift = F.hour("timestamp"), F.lit(None).cast("string")
+    for name, first, last in SHIFTS:
+        shift = F.when(hour.between(first, last), name).otherwise(shift)
+    sums = machine_days(readings.withColumn("shift", shift).where("shift IS NOT NULL"), ("machine_id", "shift"))
+    return with_ratios(sums).select(
+        "machine_id", "day", "shift", "running_min", "planned_min", "total_units", "good_units", *RATIOS
+    )
+
+
 def daily_ratios(days: DataFrame) -> DataFrame:
     """oee_daily rows from machine-day sums."""
     return with_ratios(days).select(

@@ -35,10 +35,18 @@ def running_readings(readings: DataFrame) -> DataFrame:
 
 
 def band(values: DataFrame, keys: Sequence[str], value: str = "value", width: float = SIGMA_WIDTH) -> DataFrame:
-    """Per ``keys``: n, mean, population sigma and the unrounded band of ``value``."""
+    """Per ``keys``: n, mean, population sigma and the unrounded band of ``value``.
+
+    A sensor whose values are all equal has exactly that mean and sigma 0;
+    the sum of many equal doubles would be off in its last digits and put
+    every value outside its own band.
+    """
     v = nan_to_null(value)
+    steady = F.min(v) == F.max(v)
     stats = values.groupBy(*keys).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("sigma")
+        F.count(v).alias("n"),
+        F.when(steady, F.min(v)).otherwise(F.avg(v)).alias("mean"),
+        F.when(steady, F.lit(0.0)).otherwise(F.stddev_pop(v)).alias("sigma"),
     )
     return stats.withColumn("_ucl", F.col("mean") + F.lit(width) * F.col("sigma")).withColumn(
         "_lcl", F.col("mean") - F.lit(width) * F.col("sigma")
@@ -171,19 +179,17 @@ def spc_limits_iterative(readings: DataFrame) -> DataFrame:
         rnd_no += 1
         active = state.where(F.col("_out_round").isNull())
         first = active.groupBy("machine_id").agg(
-            F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("mean")
+            F.sum("w").alias("n"),
+            F.when(F.min("value") == F.max("value"), F.min("value"))
+            .otherwise(F.sum(F.col("w") * F.col("value")) / F.sum("w"))
+            .alias("mean"),
         )
         second = (
             active.join(first, "machine_id")
             .groupBy("machine_id", "n", "mean")
             .agg((F.sum(F.col("w") * (F.col("value") - F.col("mean")) ** 2) / F.col("n")).alias("_var"))
         )
-        stats = second.select(
-            "machine_id",
-            "n",
-            "mean",
-            F.sqrt("_var").alias("sigma"),
-        ).withColumn("_ucl", F.col("mean") + F.lit(SIGMA_WIDTH) * F.col("sigma")).withColumn(
+        stats = second.select("machine_id", "n", "mean", F.sqrt("_var").alias("sigma")).withColumn("_ucl", F.col("mean") + F.lit(SIGMA_WIDTH) * F.col("sigma")).withColumn(
             "_lcl", F.col("mean") - F.lit(SIGMA_WIDTH) * F.col("sigma")
         )
         removed = (
@@ -267,9 +273,11 @@ FROM readings WHERE status = 'RUNNING' AND "timestamp" IS NOT NULL
 """
 
 _STATS_SQL = f"""
-SELECT machine_id, COUNT(temperature) AS n, AVG(temperature) AS mean, STDDEV_POP(temperature) AS sigma,
-       AVG(temperature) + 3 * STDDEV_POP(temperature) AS ucl_raw, AVG(temperature) - 3 * STDDEV_POP(temperature) AS lcl_raw
-FROM ({_RUNNING_SQL}) AS r GROUP BY machine_id
+SELECT *, mean + 3 * sigma AS ucl_raw, mean - 3 * sigma AS lcl_raw
+FROM (SELECT machine_id, COUNT(temperature) AS n,
+             CASE WHEN MIN(temperature) = MAX(temperature) THEN MIN(temperature) ELSE AVG(temperature) END AS mean,
+             CASE WHEN MIN(temperature) = MAX(temperature) THEN 0 ELSE STDDEV_POP(temperature) END AS sigma
+      FROM ({_RUNNING_SQL}) AS r GROUP BY machine_id) AS m
 """
 
 SPC_LIMITS_SQL = f"""
@@ -302,9 +310,11 @@ _LONG_SQL = " UNION ALL ".join(
 
 SPC_LIMITS_ALL_SENSORS_SQL = f"""
 WITH long AS (SELECT * FROM ({_LONG_SQL}) AS l WHERE sensor IN (SELECT sensor FROM spec_limits)),
-stats AS (SELECT machine_id, sensor, COUNT(value) AS n, AVG(value) AS mean, STDDEV_POP(value) AS sigma,
-                 AVG(value) + 3 * STDDEV_POP(value) AS ucl_raw, AVG(value) - 3 * STDDEV_POP(value) AS lcl_raw
-          FROM long GROUP BY machine_id, sensor)
+stats AS (SELECT *, mean + 3 * sigma AS ucl_raw, mean - 3 * sigma AS lcl_raw
+          FROM (SELECT machine_id, sensor, COUNT(value) AS n,
+                       CASE WHEN MIN(value) = MAX(value) THEN MIN(value) ELSE AVG(value) END AS mean,
+                       CASE WHEN MIN(value) = MAX(value) THEN 0 ELSE STDDEV_POP(value) END AS sigma
+                FROM long GROUP BY machine_id, sensor) AS m)
 SELECT s.machine_id, s.sensor, s.n, {rnd_sql("s.mean", 3)} AS center_line, s.sigma,
        {rnd_sql("s.ucl_raw", 3)} AS ucl, {rnd_sql("s.lcl_raw", 3)} AS lcl,
        CAST((SELECT COUNT(*) FROM long l WHERE l.machine_id = s.machine_id AND l.sensor = s.sensor

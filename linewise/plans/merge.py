@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.schema import READINGS_COLUMNS
+from linewise.schema import READINGS_COLUMNS, READINGS_SCHEMA
 from linewise.session import materialize, new_version, read_if_present
 from linewise.sources import conform
 
@@ -51,12 +51,13 @@ def read_current(spark: SparkSession, table_path: str, days: list | None = None)
     return stored.join(F.broadcast(newest), ["day", "version"], "left_semi").drop("version")
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, first: bool, label: str) -> dict[str, int]:
+def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, label: str) -> dict[str, int]:
     """Upsert one batch of arrivals into the table at ``table_path``.
 
     The days the batch touches are written again, merged, as a new version
     (``version=<n>/day=<d>``); readers take each day's newest version, so
-    nothing stored is deleted or rewritten in place. Rejected rows go to
+    nothing stored is deleted or rewritten in place. A batch that changes no
+    row, such as one applied before, writes no version. Rejected rows go to
     ``<table_path>_quarantine/batch=<label>``. Returns counts of valid,
     rejected, inserted and replaced rows.
     """
@@ -74,7 +75,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, first: b
     days = [r["day"] for r in incoming.select("day").distinct().collect()]
     if not days:
         return {"valid": n_valid, "rejected": rejected, "inserted": 0, "replaced": 0}
-    if first:
+    if read_if_present(spark, table_path) is None:
         merged, inserted, replaced = incoming, incoming.count(), 0
     else:
         stored = read_current(spark, table_path, days)
@@ -90,7 +91,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, first: b
         )
         merged = _with_day(latest_per_key(stored.drop("day").unionByName(incoming.drop("day"))))
         inserted, replaced = int(stats["inserted"]), int(stats["replaced"])
-    merged.select(*MERGED_COLUMNS, "day").write.mode("errorifexists").partitionBy("day").parquet(
+    if not inserted + replaced:
+        return {"valid": n_valid, "rejected": rejected, "inserted": 0, "replaced": 0}
+    merged.select(*MERGED_COLUMNS, "day").hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(
         f"{table_path}/version={version}"
     )
     return {"valid": n_valid, "rejected": rejected, "inserted": inserted, "replaced": replaced}
@@ -103,20 +106,27 @@ def arrival_days(readings: DataFrame) -> list[dt.date]:
 
 
 def merge_by_arrival_day(spark: SparkSession, readings: DataFrame, table_path: str) -> list[dict]:
-    """Apply every arrival day of ``readings`` in order; returns per-batch counts."""
+    """Apply every arrival day of ``readings`` in order; returns per-batch counts.
+
+    The counts are also appended to ``<table_path>_batches``.
+    """
     log = []
-    empty = read_if_present(spark, table_path) is None
-    for i, d in enumerate(arrival_days(readings)):
+    for d in arrival_days(readings):
         lo = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
         hi = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
         batch = readings.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
-        stats = apply_batch(spark, batch, table_path, first=(empty and i == 0), label=d.isoformat())
+        stats = apply_batch(spark, batch, table_path, label=d.isoformat())
         log.append({"batch": d, **stats})
+    if log:
+        counts = spark.createDataFrame(log, "batch date, valid long, rejected long, inserted long, replaced long")
+        counts.coalesce(1).write.mode("append").parquet(f"{table_path}_batches")
     return log
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged table, one row per key, in readings column order."""
+    if read_if_present(spark, table_path) is None:
+        return spark.createDataFrame([], READINGS_SCHEMA).select(*MERGED_COLUMNS)
     return read_current(spark, table_path).select(*MERGED_COLUMNS)
 
 

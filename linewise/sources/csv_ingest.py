@@ -9,6 +9,8 @@ quarantined with the reason.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,21 +23,32 @@ from linewise.sources.conform import loaded_readings
 _EMPTY_FIELD = "\u0000"
 
 
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_readings_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Parse CSV readings under ``path`` to the readings schema; unparseable values become NULL.
 
     An empty field is NULL, while a quoted empty field (``""``) is the empty
-    string, so text round-trips exactly.
+    string, so text round-trips exactly. Set ``multi_line`` for fields that
+    hold line breaks; each file is then read by one task.
     """
-    raw = (
+    names = [f.name for f in READINGS_SCHEMA.fields]
+    reader = (
         spark.read.option("header", True)
         .option("nullValue", _EMPTY_FIELD)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
-        .csv(path)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
     )
+    # Files are read together only with files of the same header.
+    by_header: dict[tuple, list[str]] = {}
+    for file in reader.csv(path).inputFiles():
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    if by_header:
+        raw = reduce(DataFrame.unionByName, [reader.csv(files).select(*names) for files in by_header.values()])
+    else:
+        raw = spark.createDataFrame([], ", ".join(f"{n} string" for n in names))
     cols = []
     for f in READINGS_SCHEMA.fields:
         t = f.dataType.simpleString()

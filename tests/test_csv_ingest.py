@@ -42,3 +42,14 @@ def test_columns_bind_by_name_and_bad_keys_are_quarantined(spark):
     assert got[6]["machine_id"] == ""
     reasons = sorted((r["msg_id"], r["reason"]) for r in rejected.collect())
     assert reasons == [(3, "null_timestamp"), (4, "null_machine_id"), (5, "null_status")]
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    # Made-up gateway rows: the same reading values under two column orders, with a quoted quote.
+    row = dict(msg_id="1", timestamp="2026-06-01 10:41:13", machine_id='"M ""1"""', plant_id="P1", status="IDLE", temperature="60.5", pressure="6.1")
+    folder = Path(tempfile.mkdtemp(prefix="linewise-csv-"))
+    for i, columns in enumerate((READINGS_COLUMNS, tuple(reversed(READINGS_COLUMNS)))):
+        (folder / f"part-{i}.csv").write_text(",".join(columns) + "\n" + ",".join(row.get(c, "") for c in columns) + "\n")
+    loaded, _ = ingest_readings_csv(spark, str(folder))
+    got = {(r["machine_id"], r["plant_id"], r["temperature"], r["pressure"]) for r in loaded.collect()}
+    assert loaded.count() == 2 and got == {('M "1"', "P1", 60.5, 6.1)}

@@ -119,3 +119,15 @@ def test_results_do_not_depend_on_session_time_zone(spark, make_readings):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert seen[0] == seen[1] == seen[2]
+
+
+def test_shifts_split_the_day_at_six_fourteen_and_twenty_two(make_readings):
+    from linewise.operators.oee import oee_daily_by_shift
+
+    # Minutes after 06:00: both ends of each shift, and overtime on either side.
+    rows = [reading(m, msg_id=i) for i, m in enumerate([-1, 0, 479, 480, 959, 960])] + [reading(481, status="DOWN", units=0, good=0)]
+    got = oee_daily_by_shift(make_readings(rows)).orderBy("shift").collect()
+    assert [(r["shift"], r["running_min"], r["planned_min"], r["availability"]) for r in got] == [
+        ("06:00-14:00", 2, 2, 1.0),
+        ("14:00-22:00", 2, 3, 0.6667),
+    ]

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from builders import BASE, reading
 
+from linewise import jobs
 from linewise.plans import export, merge
-from linewise.plans.load import Store, assign_ids, load_readings, read_facts
+from linewise.plans.load import Store, assign_ids, load_readings, read_facts, store_facts
 from linewise.plans.run_all import run_all
 from linewise.schema import MACHINES_SCHEMA
-from linewise.session import shared_dir
+from linewise.session import latest_version, local_path, shared_dir
 
 
 def _rows():
@@ -77,6 +79,9 @@ def test_feeds_round_trip(spark, folder, spec_limits):
     assert set(back) == set(counts)
     for feed, n in counts.items():
         assert (back[feed]["rows"], back[feed]["unparsed"], back[feed]["nulls_changed"]) == (n, 0, 0), feed
+        assert back[feed]["rows_changed"] == 0, feed
+    data = spark.read.option("header", True).option("ignoreTrailingWhiteSpace", False).csv(f"{export.feed_folder(spark, out)}/sensor_data")
+    assert {r["machine_id"] for r in data.select("machine_id").distinct().collect()} == {"M1", "m1 "}
     header = spark.read.text(f"{export.feed_folder(spark, out)}/alerts").first()["value"]
     assert header == "timestamp,machine_id,type,sensor,value,limit_low,limit_high,severity"
 
@@ -98,11 +103,59 @@ def test_upsert_keeps_latest_arrival_whatever_the_batches(spark, make_readings,
     assert final == [(BASE, 2, "DOWN"), (BASE + dt.timedelta(minutes=1), 3, "IDLE"), (late, 5, "RUNNING")]
     assert [(x["inserted"], x["replaced"], x["rejected"]) for x in log] == [(2, 0, 1), (0, 1, 0), (1, 0, 0)]
     # Applying the last batch again changes nothing.
-    again = merge.apply_batch(spark, readings.where("msg_id = 2"), path, first=False, label="again")
+    again = merge.apply_batch(spark, readings.where("msg_id = 2"), path, label="again")
     assert (again["inserted"], again["replaced"]) == (0, 0)
     assert sorted((r["timestamp"], r["msg_id"]) for r in merge.read_merged(spark, path).collect()) == [(t, m) for t, m, _ in final]
 
 
+def test_an_altered_feed_is_reported(spark, folder, spec_limits):
+    readings = spark.read.parquet(f"{folder}/readings.parquet")
+    facts = assign_ids(readings.where("timestamp IS NOT NULL AND machine_id IS NOT NULL AND status IS NOT NULL"))
+    out = f"{folder}/altered"
+    export.export_feeds(spark, export.feed_frames(readings, facts, spec_limits), out, fractions=True)
+    for part in Path(local_path(export.feed_folder(spark, out)), "sensor_data").glob("part-*"):
+        (part.parent / f".{part.name}.crc").unlink(missing_ok=True)
+        part.write_text(part.read_text().replace("m1 ,", "m1,").replace(",60.0,", ",,", 1))
+    changed = {r["feed"]: (r["nulls_changed"], r["rows_changed"]) for r in export.reload_feeds(spark, out).collect()}
+    assert changed.pop("sensor_data") == (1, 4)
+    assert set(changed.values()) == {(0, 0)}
+
+
+def test_upsert_of_rejected_and_repeated_batches(spark, make_readings, folder):
+    path = f"{folder}/merged-again"
+    rejected, valid = reading(0, status=None, msg_id=1), reading(0, msg_id=2, received_delay_s=86400)
+    assert merge.merge_by_arrival_day(spark, make_readings([rejected]), path)[0]["rejected"] == 1
+    assert merge.read_merged(spark, path).count() == 0
+    for inserted in (1, 0, 0):
+        log = merge.merge_by_arrival_day(spark, make_readings([rejected, valid]), path)
+        assert [x["inserted"] for x in log] == [0, inserted]
+    assert spark.read.parquet(path).select("version").distinct().count() == 1
+    assert spark.read.parquet(f"{path}_batches").count() == 7
+
+
+def test_facts_are_stored_in_few_files_per_day(spark, make_readings, folder):
+    rows = [reading(0, at=BASE + dt.timedelta(days=d, minutes=m), msg_id=1000 * d + m) for d in range(3) for m in range(50)]
+    facts = assign_ids(make_readings(rows).selectExpr("*", "to_date(timestamp) AS day")).repartition(40)
+    store_facts(facts, f"{folder}/facts")
+    assert len(read_facts(spark, f"{folder}/facts").inputFiles()) == 3
+
+
+def test_unknown_machines_are_stored_beside_the_enriched_readings(spark, folder):
+    enriched = jobs.machine_enrich(spark, folder)
+    assert {r["machine_id"] for r in enriched.select("machine_id").distinct().collect()} == {"M1"}
+    report = spark.read.parquet(latest_version(spark, jobs._output_root(spark, "machine_enrich", folder)) + "/unknown_machines")
+    assert sum(r[1] for r in report.where("machine_id = 'm1 '").collect()) == 3
+
+
+def test_report_figures_add_up_to_the_feeds(spark, folder):
+    days = jobs.report_machine_days(spark, folder).collect()
+    assert {(r["machine_id"], r["weekday"], r["readings"], r["stoppages"], r["downtime_min"]) for r in days if r["machine_id"]} == {
+        ("M1", "Mon", 41, 1, 4),
+        ("m1 ", "Mon", 3, 0, 0),
+    }
+    assert spark.table("report_date").count() == 1
+
+
 def test_run_all_counts_and_rerun(spark, folder):
     root = f"{folder}/run"
     first = sorted(tuple(r) for r in run_all(spark, folder, root).collect())

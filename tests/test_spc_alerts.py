@@ -33,6 +33,37 @@ def test_flat_sensor_has_no_flag_and_alert_feed_keeps_columns(make_readings, spe
     assert spc.spc_violation_count(r).first()["violations"] == 0
 
 
+def test_many_equal_values_are_inside_their_band(make_readings, spec_limits):
+    # The sum of a thousand times 61.37 is not a thousand times 61.37.
+    r = make_readings([reading(i, temperature=61.37, pressure=6.173) for i in range(1000)])
+    lim = spc.spc_limits(r).first()
+    assert (lim["sigma"], lim["center_line"], lim["ucl"], lim["lcl"]) == (0.0, 61.37, 61.37, 61.37)
+    assert spc.spc_temperature(r).where("out_of_control = 1").count() == 0
+    sensors = {x["sensor"]: x for x in spc.spc_limits_all_sensors(r, spec_limits).collect()}
+    assert (sensors["pressure"]["sigma"], sensors["pressure"]["out_of_control"]) == (0.0, 0)
+    assert spc.spc_limits_iterative(r).first()["removed"] == 0
+
+
+def test_alerts_less_than_ten_minutes_apart_are_one_episode(make_readings, spec_limits):
+    hot = [0, 5, 5, 14, 24, 40]
+    rows = [reading(m, temperature=80.0 + m, msg_id=i) for i, m in enumerate(hot)] + [reading(7, temperature=60.0)]
+    got = al.debounced(al.spec_alerts(make_readings(rows), spec_limits)).orderBy("first_alert").collect()
+    assert [(x["first_alert"].minute, x["last_alert"].minute, x["alerts"], x["min_value"], x["max_value"]) for x in got] == [
+        (0, 14, 4, 80.0, 94.0),
+        (24, 24, 1, 104.0, 104.0),
+        (40, 40, 1, 120.0, 120.0),
+    ]
+
+
+def test_warnings_come_from_the_hour_before_a_stoppage(make_readings, spec_limits):
+    from linewise.operators.downtime import downtime_events
+
+    rows = [reading(m, status="DOWN" if m in (70, 200) else "RUNNING", temperature=90.0 if m in (9, 10, 30, 70, 71) else 60.0) for m in range(0, 201)]
+    readings = make_readings(rows)
+    got = al.stoppage_warnings(downtime_events(readings), al.spec_alerts(readings, spec_limits)).orderBy("start_time").collect()
+    assert [(x["spec_alerts"], x["spc_alerts"], x["lead_min"]) for x in got] == [(2, 0, 60), (0, 0, None)]
+
+
 def test_null_and_nan_temperatures_keep_rows_unflagged(make_readings):
     r = make_readings([reading(0, temperature=60.0), reading(1, temperature=62.0), reading(2, temperature=None), reading(3, temperature=float("nan"))])
     rows = spc.spc_temperature(r).collect()
