@@ -396,3 +396,12 @@ def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _output_root(spark, "merge_late_readings", data_dir) + "/readings"
     merge.merge_by_arrival_day(spark, _readings(spark, data_dir), path)
     return merge.read_merged(spark, path)
+
+
+def oee_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published daily OEE figures that late or corrected readings changed, from a full replay of the arrivals."""
+    from linewise.plans import merge
+    from linewise.session import new_version
+
+    _version, folder = new_version(_output_root(spark, "oee_restatements", data_dir))
+    return merge.oee_restatements(spark, _readings(spark, data_dir), f"{folder}/readings")

@@ -32,16 +32,6 @@ SERIES = "machine_id"
 CHUNK = "day"
 
 
-def collapse_copies(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct ``keys`` with ``copies`` = its number of rows.
-
-    ``carry`` columns are taken from any copy; use it only for values that
-    are equal across copies (the key includes the message id).
-    """
-    aggs = [F.count(F.lit(1)).alias("copies")] + [F.first(c).alias(c) for c in carry]
-    return rows.groupBy(*keys).agg(*aggs)
-
-
 def _with_chunk(rows: DataFrame) -> DataFrame:
     if CHUNK in rows.columns:
         return rows
@@ -64,8 +54,14 @@ def runs_of(rows: DataFrame, flag: Column | str, series: Sequence[str] = (SERIES
     return stitch_runs(materialize(chunk_runs(rows, flag, series)), series)
 
 
-def chunk_runs(rows: DataFrame, flag: Column | str, series: Sequence[str] = (SERIES,)) -> DataFrame:
-    """Runs inside each (machine, day) chunk, plus one marker per chunk.
+def chunk_runs(
+    rows: DataFrame, flag: Column | str, series: Sequence[str] = (SERIES,), chunk: str = CHUNK
+) -> DataFrame:
+    """Runs inside each chunk of a series, plus one marker per chunk.
+
+    Chunks are calendar days, unless ``chunk`` names another column of
+    ``rows`` that never falls as time goes on. A column ``copies`` says how
+    many equal rows a row stands for, one when it is missing.
 
     One row per run with its chunk, its break count ``_cut``, its length
     ``rows`` and whether it touches the chunk's first row (``_leading``) or
@@ -75,15 +71,16 @@ def chunk_runs(rows: DataFrame, flag: Column | str, series: Sequence[str] = (SER
     recomputed alone when late rows arrive.
     """
     flag_col = F.col(flag) if isinstance(flag, str) else flag
-    keyed = _with_chunk(
-        rows.select(*series, "timestamp", "msg_id", F.coalesce(flag_col, F.lit(False)).alias("_in"))
-    )
-    collapsed = keyed.groupBy(*series, CHUNK, "timestamp", "msg_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("_in").alias("_in")
+    label = day_of("timestamp") if chunk == CHUNK else F.col(chunk)
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+    collapsed = (
+        rows.select(*series, "timestamp", "msg_id", F.coalesce(flag_col, F.lit(False)).alias("_in"), label.alias(chunk), copies.alias("copies"))
+        .groupBy(*series, chunk, "timestamp", "msg_id")
+        .agg(F.sum("copies").alias("copies"), F.max("_in").alias("_in"))
     )
 
-    in_order = Window.partitionBy(*series, CHUNK).orderBy("timestamp", "msg_id")
-    whole_chunk = Window.partitionBy(*series, CHUNK)
+    in_order = Window.partitionBy(*series, chunk).orderBy("timestamp", "msg_id")
+    whole_chunk = Window.partitionBy(*series, chunk)
     breaks = F.when(F.col("_in"), 0).otherwise(1)
     # _cut counts the breaking rows so far: rows of one run share it.
     seq = (
@@ -94,7 +91,7 @@ def chunk_runs(rows: DataFrame, flag: Column | str, series: Sequence[str] = (SER
     in_run = F.col("_in")
     return (
         seq.where(in_run | (F.col("_pos") == 1))
-        .groupBy(*series, CHUNK, "_cut")
+        .groupBy(*series, chunk, "_cut")
         .agg(
             F.min(F.when(in_run, F.col("timestamp"))).alias("start_time"),
             F.max(F.when(in_run, F.col("timestamp"))).alias("end_time"),
@@ -108,7 +105,7 @@ def chunk_runs(rows: DataFrame, flag: Column | str, series: Sequence[str] = (SER
     )
 
 
-def stitch_runs(pieces: DataFrame, series: Sequence[str] = (SERIES,)) -> DataFrame:
+def stitch_runs(pieces: DataFrame, series: Sequence[str] = (SERIES,), chunk: str = CHUNK) -> DataFrame:
     """Join runs that continue across chunk edges; interior runs pass through.
 
     Only the pieces at chunk edges (at most three per chunk) go through a
@@ -118,7 +115,7 @@ def stitch_runs(pieces: DataFrame, series: Sequence[str] = (SERIES,)) -> DataFra
     edge = F.col("_leading") | F.col("_trailing") | F.col("_first")
     inner = pieces.where((F.col("rows") > 0) & ~edge).select(*series, "start_time", "end_time", "rows")
 
-    by_edge = Window.partitionBy(*series).orderBy(CHUNK, "_cut")
+    by_edge = Window.partitionBy(*series).orderBy(chunk, "_cut")
     edges = pieces.where(edge).withColumn("_prev_trailing", F.lag("_trailing", 1, False).over(by_edge))
     joins_prev = F.col("_leading") & F.col("_prev_trailing")
     stitched = (

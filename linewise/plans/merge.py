@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.operators import oee
 from linewise.schema import READINGS_COLUMNS, READINGS_SCHEMA
 from linewise.session import materialize, new_version, read_if_present
 from linewise.sources import conform
@@ -105,6 +106,13 @@ def arrival_days(readings: DataFrame) -> list[dt.date]:
     return [r["d"] for r in rows if r["d"] is not None]
 
 
+def arrivals_of(readings: DataFrame, day: dt.date) -> DataFrame:
+    """The readings that arrived on ``day``."""
+    lo = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    return readings.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
+
+
 def merge_by_arrival_day(spark: SparkSession, readings: DataFrame, table_path: str) -> list[dict]:
     """Apply every arrival day of ``readings`` in order; returns per-batch counts.
 
@@ -112,9 +120,7 @@ def merge_by_arrival_day(spark: SparkSession, readings: DataFrame, table_path: s
     """
     log = []
     for d in arrival_days(readings):
-        lo = F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
-        hi = F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-        batch = readings.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
+        batch = arrivals_of(readings, d)
         stats = apply_batch(spark, batch, table_path, label=d.isoformat())
         log.append({"batch": d, **stats})
     if log:
@@ -130,6 +136,62 @@ def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     return read_current(spark, table_path).select(*MERGED_COLUMNS)
 
 
+#: Published OEE figures whose changes are logged.
+FIGURES = ("running_min", "total_units", "oee")
+FIGURES_SCHEMA = (
+    "arrived_on date, machine_id string, day date, running_min_before long, running_min_after long, "
+    "total_units_before long, total_units_after long, oee_before double, oee_after double"
+)
+
+
+def publish_oee(spark: SparkSession, batch: DataFrame, table_path: str, arrived_on: dt.date) -> None:
+    """Bring the stored OEE figures up to date after ``batch`` was merged into the table.
+
+    The days the batch touches are computed again and written as a new
+    version below ``<table_path>_oee``. Every row keeps the figures it
+    replaces and says whether it ``restated`` published ones. After a failure,
+    apply and publish the same batch again before the next one.
+    """
+    days = [r["day"] for r in _with_day(conform.loaded_readings(batch)).select("day").distinct().collect()]
+    if not days:
+        return
+    figures = f"{table_path}_oee"
+    after = oee.oee_daily(read_current(spark, table_path, days)).select(
+        "machine_id", "day", *[F.col(c).alias(f"{c}_after") for c in FIGURES]
+    )
+    if read_if_present(spark, figures) is None:
+        published = spark.createDataFrame([], FIGURES_SCHEMA)
+    else:
+        published = read_current(spark, figures, days)
+    before = published.select(
+        "machine_id", "day", F.lit(True).alias("published"), *[F.col(f"{c}_after").alias(f"{c}_before") for c in FIGURES]
+    )
+    same = F.lit(True)
+    for c in FIGURES:
+        same &= F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+    current = after.join(before, ["machine_id", "day"], "left").select(
+        F.lit(arrived_on).alias("arrived_on"),
+        "machine_id",
+        "day",
+        *[f"{c}_{side}" for c in FIGURES for side in ("before", "after")],
+        (F.col("published").isNotNull() & ~same).alias("restated"),
+    )
+    _version, folder = new_version(figures)
+    current.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+
+
+def oee_restatements(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
+    """Merge ``readings`` by arrival day and return every published OEE figure an arrival changed."""
+    for d in arrival_days(readings):
+        batch = arrivals_of(readings, d)
+        apply_batch(spark, batch, table_path, label=d.isoformat())
+        publish_oee(spark, batch, table_path, d)
+    columns = [c.split()[0] for c in FIGURES_SCHEMA.split(", ")]
+    if read_if_present(spark, f"{table_path}_oee") is None:
+        return spark.createDataFrame([], FIGURES_SCHEMA)
+    return spark.read.parquet(f"{table_path}_oee").where("restated").select(*columns)
+
+
 # Reference SQL, over a view named ``readings``: the latest arrival per key over all input.
 
 MERGE_LATE_READINGS_SQL = """

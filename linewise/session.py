@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import time
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,11 +37,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` below the shared folder."""
-    return f"{shared_dir(spark)}/linewise/{job}/{uuid.uuid4().hex}"
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can open a local path."""
     if path.startswith("file://"):
@@ -105,16 +99,3 @@ def read_if_present(spark: SparkSession, path: str):
         if "PATH_NOT_FOUND" in str(missing):
             return None
         raise
-
-
-def attempt_id() -> str:
-    """A name for one attempt at writing a micro-batch (text, never read as a number)."""
-    return f"a{uuid.uuid4().hex}"
-
-
-def one_attempt(df, key: str):
-    """Rows of a single attempt per ``key``: attempts of one micro-batch hold equal rows."""
-    from pyspark.sql import functions as F
-
-    chosen = df.select(key, "attempt").distinct().groupBy(key).agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(chosen), [key, "attempt"], "left_semi").drop("attempt")

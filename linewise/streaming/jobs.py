@@ -4,15 +4,16 @@ Exactly-once comes from two standard mechanisms:
 
 * append-only outputs use the file sink, whose commit log in the
   checkpoint makes a replayed micro-batch a no-op;
-* maintained results use ``foreachBatch`` writing each attempt at batch N to
-  its own folder; a replayed batch holds the same rows, and readers keep
-  one attempt per batch, so nothing is counted twice or deleted.
+* maintained results use ``foreachBatch`` and log every completed attempt at
+  a batch (see ``linewise.streaming.store``), so nothing is lost or counted
+  twice.
 
 Aggregates are stored as per-batch partial sums (OEE per machine-day, cycle
 time per machine-hour); the result is the exact combination of all
 partials, so a late row simply lands in a later batch. Stoppages keep the
-arrived rows by day and recompute the runs of each (machine, day) chunk a
-batch touches; runs are stitched across days when the result is read.
+arrived rows by hour and recompute the runs of each (machine, hour) chunk a
+batch touches; runs are stitched across hours when the result is read. The
+machine board keeps the rows that can still change a machine's state.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linewise.operators import alerts as al
-from linewise.operators import oee, spc
 from linewise.functions import rnd
+from linewise.operators import alerts as al
+from linewise.operators import board, oee, spc
+from linewise.operators.joins import bounded_broadcast
 from linewise.operators.sequence import chunk_runs, stitch_runs
 from linewise.schema import DOWN, READINGS_SCHEMA
-from linewise.session import attempt_id, one_attempt, read_if_present
+from linewise.session import commit_version, new_version
 from linewise.sources import conform, timed_readings
+from linewise.streaming.store import SNAPSHOT_EVERY, read_batches, save_batch
 
 
 @dataclass(frozen=True)
@@ -96,11 +99,15 @@ def start_spc_alerts(
 ) -> StreamingQuery:
     """Append a MEDIUM alert for every running temperature outside its machine's band.
 
-    ``baseline`` holds the readings the bands are computed from (a static
-    table: the stored history); bands are one row per machine and joined
-    to the stream as a static side.
+    ``baseline`` holds the readings the bands are computed from (the stored
+    history). They are computed once, when the job starts, and stored as
+    ``spc_bands``, one row per machine; a restart refreshes them.
     """
-    bands = spc.band(spc.running_readings(baseline), ["machine_id"], "temperature").select("machine_id", "mean", "_ucl", "_lcl")
+    spark = stream.sparkSession
+    version, folder = new_version(paths.out("spc_bands"))
+    spc.band(spc.running_readings(baseline), ["machine_id"], "temperature").write.parquet(folder)
+    commit_version(spark, paths.out("spc_bands"), version)
+    bands = bounded_broadcast(spark.read.parquet(folder).select("machine_id", "_ucl", "_lcl"))
     running = spc.running_readings(stream).select(
         "timestamp", "machine_id", F.nanvl("temperature", F.lit(None).cast("double")).alias("value")
     )
@@ -124,59 +131,33 @@ def start_spc_alerts(
     return _trigger(w, available_now).start()
 
 
-# Every this many micro-batches, the partial sums so far are combined into a snapshot.
-COMPACT_EVERY = 20
-
-
-def _combined(spark: SparkSession, out: str, combine, upto: int | None = None) -> DataFrame:
-    """Partial sums combined: the newest snapshot plus the batches written after it."""
-    parts = one_attempt(spark.read.parquet(f"{out}/parts"), "batch_id")
-    if upto is not None:
-        parts = parts.where(F.col("batch_id") <= upto)
-    snaps = read_if_present(spark, f"{out}/snapshots")
-    if snaps is not None:
-        snaps = one_attempt(snaps, "upto")
-        if upto is not None:
-            snaps = snaps.where(F.col("upto") < upto)
-        last = snaps.agg(F.max("upto")).first()[0]
-        if last is not None:
-            base = snaps.where(F.col("upto") == last).drop("upto")
-            return combine(base.unionByName(parts.where(F.col("batch_id") > last).drop("batch_id")))
-    return combine(parts.drop("batch_id"))
-
-
-def _partials_sink(spark: SparkSession, build, combine, out: str, every: int):
+def _partials_sink(spark: SparkSession, build, combine, root: str, every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = attempt_id()
-        build(batch).write.mode("errorifexists").parquet(f"{out}/parts/batch_id={batch_id}/attempt={attempt}")
-        if every and batch_id % every == every - 1:
-            # Readers then skip the batches folded into the snapshot.
-            snapshot = _combined(spark, out, combine, upto=batch_id)
-            snapshot.write.mode("errorifexists").parquet(f"{out}/snapshots/upto={batch_id}/attempt={attempt}")
+        save_batch(spark, root, batch_id, build(batch), combine, every)
 
     return write
 
 
 def start_oee_daily(
-    stream: DataFrame, paths: StreamPaths, available_now: bool = True, compact_every: int = COMPACT_EVERY
+    stream: DataFrame, paths: StreamPaths, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
 ) -> StreamingQuery:
     """Keep machine-day partial sums per micro-batch; ``read_oee_daily`` combines them."""
-    sink = _partials_sink(stream.sparkSession, oee.machine_days, oee.combine_days, paths.out("oee_partials"), compact_every)
+    sink = _partials_sink(stream.sparkSession, oee.machine_days, oee.combine_days, paths.out("oee_partials"), snapshot_every)
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint("oee_daily"))
     return _trigger(w, available_now).start()
 
 
 def read_oee_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current daily OEE: all partial sums combined, then the ratios."""
-    return oee.daily_ratios(_combined(spark, paths.out("oee_partials"), oee.combine_days))
+    return oee.daily_ratios(oee.combine_days(read_batches(spark, paths.out("oee_partials"))))
 
 
 def start_cycle_time_hourly(
-    stream: DataFrame, paths: StreamPaths, available_now: bool = True, compact_every: int = COMPACT_EVERY
+    stream: DataFrame, paths: StreamPaths, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
 ) -> StreamingQuery:
     """Keep partial sums of one-hour tumbling buckets per micro-batch."""
     sink = _partials_sink(
-        stream.sparkSession, oee.hourly_sums, oee.combine_hourly, paths.out("hourly_partials"), compact_every
+        stream.sparkSession, oee.hourly_sums, oee.combine_hourly, paths.out("hourly_partials"), snapshot_every
     )
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint("cycle_time_hourly"))
     return _trigger(w, available_now).start()
@@ -184,77 +165,91 @@ def start_cycle_time_hourly(
 
 def read_cycle_time_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current hourly cycle times from all partial sums."""
-    return oee.cycle_times(oee.hourly_groups(_combined(spark, paths.out("hourly_partials"), oee.combine_hourly)))
+    return oee.cycle_times(oee.hourly_groups(oee.combine_hourly(read_batches(spark, paths.out("hourly_partials")))))
+
+
+def start_machine_board(
+    stream: DataFrame, paths: StreamPaths, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
+    """Keep the readings that decide each machine's current state; ``read_machine_board`` shows it."""
+    sink = _partials_sink(stream.sparkSession, board.states, board.deciding_states, paths.out("board"), snapshot_every)
+    w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint("machine_board"))
+    return _trigger(w, available_now).start()
+
+
+def read_machine_board(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Each machine's status, since when it has it, and its latest sensor values."""
+    return board.machine_board(read_batches(spark, paths.out("board")))
+
+
+#: Columns of one (machine, hour) chunk of a stream's readings.
+HOUR = "hour"
+
+
+def _newest_pieces(pieces: DataFrame) -> DataFrame:
+    """The run pieces of every chunk as its latest batch left them."""
+    newest = pieces.groupBy("machine_id", HOUR).agg(F.max("batch_id").alias("batch_id"))
+    return pieces.join(newest, ["machine_id", HOUR, "batch_id"], "left_semi")
+
+
+def _arrived(batch: DataFrame) -> DataFrame:
+    """Rows of a batch with copies counted, and their hour since 1970."""
+    hour = F.date_diff(F.to_date("timestamp"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("timestamp")
+    down = F.coalesce(F.col("status") == DOWN, F.lit(False))
+    return (
+        timed_readings(batch)
+        .groupBy("machine_id", "timestamp", "msg_id", down.alias("is_down"), hour.alias(HOUR))
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
 
 
-def _newest_pieces(spark: SparkSession, runs_dir: str, upto: int | None = None) -> DataFrame:
-    """The newest recomputed version of every chunk's run pieces.
+def _stored_hours(spark: SparkSession, root: str, hours: list[int]) -> DataFrame:
+    """All rows so far of the given hours.
 
-    Starts from the newest snapshot and adds the versions written after it.
+    A failed attempt at a batch may have left some of its rows beside those
+    of the attempt that completed; both hold a row with the same number of
+    copies, so the larger number per batch is the true one.
     """
-    pieces = one_attempt(spark.read.parquet(f"{runs_dir}/parts"), "batch_id")
-    if upto is not None:
-        pieces = pieces.where(F.col("batch_id") <= upto)
-    snaps = read_if_present(spark, f"{runs_dir}/snapshots")
-    if snaps is not None:
-        snaps = one_attempt(snaps, "upto")
-        if upto is not None:
-            snaps = snaps.where(F.col("upto") < upto)
-        last = snaps.agg(F.max("upto")).first()[0]
-        if last is not None:
-            base = snaps.where(F.col("upto") == last).drop("upto")
-            pieces = base.unionByName(pieces.where(F.col("batch_id") > last))
-    newest = pieces.groupBy("machine_id", "day").agg(F.max("batch_id").alias("batch_id"))
-    return pieces.join(newest, ["machine_id", "day", "batch_id"], "left_semi")
+    stored = spark.read.option("basePath", root).parquet(*[f"{root}/{HOUR}={h}" for h in hours])
+    row = ("machine_id", "timestamp", "msg_id", "is_down", HOUR)
+    return stored.groupBy(*row, "batch_id").agg(F.max("copies").alias("copies")).groupBy(*row).agg(F.sum("copies").alias("copies"))
 
 
 def _downtime_sink(spark: SparkSession, paths: StreamPaths, every: int):
     rows_dir, runs_dir = paths.out("down_rows"), paths.out("down_runs")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = timed_readings(batch).select(
-            "machine_id",
-            "timestamp",
-            "msg_id",
-            (F.col("status") == DOWN).alias("is_down"),
-            F.to_date("timestamp").alias("day"),
-        )
-        arrived = arrived.persist()
-        touched = arrived.select("machine_id", "day").distinct()
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
-        if not days:
+        arrived = _arrived(batch).persist()
+        try:
+            touched = arrived.select("machine_id", HOUR).distinct()
+            hours = [r[HOUR] for r in touched.select(HOUR).distinct().collect()]
+            again = arrived
+            if hours:
+                labelled = arrived.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                labelled.hint("rebalance", HOUR).write.mode("append").partitionBy(HOUR).parquet(rows_dir)
+                # Every row so far of the machine-hours this batch touched, from all batches.
+                again = _stored_hours(spark, rows_dir, hours).join(touched, ["machine_id", HOUR], "left_semi")
+            pieces = chunk_runs(again, "is_down", chunk=HOUR).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            save_batch(spark, runs_dir, batch_id, pieces, _newest_pieces, every)
+        finally:
             arrived.unpersist()
-            return
-        attempt = attempt_id()
-        arrived.write.mode("errorifexists").partitionBy("day").parquet(f"{rows_dir}/batch_id={batch_id}/attempt={attempt}")
-        # Every row so far of the machine-days this batch touched, from all batches.
-        stored = one_attempt(spark.read.parquet(rows_dir).where(F.col("day").isin(days)), "batch_id")
-        again = stored.join(touched, ["machine_id", "day"], "left_semi")
-        pieces = chunk_runs(again, "is_down")
-        # Each recomputed chunk is complete; readers keep its newest version.
-        pieces.write.mode("errorifexists").partitionBy("day").parquet(f"{runs_dir}/parts/batch_id={batch_id}/attempt={attempt}")
-        arrived.unpersist()
-        if every and batch_id % every == every - 1:
-            # Readers then skip the versions folded into the snapshot; a replay rewrites it.
-            _newest_pieces(spark, runs_dir, upto=batch_id).write.mode("errorifexists").parquet(
-                f"{runs_dir}/snapshots/upto={batch_id}/attempt={attempt}"
-            )
 
     return write
 
 
 def start_downtime_events(
-    stream: DataFrame, paths: StreamPaths, available_now: bool = True, compact_every: int = COMPACT_EVERY
+    stream: DataFrame, paths: StreamPaths, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
 ) -> StreamingQuery:
-    """Maintain per-chunk runs of DOWN rows as readings arrive, late ones included."""
+    """Maintain per-hour runs of DOWN rows as readings arrive, late ones included."""
     spark = stream.sparkSession
-    w = stream.writeStream.foreachBatch(_downtime_sink(spark, paths, compact_every)).option(
+    w = stream.writeStream.foreachBatch(_downtime_sink(spark, paths, snapshot_every)).option(
         "checkpointLocation", paths.checkpoint("downtime_events")
     )
     return _trigger(w, available_now).start()
 
 
 def read_downtime_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current stoppages: the newest version of every chunk's runs, stitched across days."""
-    pieces = _newest_pieces(spark, paths.out("down_runs")).drop("batch_id")
-    return stitch_runs(pieces).select("machine_id", "start_time", "end_time", F.col("rows").alias("duration_min"))
+    """Current stoppages: the newest version of every chunk's runs, stitched across hours."""
+    pieces = _newest_pieces(read_batches(spark, paths.out("down_runs"))).drop("batch_id")
+    runs = stitch_runs(pieces, chunk=HOUR)
+    return runs.select("machine_id", "start_time", "end_time", F.col("rows").alias("duration_min"))

@@ -1,0 +1,73 @@
+"""Results of micro-batches, of which readers see only completed attempts.
+
+Spark runs a failed micro-batch again. Every attempt writes a folder of its
+own and is entered in a log once it is complete, so a half-written attempt is
+never read and a repeated one never counts twice.
+
+Every so many batches, everything so far is combined into a snapshot. Later
+batches are logged below that snapshot, so a reader opens one snapshot and the
+batches after it, however long the stream has been running.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linewise.session import read_if_present
+
+#: Micro-batches per snapshot.
+SNAPSHOT_EVERY = 20
+
+
+def _completed(spark: SparkSession, folder: str) -> dict[int, str]:
+    """One completed attempt per batch; the log holds one row per batch since a snapshot, or per snapshot."""
+    log = read_if_present(spark, f"{folder}/log")
+    return {} if log is None else {r["batch"]: f"{folder}/{r['attempt']}" for r in log.collect()}
+
+
+def _write(spark: SparkSession, result: DataFrame, folder: str, batch_id: int) -> None:
+    attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
+    result.write.parquet(f"{folder}/{attempt}")
+    spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string").coalesce(1).write.mode("append").parquet(
+        f"{folder}/log"
+    )
+
+
+def _newest_snapshot(spark: SparkSession, root: str, before: int | None) -> tuple[int, str | None]:
+    snapshots = _completed(spark, f"{root}/snapshots")
+    known = [b for b in snapshots if before is None or b < before]
+    return (max(known), snapshots[max(known)]) if known else (-1, None)
+
+
+def read_batches(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """The newest snapshot and the batches after it, as far as batch ``upto``."""
+    last, snapshot = _newest_snapshot(spark, root, upto)
+    later = _completed(spark, f"{root}/after={last}")
+    folders = [path for batch, path in later.items() if upto is None or batch <= upto]
+    if snapshot:
+        folders.append(snapshot)
+    if not folders:
+        raise FileNotFoundError(f"no completed micro-batch below {root}")
+    return spark.read.parquet(*folders)
+
+
+def save_batch(
+    spark: SparkSession,
+    root: str,
+    batch_id: int,
+    result: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    every: int = SNAPSHOT_EVERY,
+) -> None:
+    """Store the ``result`` of one micro-batch; every ``every`` batches, also a snapshot.
+
+    ``combine`` turns stored rows into fewer rows of the same columns that
+    stand for them.
+    """
+    last, _ = _newest_snapshot(spark, root, batch_id)
+    _write(spark, result, f"{root}/after={last}", batch_id)
+    if batch_id - last >= every:
+        _write(spark, combine(read_batches(spark, root, batch_id)), f"{root}/snapshots", batch_id)

@@ -8,9 +8,10 @@ import uuid
 import pytest
 from builders import BASE, reading
 
-from linewise.operators import downtime, oee
+from linewise.operators import board, downtime, oee
 from linewise.session import shared_dir
 from linewise.streaming import jobs as sj
+from linewise.streaming.store import read_batches, save_batch
 
 
 def _rows():
@@ -55,7 +56,7 @@ def test_oee_and_cycle_time_include_late_rows(spark, landed):
     root, early, late, readings = landed
     # Snapshots every two micro-batches, so reads combine a snapshot with later batches.
     def start(stream, paths):
-        return [sj.start_oee_daily(stream, paths, compact_every=2), sj.start_cycle_time_hourly(stream, paths, compact_every=2)]
+        return [sj.start_oee_daily(stream, paths, snapshot_every=2), sj.start_cycle_time_hourly(stream, paths, snapshot_every=2)]
 
     cut = BASE + dt.timedelta(hours=10)
     first, second = early.where(early.received_at < cut), early.where(early.received_at >= cut)
@@ -66,7 +67,7 @@ def test_oee_and_cycle_time_include_late_rows(spark, landed):
 
 def test_stoppages_are_corrected_by_late_rows(spark, landed):
     root, early, late, readings = landed
-    paths = _run(spark, root, [early, late], lambda s, p: sj.start_downtime_events(s, p, compact_every=2))
+    paths = _run(spark, root, [early, late], lambda s, p: sj.start_downtime_events(s, p, snapshot_every=2))
     assert _bag(sj.read_downtime_events(spark, paths)) == _bag(downtime.downtime_events(readings))
 
 
@@ -78,3 +79,46 @@ def test_ingest_restart_writes_each_row_once(spark, landed):
     stored = spark.read.parquet(paths.out("facts"))
     assert stored.count() == readings.where("timestamp IS NOT NULL").count()
     assert spark.read.parquet(paths.out("quarantine")).count() == 1
+
+
+def test_board_is_the_same_whatever_the_batches(spark, landed):
+    root, early, late, readings = landed
+    paths = _run(spark, root, [early, late], lambda s, p: sj.start_machine_board(s, p, snapshot_every=1))
+    assert _bag(sj.read_machine_board(spark, paths)) == _bag(board.machine_board(board.states(readings)))
+
+
+def test_control_alerts_use_the_stored_bands(spark, make_readings):
+    root = f"{shared_dir(spark)}/linewise-tests/{uuid.uuid4().hex}"
+    history = make_readings([reading(i, temperature=60.0 + i % 2) for i in range(100)])
+    arriving = make_readings([reading(200, temperature=60.5), reading(201, temperature=70.0)])
+    paths = _run(spark, root, [arriving], lambda s, p: sj.start_spc_alerts(s, history, p))
+    alert = spark.read.parquet(paths.out("spc_alerts")).collect()
+    assert [(a["value"], a["limit_low"], a["limit_high"]) for a in alert] == [(70.0, 59.0, 62.0)]
+
+
+def test_unfinished_and_repeated_attempts_change_nothing(spark):
+    root = f"{shared_dir(spark)}/linewise-tests/{uuid.uuid4().hex}"
+
+    def total(rows):
+        return rows.groupBy("k").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n")
+
+    def batch(n):
+        return spark.createDataFrame([("a", n), ("b", 1)], "k string, n long")
+
+    save_batch(spark, root, 0, batch(1), total, every=2)
+    # Left behind by an attempt that never completed.
+    batch(100).limit(1).write.parquet(f"{root}/after=-1/batch-1-lost")
+    save_batch(spark, root, 1, batch(10), total, every=2)
+    save_batch(spark, root, 1, batch(10), total, every=2)
+    save_batch(spark, root, 2, batch(100), total, every=2)
+    assert _bag(total(read_batches(spark, root))) == [("a", 111), ("b", 3)]
+
+
+def test_stoppages_survive_an_unfinished_attempt(spark, landed):
+    root, early, late, readings = landed
+    paths = _run(spark, root, [early], sj.start_downtime_events)
+    # Half of the rows that the next batch will bring, from an attempt that never completed.
+    lost = sj._arrived(late).withColumn("batch_id", sj.F.lit(2).cast("long")).where("msg_id % 2 = 0")
+    lost.write.mode("append").partitionBy("hour").parquet(paths.out("down_rows"))
+    paths = _run(spark, root, [late], sj.start_downtime_events)
+    assert _bag(sj.read_downtime_events(spark, paths)) == _bag(downtime.downtime_events(readings))
