@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import day_label, day_of, weekday_label
-from linewise.operators.joins import bounded_broadcast, small_side
+from linewise.operators.joins import bounded_broadcast
 from linewise.sources import timed_readings
 
 
@@ -42,13 +42,17 @@ def date_dim(readings: DataFrame) -> DataFrame:
 
 
 def star_join(readings: DataFrame, machines: DataFrame) -> DataFrame:
-    """Readings linked to the date and machine dimensions, one row per reading."""
+    """Readings linked to the date and machine dimensions, one row per reading.
+
+    The date dimension holds every reading's day, and its weekday follows from
+    the day alone, so no join is needed for it.
+    """
+    day = day_of("timestamp")
     facts = timed_readings(readings).select(
-        "msg_id", "machine_id", "timestamp", "status", day_of("timestamp").alias("day")
+        "msg_id", "machine_id", "timestamp", "status", day.alias("day"), weekday_label(day).alias("weekday")
     )
-    dates = date_dim(readings).select(F.col("date").alias("day"), "weekday")
     master = machines.select("machine_id", "machine_type", F.col("plant_id").alias("master_plant_id"))
-    joined = facts.join(small_side(dates), "day", "inner").join(bounded_broadcast(master), "machine_id", "left")
+    joined = facts.join(bounded_broadcast(master), "machine_id", "left")
     return joined.select(
         "msg_id", "machine_id", "timestamp", "status", "day", "weekday", "machine_type", "master_plant_id"
     )

@@ -8,13 +8,13 @@ aggregate or a per-row projection; quantiles use mergeable sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.functions import day_of, lag_seconds, planned_by_calendar, ratio
+from linewise.functions import day_of, lag_seconds, nan_to_null, planned_by_calendar, ratio
 from linewise.operators.joins import small_side
 from linewise.operators.sequence import gaps_of
-from linewise.operators.spc import running_readings, sensor_values
+from linewise.operators.spc import running_readings, sensor_values, unpivoted
 from linewise.schema import READINGS_COLUMNS, SENSORS
 from linewise.sources import timed_readings
 
@@ -145,15 +145,14 @@ def status_minutes_daily(readings: DataFrame) -> DataFrame:
 
 def sensor_daily_trend(readings: DataFrame) -> DataFrame:
     """Per machine, day and sensor: count, mean, minimum and maximum of the values."""
-    long = sensor_values(
-        timed_readings(readings).withColumn("day", day_of("timestamp")), keep=["machine_id", "day"]
-    )
-    return long.groupBy("machine_id", "day", "sensor").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    days = timed_readings(readings).groupBy("machine_id", day_of("timestamp").alias("day"))
+    return unpivoted(days.agg(*[_value_range(s) for s in SENSORS]), ["machine_id", "day"])
+
+
+def _value_range(sensor: str) -> Column:
+    v = nan_to_null(sensor)
+    values = F.count(v).alias("n"), F.avg(v).alias("mean"), F.min(v).alias("min_value"), F.max(v).alias("max_value")
+    return F.struct(*values).alias(sensor)
 
 
 def sensor_trend(readings: DataFrame) -> DataFrame:

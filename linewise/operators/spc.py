@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import nan_to_null, rnd
@@ -34,25 +34,32 @@ def running_readings(readings: DataFrame) -> DataFrame:
     return timed_readings(readings).where(F.col("status") == RUNNING)
 
 
-def band(values: DataFrame, keys: Sequence[str], value: str = "value", width: float = SIGMA_WIDTH) -> DataFrame:
-    """Per ``keys``: n, mean, population sigma and the unrounded band of ``value``.
+def _moments(v: Column) -> list[Column]:
+    """Count, mean and population sigma of ``v``.
 
     A sensor whose values are all equal has exactly that mean and sigma 0;
     the sum of many equal doubles would be off in its last digits and put
     every value outside its own band.
     """
-    v = nan_to_null(value)
     steady = F.min(v) == F.max(v)
-    stats = values.groupBy(*keys).agg(
+    return [
         F.count(v).alias("n"),
         F.when(steady, F.min(v)).otherwise(F.avg(v)).alias("mean"),
         F.when(steady, F.lit(0.0)).otherwise(F.stddev_pop(v)).alias("sigma"),
-    )
+    ]
+
+
+def _with_band(stats: DataFrame, width: float = SIGMA_WIDTH) -> DataFrame:
     return stats.withColumn("_ucl", F.col("mean") + F.lit(width) * F.col("sigma")).withColumn(
         "_lcl", F.col("mean") - F.lit(width) * F.col("sigma")
     )
 
 
+def band(values: DataFrame, keys: Sequence[str], value: str = "value", width: float = SIGMA_WIDTH) -> DataFrame:
+    """Per ``keys``: n, mean, population sigma and the unrounded band of ``value``."""
+    return _with_band(values.groupBy(*keys).agg(*_moments(nan_to_null(value))), width)
+
+
 def _outside(value: str = "value"):
     v = F.col(value)
     return (v > F.col("_ucl")) | (v < F.col("_lcl"))
@@ -135,21 +142,30 @@ def sensor_values(readings: DataFrame, sensors: Sequence[str] = SENSORS, keep: S
     return readings.select(*keep, F.inline(pairs))
 
 
+def unpivoted(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` and sensor from a table with one struct column per sensor."""
+    rows = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("of")) for s in SENSORS])
+    return wide.select(*keys, F.inline(rows)).select(*keys, "sensor", "of.*")
+
+
 def spc_limits_all_sensors(readings: DataFrame, spec_limits: DataFrame) -> DataFrame:
-    """Three-sigma limits and out-of-control counts for every machine and spec sensor."""
-    named = spec_limits.where(F.col("sensor").isin(*SENSORS)).select("sensor").distinct()
-    long = sensor_values(running_readings(readings), keep=["machine_id"])
+    """Three-sigma limits and out-of-control counts for every machine and spec sensor.
+
+    The sensors are aggregated side by side and become rows only afterwards,
+    so neither pass multiplies the readings.
+    """
+    values = running_readings(readings).select("machine_id", *[nan_to_null(s).alias(f"_{s}") for s in SENSORS])
+    moments = small_side(values.groupBy("machine_id").agg(*[F.struct(*_moments(F.col(f"_{s}"))).alias(s) for s in SENSORS]))
+
+    def hits(s: str) -> Column:
+        v, mean, reach = F.col(f"_{s}"), F.col(f"{s}.mean"), F.lit(SIGMA_WIDTH) * F.col(f"{s}.sigma")
+        return F.struct(F.count_if((v > mean + reach) | (v < mean - reach)).alias("_hits")).alias(s)
+
+    counts = unpivoted(values.join(moments, "machine_id", "inner").groupBy("machine_id").agg(*map(hits, SENSORS)), ["machine_id"])
+    stats = _with_band(unpivoted(moments, ["machine_id"]))
     # spec_limits holds each sensor once and only readings columns match: at most len(SENSORS) rows.
-    long = long.join(F.broadcast(named), "sensor", "left_semi")
-    stats = small_side(band(long, ["machine_id", "sensor"], "value"))
-    weighted = _weighted_values(long, ["machine_id", "sensor"], "value")
-    counts = (
-        weighted.join(stats.select("machine_id", "sensor", "_ucl", "_lcl"), ["machine_id", "sensor"], "inner")
-        .where(_outside("value"))
-        .groupBy("machine_id", "sensor")
-        .agg(F.sum("w").alias("_hits"))
-    )
-    return stats.join(counts, ["machine_id", "sensor"], "left").select(
+    named = F.broadcast(spec_limits.where(F.col("sensor").isin(*SENSORS)).select("sensor").distinct())
+    return stats.join(named, "sensor", "left_semi").join(counts, ["machine_id", "sensor"], "left").select(
         "machine_id",
         "sensor",
         "n",
@@ -344,4 +360,5 @@ __all__ = [
     "spc_limits_iterative",
     "spc_temperature",
     "spc_violation_count",
+    "unpivoted",
 ]
