@@ -8,11 +8,13 @@ feed appends the ``MEDIUM`` control alerts; nothing is merged or debounced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewise.functions import nan_to_null, rnd
+from linewise.operators.joins import small_side
 from linewise.operators.sequence import runs_of
-from linewise.operators.spc import SPC_ALERTS_SQL, running_readings, sensor_values, spc_alerts
+from linewise.operators.spc import SPC_ALERTS_SQL, band, running_readings, sensor_values
 from linewise.schema import ALERT_SCHEMA, RUNNING, SENSORS
 from linewise.sources import timed_readings
 
@@ -47,9 +49,37 @@ def spec_alerts(readings: DataFrame, spec_limits: DataFrame) -> DataFrame:
     )
 
 
+def _alert(kind: str, sensor: str, limits: tuple[Column, Column], shown: tuple[Column, Column], severity: str) -> Column:
+    """The alert of a reading whose ``sensor`` lies strictly outside ``limits``, else NULL."""
+    value = F.col(sensor)
+    alert = F.struct(
+        F.lit(kind).alias("type"),
+        F.lit(sensor).alias("sensor"),
+        value.alias("value"),
+        shown[0].alias("limit_low"),
+        shown[1].alias("limit_high"),
+        F.lit(severity).alias("severity"),
+    )
+    return F.when((value < limits[0]) | (value > limits[1]), alert)
+
+
 def alert_feed(readings: DataFrame, spec_limits: DataFrame) -> DataFrame:
-    """Spec and control alerts as one bag, always with the eight alert columns."""
-    return spec_alerts(readings, spec_limits).unionByName(spc_alerts(readings)).select(*ALERT_COLUMNS)
+    """Spec and control alerts as one bag, always with the eight alert columns.
+
+    Once the control bands are known, one pass over the readings raises both
+    kinds of alert.
+    """
+    running = running_readings(readings).select("timestamp", "machine_id", *[nan_to_null(s).alias(s) for s in SENSORS])
+    bands = band(running, ["machine_id"], "temperature")
+    bands = small_side(bands.select("machine_id", "_lcl", "_ucl", rnd("_lcl", 3).alias("lcl"), rnd("_ucl", 3).alias("ucl")))
+    found = []
+    for sensor, bounds in spec_bounds(spec_limits).items():
+        limits = tuple(F.lit(b).cast("double") for b in bounds)
+        found.append(_alert("SPEC_BREACH", sensor, limits, limits, "HIGH"))
+    control = (F.col("_lcl"), F.col("_ucl")), (F.col("lcl"), F.col("ucl"))
+    found.append(_alert("SPC_OUT_OF_CONTROL", "temperature", *control, "MEDIUM"))
+    alarming = running.join(bands, "machine_id", "left").where(F.coalesce(*found).isNotNull())
+    return alarming.select("timestamp", "machine_id", F.inline(F.array_compact(F.array(*found)))).select(*ALERT_COLUMNS)
 
 
 def ordered_feed(alerts: DataFrame) -> DataFrame:
