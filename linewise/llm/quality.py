@@ -130,9 +130,8 @@ def keep_good_texts(docs: DataFrame, rules: Mapping[str, Rule] | None = None, sa
     """The rows whose text no rule rejects, with all their columns."""
     rules = {**BASE_RULES, **RULES} if rules is None else rules
     order = order_rules(docs, rules, sample_rows)
-    text = F.coalesce(F.col("row.text"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row")).select("row", text.alias("text"), words_of(text).alias("words"))
-    return rows.where(~rejects(F.col("text"), F.col("words"), rules, order)).select("row.*")
+    text = F.coalesce("text", F.lit(""))
+    return docs.where(~let(words_of(text), lambda words: rejects(text, words, rules, order)))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
