@@ -4,7 +4,8 @@ Three patterns catch assignments to secret-sounding names, cloud access keys
 and long hexadecimal strings. Beyond them, every long run of key-like
 characters is scanned per character class with a sliding window whose Shannon
 entropy is kept up to date from the counts of the character that enters and
-the one that leaves. Windows above the class's limit are joined into spans.
+the one that leaves. A smaller alphabet repeats characters more often, so each
+class has its own limit. Windows above it are joined into spans.
 An allow-list suppresses entropy findings that are known to be harmless; it
 never suppresses the three patterns.
 """
@@ -30,10 +31,17 @@ SECRET_NAMES = ("password", "passwd", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Letters and digits that alternate, unlike a word with a number before or behind it.
+WOVEN = re.compile(r"[A-Za-z][0-9]+[A-Za-z]|[0-9][A-Za-z]+[0-9]")
 #: Character classes with the least entropy in bits per character of a random-looking window.
+#: Words without separators come near the limits of the three classes of letters and digits, so there both must alternate.
 CLASSES = (
-    (re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{20,}(?![0-9A-Za-z])"), 3.0),
-    (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9),
+    (re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{20,}(?![0-9A-Za-z])"), 3.0, False),
+    (re.compile(r"[a-z0-9]{20,}"), 3.2, True),
+    (re.compile(r"[A-Z0-9]{20,}"), 3.1, True),
+    (re.compile(r"[A-Za-z0-9]{20,}"), 3.6, True),
+    (RUN, 3.9, False),
 )
 #: Harmless random-looking strings: UUIDs, content digests, and names made of words and counters.
 ALLOWED = re.compile(
@@ -77,6 +85,25 @@ def mixed(s: str) -> bool:
     return not s.isalpha() and any(c.isdigit() for c in s) and any(c.isalpha() for c in s)
 
 
+def random_spans(run: str, allowed: re.Pattern) -> list[tuple[int, int]]:
+    """Disjoint parts of ``run`` that look random in any character class."""
+    if not mixed(run) or allowed.fullmatch(run):
+        return []
+    spans: list[tuple[int, int]] = []
+    for pattern, limit, woven in CLASSES:
+        for m in pattern.finditer(run):
+            if mixed(m[0]) and not allowed.fullmatch(m[0]):
+                parts = [(a + m.start(), b + m.start()) for a, b in entropy_spans(m[0], limit)]
+                spans += [(a, b) for a, b in parts if (WOVEN.search(run, a, b) if woven else mixed(run[a:b]))]
+    joined: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if joined and a <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(b, joined[-1][1]))
+        else:
+            joined.append((a, b))
+    return joined
+
+
 def find_secrets(text: str, allowed: re.Pattern = ALLOWED) -> list[Span]:
     """``(kind, start, end, value_start)`` of each secret, by start, then kind.
 
@@ -92,15 +119,11 @@ def find_secrets(text: str, allowed: re.Pattern = ALLOWED) -> list[Span]:
     if any(len(word) >= 16 for word in text.split()):
         found += [("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
         known = [(a, b) for _, a, b, _ in found]
-        for pattern, limit in CLASSES:
-            for m in pattern.finditer(text):
-                if not mixed(m[0]) or allowed.fullmatch(m[0]):
-                    continue
-                for a, b in entropy_spans(m[0], limit):
-                    a, b = a + m.start(), b + m.start()
-                    if mixed(text[a:b]) and not any(a < y and x < b for x, y in known):
-                        found.append(("entropy", a, b, a))
-                        known.append((a, b))
+        for m in RUN.finditer(text):
+            for a, b in random_spans(m[0], allowed):
+                a, b = a + m.start(), b + m.start()
+                if not any(a < y and x < b for x, y in known):
+                    found.append(("entropy", a, b, a))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

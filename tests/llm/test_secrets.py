@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import random
+from string import ascii_lowercase, ascii_uppercase, digits
+
+import pytest
+
 from linewise.llm import secrets
 from tests.llm.conftest import ODD, prose, sha
 
@@ -30,11 +35,26 @@ def test_entropy_finds_random_strings_and_leaves_text_alone():
         "release-notes-and-changes-2024",
         "12345678901234567890",
         "aaaaaaaaaaaaaaaaaaaaaaaaaa1",
+        "undsounterbrechungsfreiestromversorgung2024",
+        "2024CUSTOMERSATISFACTIONREPORT",
     ]
     assert all(k != "entropy" for text in harmless for k, _ in found(text))
     assert all(found(prose(i, 400)) == [] for i in range(5))
 
 
+@pytest.mark.parametrize("length", [20, 24, 32, 40, 64])
+@pytest.mark.parametrize(
+    "alphabet",
+    [ascii_lowercase + digits, ascii_uppercase + digits, ascii_uppercase + "234567", ascii_lowercase + ascii_uppercase + digits],
+    ids=["a-z0-9", "A-Z0-9", "A-Z2-7", "A-Za-z0-9"],
+)
+def test_random_keys_are_masked_whole(alphabet, length):
+    r = random.Random(length)
+    keys = ["".join(r.choices(alphabet, k=length)) for _ in range(2000)]
+    masked = sum(secrets.redact(f"use {key} here") == "use [secret] here" for key in keys)
+    assert masked >= 0.96 * len(keys)
+
+
 def test_incremental_entropy_equals_a_fresh_count():
     import math
     from collections import Counter
