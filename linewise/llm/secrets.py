@@ -104,6 +104,17 @@ def random_spans(run: str, allowed: re.Pattern) -> list[tuple[int, int]]:
     return joined
 
 
+def outside(start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a span that none of the sorted ``known`` spans covers."""
+    for a, b in known:
+        if a < end and start < b:
+            if start < a:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str, allowed: re.Pattern = ALLOWED) -> list[Span]:
     """``(kind, start, end, value_start)`` of each secret, by start, then kind.
 
@@ -118,20 +129,19 @@ def find_secrets(text: str, allowed: re.Pattern = ALLOWED) -> list[Span]:
         found += [("access", *m.span(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     if any(len(word) >= 16 for word in text.split()):
         found += [("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
-        known = [(a, b) for _, a, b, _ in found]
+        known = sorted((a, b) for _, a, b, _ in found)
         for m in RUN.finditer(text):
             for a, b in random_spans(m[0], allowed):
-                a, b = a + m.start(), b + m.start()
-                if not any(a < y and x < b for x, y in known):
-                    found.append(("entropy", a, b, a))
+                rest = outside(a + m.start(), b + m.start(), known)
+                found += [("entropy", a, b, a) for a, b in rest if mixed(text[a:b])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def redact(text: str, mark: str = "[secret]") -> str:
-    """``text`` with every secret value replaced by ``mark``; overlapping values become one."""
+    """``text`` with every secret value replaced by ``mark``; values that overlap or touch become one."""
     out, end = [], 0
     for _, _, stop, start in sorted(find_secrets(text), key=lambda s: (s[3], s[2])):
-        if start >= end:
+        if not out or start > end:
             out += [text[end:start], mark]
         end = max(end, stop)
     return "".join([*out, text[end:]])

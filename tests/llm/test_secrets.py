@@ -55,6 +55,14 @@ def test_random_keys_are_masked_whole(alphabet, length):
     assert masked >= 0.96 * len(keys)
 
 
+def test_random_part_beside_a_known_shape_is_found():
+    number, key = "4994226020900891347", RANDOM + RANDOM[::-1]
+    assert found(f"use {number}-{key} here") == [("hex", number), ("entropy", f"-{key}")]
+    assert found(f"use {KEY}/{key} here") == [("access", KEY), ("entropy", f"/{key}")]
+    assert secrets.redact(f"use {key}/{KEY} and {number}-{key}.") == "use [secret] and [secret]."
+    assert secrets.redact(f"my_token={key}") == "my_token=[secret]"
+
+
 def test_incremental_entropy_equals_a_fresh_count():
     import math
     from collections import Counter
