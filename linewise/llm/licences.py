@@ -37,8 +37,8 @@ SENTENCES = {
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
     "this work is licensed under the gnu general public license version 3": "gpl3-notice",
     "licensed under the gnu general public license version 3": "gpl3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-or-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2-or-later",
+    "either version 2 of the license or at your option any later version": "version2-or-later",
+    "either version 3 of the license or at your option any later version": "version3-or-later",
     "licensed under cc by nc 4 0": "cc-by-nc4-notice",
     "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc4-notice",
     "licensed under cc by 4 0": "cc-by4-notice",
@@ -47,7 +47,13 @@ SENTENCES = {
     "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa4-notice",
 }
 
+#: Patterns of normalised sentences whose wording varies, each with its identifier.
+PATTERNS = {
+    r"^(.* )?redistribute (it )?and or modify (it )?under the terms of the gnu general public license as published by the free software foundation$": "gpl-terms",
+}
+
 #: Licence names with the identifiers that must follow each other, longer rules first.
+#: Where a blank joins two identifiers, nothing may stand between them.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
@@ -56,8 +62,8 @@ RULES = (
     ("Apache-2.0", ("apache2-notice",)),
     ("MIT", ("mit-notice",)),
     ("GPL-3.0-only", ("gpl3-notice",)),
-    ("GPL-3.0-or-later", ("gpl3-or-later",)),
-    ("GPL-2.0-or-later", ("gpl2-or-later",)),
+    ("GPL-3.0-or-later", ("gpl-terms version3-or-later",)),
+    ("GPL-2.0-or-later", ("gpl-terms version2-or-later",)),
     ("CC-BY-NC-4.0", ("cc-by-nc4-notice",)),
     ("CC-BY-4.0", ("cc-by4-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa4-notice",)),
@@ -65,8 +71,9 @@ RULES = (
 
 #: A text without any of these words holds no known sentence and is not cut up.
 MENTIONS = r"(?i)licen[sc]e|permission|redistribut|copyright|free software|warrant"
-#: Sentences end at a mark followed by white space, at a list number, or at an empty line.
-SENTENCE_END = r"(?<=[.!?:;])\s+(?:(?:\d{1,2}|[a-z]|\*|-)[.)]?\s+)?|\n\s*\n"
+#: Sentences end at a mark followed by white space, at a list number, or at an empty line. The GNU notices
+#: name their version after a semicolon or a comma, so that comma ends a sentence too.
+SENTENCE_END = r"(?<=[.!?:;])\s+(?:(?:\d{1,2}|[a-z]|\*|-)[.)]?\s+)?|\n\s*\n|(?<=Foundation),\s+(?=\W*either\s)"
 
 
 def normalised(sentence: Column) -> Column:
@@ -83,8 +90,11 @@ def sentence_ids(text: Column) -> Column:
     """
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
 
+    def identify(words: Column) -> Column:
+        return F.coalesce(F.try_element_at(known, words), *[F.when(words.rlike(p), F.lit(i)) for p, i in PATTERNS.items()])
+
     def ids(parts: Column) -> Column:
-        return F.filter(F.transform(parts, lambda s: F.try_element_at(known, normalised(s))), lambda i: i.isNotNull())
+        return F.filter(F.transform(parts, lambda s: let(normalised(s), identify)), lambda i: i.isNotNull())
 
     def of_sentence(sentence: Column) -> Column:
         whole = ids(F.array(sentence))
@@ -112,7 +122,7 @@ def licences(ids: Column) -> Column:
 
     rules = F.array(
         *[
-            F.struct(F.lit(name).alias("name"), F.lit("(?:<[^>]*>)*?".join(f"<{i}>" for i in sequence)).alias("pattern"))
+            F.struct(F.lit(name).alias("name"), F.lit("(?:<[^>]*>)*?".join(f"<{i.replace(' ', '><')}>" for i in sequence)).alias("pattern"))
             for name, sequence in RULES
         ]
     )

@@ -27,7 +27,24 @@ modification, are permitted provided that the following conditions are met:
 BSD3 = BSD2 + """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
    or promote products derived from this software without specific prior written permission.
 """
+GPL3 = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+GPL2 = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+"""
 CASES = [
+    (GPL3, ["GPL-3.0-or-later"]),
+    (GPL2, ["GPL-2.0-or-later"]),
     (MIT, ["MIT"]),
     (BSD2, ["BSD-2-Clause"]),
     (BSD3, ["BSD-3-Clause"]),
