@@ -34,7 +34,6 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
     "this work is licensed under the gnu general public license version 3": "gpl3-notice",
     "licensed under the gnu general public license version 3": "gpl3-notice",
     "either version 2 of the license or at your option any later version": "version2-or-later",
@@ -48,7 +47,9 @@ SENTENCES = {
 }
 
 #: Patterns of normalised sentences whose wording varies, each with its identifier.
+#: The owner in the BSD clause may end in a full stop that splits the sentence, so only the words behind the name count.
 PATTERNS = {
+    r"^(.* )?(nor the names? of (its |their |the |any |other )*contributors|the names? of the (author|copyright holder|contributor)s?) may (not )?be used to endorse or promote products derived from this software without (specific )?prior written permission( of .*)?$": "bsd-names",
     r"^(.* )?redistribute (it )?and or modify (it )?under the terms of the gnu general public license as published by the free software foundation$": "gpl-terms",
 }
 

@@ -49,6 +49,9 @@ CASES = [
     (BSD2, ["BSD-2-Clause"]),
     (BSD3, ["BSD-3-Clause"]),
     (BSD3 + "\n" + MIT, ["BSD-3-Clause", "MIT"]),
+    (BSD3.replace("the copyright holder", "Google Inc."), ["BSD-3-Clause"]),
+    (BSD3.replace("the copyright holder", "the University"), ["BSD-3-Clause"]),
+    (BSD3.replace("the copyright holder", "J. Doe & Sons, Ltd. (Example)"), ["BSD-3-Clause"]),
     ("A title without a stop\nReleased under the MIT License.\nMore text", ["MIT"]),
     ("Text. Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
