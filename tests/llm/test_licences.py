@@ -42,7 +42,99 @@ GPL2 = """ * This program is free software; you can redistribute it and/or modif
  * the Free Software Foundation; either version 2 of the License, or
  * (at your option) any later version.
 """
+GNU = """This {what} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {name} General Public
+License as published by the Free Software Foundation{version}
+"""
+LATER = "; either\nversion {} of the License, or (at your option) any later version."
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted{condition}.
+"""
+CONDITION = ", provided that the above\ncopyright notice and this permission notice appear in all copies"
+ADVERTISING = """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+     This product includes software developed by the University.
+"""
+MPL2 = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+MPL1 = """The contents of this file are subject to the Mozilla Public License
+Version 1.1 (the "License"); you may not use this file except in
+compliance with the License.
+"""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software.
+"""
+ZLIB = """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+"""
+CC0 = """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby
+overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of
+Affirmer's Copyright and Related Rights.
+"""
+EPL = """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/
+"""
+CREATIVE_COMMONS = [
+    ("Attribution", "CC-BY-4.0"),
+    ("Attribution-ShareAlike", "CC-BY-SA-4.0"),
+    ("Attribution-NonCommercial", "CC-BY-NC-4.0"),
+    ("Attribution-NoDerivatives", "CC-BY-ND-4.0"),
+    ("Attribution-NonCommercial-ShareAlike", "CC-BY-NC-SA-4.0"),
+    ("Attribution-NonCommercial-NoDerivatives", "CC-BY-NC-ND-4.0"),
+]
+SHORT = [
+    ("ISC License", "ISC"),
+    ("Unlicense", "Unlicense"),
+    ("zlib License", "Zlib"),
+    ("BSD 2-Clause License", "BSD-2-Clause"),
+    ("BSD 3-Clause License", "BSD-3-Clause"),
+    ("GNU Affero General Public License v3.0", "AGPL-3.0-only"),
+]
 CASES = [
+    (APACHE, ["Apache-2.0"]),
+    (BSD2 + ADVERTISING + BSD3[len(BSD2) :].replace("3.", "4."), ["BSD-4-Clause"]),
+    (GNU.format(what="library", name="Lesser", version=LATER.format("2.1")), ["LGPL-2.1-or-later"]),
+    (GNU.format(what="library", name="Library", version=LATER.format("2")), ["LGPL-2.0-or-later"]),
+    (GPL3.replace("GNU General", "GNU Lesser General"), ["LGPL-3.0-or-later"]),
+    (GPL3.replace("GNU General", "GNU Affero General"), ["AGPL-3.0-or-later"]),
+    (GNU.format(what="program", name="", version="; version 2\nof the License."), ["GPL-2.0-only"]),
+    (GNU.format(what="program", name="", version=", version 3."), ["GPL-3.0-only"]),
+    (GNU.format(what="program", name="", version=".").replace("License as", "License version 2 as"), ["GPL-2.0-only"]),
+    (GNU.format(what="library", name="Lesser", version="; version 2.1 of the License."), ["LGPL-2.1-only"]),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nCopyright (C) 2007", ["LGPL-3.0-only"]),
+    ("Licensed under the GNU General Public License v3.0 or later.", ["GPL-3.0-or-later"]),
+    (ISC.format(condition=CONDITION), ["ISC"]),
+    (ISC.format(condition=""), ["0BSD"]),
+    (MPL2, ["MPL-2.0"]),
+    (MPL1, ["MPL-1.1"]),
+    (EPL, ["EPL-2.0"]),
+    (UNLICENSE, ["Unlicense"]),
+    (ZLIB, ["Zlib"]),
+    (CC0, ["CC0-1.0"]),
+    ("To the extent possible under law, J. Doe has waived all copyright and related or neighboring rights to Maps.", ["CC0-1.0"]),
+    ("Distributed under the Boost Software License, Version 1.0. (See accompanying file)", ["BSL-1.0"]),
+    *((f"This work is licensed under a Creative Commons {words} 4.0 International License.", [name]) for words, name in CREATIVE_COMMONS),
+    *((f"This project is licensed under the {words}.", [name]) for words, name in SHORT),
+    ("Released under CC0 1.0.", ["CC0-1.0"]),
+    ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR BSD-3-Clause */\nint x;", ["BSD-3-Clause", "GPL-2.0-only"]),
+    ("# SPDX-License-Identifier: LGPL-2.1+\n# Released under the MIT License.", ["LGPL-2.1-or-later", "MIT"]),
+    ("SPDX-License-Identifier: Artistic-2.0. SPDX-License-Identifier: NONE", ["Artistic-2.0"]),
     (GPL3, ["GPL-3.0-or-later"]),
     (GPL2, ["GPL-2.0-or-later"]),
     (MIT, ["MIT"]),
