@@ -154,8 +154,10 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tu
     """The items as ``(item_id, text)``, in blocks of about ``block_bytes`` at most.
 
     NULL texts have no windows and are left out; a NULL id is written as an empty one.
+    Copies of an item would all fall into one block, so each item is taken once.
     """
-    items = benchmark.where("text IS NOT NULL").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text")
+    named = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text")
+    items = named.where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     for block in range(blocks):

@@ -52,6 +52,12 @@ def test_blocks_do_not_change_the_result(spark, documents, block_bytes):
     assert {r[0]: len(r[1]) for r in found.collect()} == {i: expected(t)[2] for i, t in enumerate(TEXTS)}
 
 
+def test_copies_of_an_item_do_not_fill_a_block(spark):
+    benchmark = spark.createDataFrame([(1, "ten words")] * 500 + [(2, "ten words"), (None, "other")], "item_id long, text string")
+    blocks = list(decontaminate.benchmark_blocks(benchmark, 1000))
+    assert [sorted(b) for b in blocks] == [[("", "other"), ("1", "ten words"), ("2", "ten words")]]
+
+
 def test_dropping_contaminated_documents(spark, documents):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = documents(TEXTS).withColumn("found", F.lit(1)).withColumn("items", F.lit("x"))
