@@ -23,6 +23,14 @@ IS_WORD = np.zeros(256, bool)
 for first, last in (("0", "9"), ("A", "Z"), ("a", "z"), ("\x80", "\xff")):
     IS_WORD[ord(first) : ord(last) + 1] = True
 
+#: Word bytes as they count, all others as blanks.
+SPACED = np.where(IS_WORD, LOWER, ord(" ")).astype(np.uint8).tobytes()
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """The words of one text, in order."""
+    return text.encode().translate(SPACED).split() if text else []
+
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(max(n, 1), base, np.uint64)
