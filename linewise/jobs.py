@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linewise.operators import alerts as al
 from linewise.operators import dims, downtime, oee, quality, reporting, spc
@@ -347,17 +348,33 @@ def ad_hoc_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(spark, _readings(spark, data_dir))
 
 
+def _feed_frames(readings: DataFrame, spec_limits: DataFrame) -> dict[str, DataFrame]:
+    from linewise.plans import export
+    from linewise.plans.load import assign_ids
+
+    return export.feed_frames(readings, assign_ids(conform.conform_readings(readings)), spec_limits)
+
+
 def export_feeds(spark: SparkSession, data_dir: str, fractions: bool = False) -> DataFrame:
     """Write the seven CSV feeds and return each feed's row count."""
     from linewise.plans import export
-    from linewise.plans.load import assign_ids
 
-    readings = _readings(spark, data_dir)
-    facts = assign_ids(conform.conform_readings(readings))
-    frames = export.feed_frames(readings, facts, tables.read_spec_limits(spark, data_dir))
+    frames = _feed_frames(_readings(spark, data_dir), tables.read_spec_limits(spark, data_dir))
     return export.export_feeds(spark, frames, _output_root(spark, "export_feeds", data_dir), fractions)
 
 
+def refresh_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export what had arrived by the end of the last day, then everything, and report how each feed changed."""
+    from linewise.plans import export
+
+    readings, limits = _readings(spark, data_dir), tables.read_spec_limits(spark, data_dir)
+    root = _output_root(spark, "refresh_feeds", data_dir)
+    last_day = readings.agg(F.to_date(F.max("timestamp"))).first()[0]
+    in_time = readings.where(F.lit(last_day is not None) & (F.to_date("received_at") <= F.lit(last_day)))
+    export.export_feeds(spark, _feed_frames(in_time, limits), root)
+    return export.refresh_feeds(spark, _feed_frames(readings, limits), root)
+
+
 def report_machine_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feeds, load them as the report's typed tables, and return its figures per machine and day."""
     from linewise.plans import report

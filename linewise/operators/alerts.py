@@ -87,11 +87,6 @@ def ordered_feed(alerts: DataFrame) -> DataFrame:
     return alerts.orderBy(*FEED_ORDER)
 
 
-def alerts_of_type(alerts: DataFrame, alert_type: str) -> DataFrame:
-    """The alert table filtered to one type, as the report's filter does."""
-    return alerts.where(F.col("type") == alert_type)
-
-
 def alert_counts_daily(alerts: DataFrame) -> DataFrame:
     """Alerts per machine, day, type and sensor."""
     return alerts.groupBy("machine_id", F.to_date("timestamp").alias("day"), "type", "sensor").agg(

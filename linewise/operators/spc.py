@@ -6,9 +6,9 @@ band is mean +/- 3 population standard deviations. Points are flagged
 against the unrounded band; the limits shown are rounded to 3 decimals.
 
 Statistics are partial aggregates (one row per machine), joined back to the
-readings. The join is left to adaptive execution: it broadcasts the
-statistics when their measured size is small and otherwise sort-merges,
-splitting a skewed machine's partition. Counting queries first collapse
+readings: they are stored and measured first, and broadcast when they are
+small. Otherwise the join shuffles, and adaptive execution splits a skewed
+machine's partition. Counting queries first collapse
 equal (machine, value) pairs with a weight, so the join sees distinct values
 rather than rows.
 """

@@ -14,13 +14,14 @@ days, everything else stays as written, and no stored file is replaced.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import oee
 from linewise.schema import READINGS_COLUMNS, READINGS_SCHEMA
-from linewise.session import materialize, new_version, read_if_present
+from linewise.session import commit_version, materialize, new_version, read_if_present
 from linewise.sources import conform
 
 KEY = ("machine_id", "timestamp")
@@ -43,26 +44,42 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", F.to_date("timestamp"))
 
 
-def read_current(spark: SparkSession, table_path: str, days: list | None = None) -> DataFrame:
-    """The table as it stands: for every day, the rows of its newest version."""
+def read_current(spark: SparkSession, table_path: str, days: list | None = None) -> DataFrame | None:
+    """The table as it stands: for every day, the rows of its newest complete version.
+
+    A version counts once it is logged as complete, so what an interrupted
+    write left behind is never read. None when no version is complete.
+    """
+    complete = read_if_present(spark, f"{table_path}/_commits")
+    if complete is None:
+        return None
     stored = spark.read.parquet(table_path)
     if days is not None:
         stored = stored.where(F.col("day").isin(days))
-    newest = stored.select("day", "version").distinct().groupBy("day").agg(F.max("version").alias("version"))
+    versions = stored.select("day", "version").distinct().join(F.broadcast(complete), "version", "left_semi")
+    newest = versions.groupBy("day").agg(F.max("version").alias("version"))
     return stored.join(F.broadcast(newest), ["day", "version"], "left_semi").drop("version")
 
 
+def write_days(rows: DataFrame, table_path: str) -> None:
+    """Store ``rows`` as the newest version of their days."""
+    version, folder = new_version(table_path)
+    rows.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(folder)
+    commit_version(rows.sparkSession, table_path, version)
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, label: str) -> dict[str, int]:
     """Upsert one batch of arrivals into the table at ``table_path``.
 
     The days the batch touches are written again, merged, as a new version
-    (``version=<n>/day=<d>``); readers take each day's newest version, so
-    nothing stored is deleted or rewritten in place. A batch that changes no
+    (``version=<n>/day=<d>``), which is logged once it is complete; readers take
+    each day's newest logged version, so nothing stored is deleted or rewritten
+    in place, and a batch whose write was interrupted can be applied again. A batch that changes no
     row, such as one applied before, writes no version. Rejected rows go to
     ``<table_path>_quarantine/batch=<label>``. Returns counts of valid,
     rejected, inserted and replaced rows.
     """
-    version, _folder = new_version(table_path)
+    version = time.time_ns()
     # Counts are gathered while the batch is written and merged, not by extra scans.
     seen_rejected, seen_valid = Observation(f"rejected_{version}"), Observation(f"valid_{version}")
     quarantine = f"{table_path}_quarantine/batch={label}/version={version}"
@@ -76,10 +93,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, label: s
     days = [r["day"] for r in incoming.select("day").distinct().collect()]
     if not days:
         return {"valid": n_valid, "rejected": rejected, "inserted": 0, "replaced": 0}
-    if read_if_present(spark, table_path) is None:
+    stored = read_current(spark, table_path, days)
+    if stored is None:
         merged, inserted, replaced = incoming, incoming.count(), 0
     else:
-        stored = read_current(spark, table_path, days)
         old = stored.select(*KEY, F.struct(*_RANKED).alias("_old"))
         new = incoming.select(*KEY, F.struct(*_RANKED).alias("_new"))
         stats = (
@@ -94,9 +111,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, label: s
         inserted, replaced = int(stats["inserted"]), int(stats["replaced"])
     if not inserted + replaced:
         return {"valid": n_valid, "rejected": rejected, "inserted": 0, "replaced": 0}
-    merged.select(*MERGED_COLUMNS, "day").hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(
-        f"{table_path}/version={version}"
-    )
+    write_days(merged.select(*MERGED_COLUMNS, "day"), table_path)
     return {"valid": n_valid, "rejected": rejected, "inserted": inserted, "replaced": replaced}
 
 
@@ -131,9 +146,8 @@ def merge_by_arrival_day(spark: SparkSession, readings: DataFrame, table_path: s
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged table, one row per key, in readings column order."""
-    if read_if_present(spark, table_path) is None:
-        return spark.createDataFrame([], READINGS_SCHEMA).select(*MERGED_COLUMNS)
-    return read_current(spark, table_path).select(*MERGED_COLUMNS)
+    stored = read_current(spark, table_path)
+    return (spark.createDataFrame([], READINGS_SCHEMA) if stored is None else stored).select(*MERGED_COLUMNS)
 
 
 #: Published OEE figures whose changes are logged.
@@ -159,10 +173,9 @@ def publish_oee(spark: SparkSession, batch: DataFrame, table_path: str, arrived_
     after = oee.oee_daily(read_current(spark, table_path, days)).select(
         "machine_id", "day", *[F.col(c).alias(f"{c}_after") for c in FIGURES]
     )
-    if read_if_present(spark, figures) is None:
+    published = read_current(spark, figures, days)
+    if published is None:
         published = spark.createDataFrame([], FIGURES_SCHEMA)
-    else:
-        published = read_current(spark, figures, days)
     before = published.select(
         "machine_id", "day", F.lit(True).alias("published"), *[F.col(f"{c}_after").alias(f"{c}_before") for c in FIGURES]
     )
@@ -176,8 +189,7 @@ def publish_oee(spark: SparkSession, batch: DataFrame, table_path: str, arrived_
         *[f"{c}_{side}" for c in FIGURES for side in ("before", "after")],
         (F.col("published").isNotNull() & ~same).alias("restated"),
     )
-    _version, folder = new_version(figures)
-    current.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    write_days(current, figures)
 
 
 def oee_restatements(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
@@ -187,9 +199,11 @@ def oee_restatements(spark: SparkSession, readings: DataFrame, table_path: str)
         apply_batch(spark, batch, table_path, label=d.isoformat())
         publish_oee(spark, batch, table_path, d)
     columns = [c.split()[0] for c in FIGURES_SCHEMA.split(", ")]
-    if read_if_present(spark, f"{table_path}_oee") is None:
+    complete = read_if_present(spark, f"{table_path}_oee/_commits")
+    if complete is None:
         return spark.createDataFrame([], FIGURES_SCHEMA)
-    return spark.read.parquet(f"{table_path}_oee").where("restated").select(*columns)
+    published = spark.read.parquet(f"{table_path}_oee").join(F.broadcast(complete), "version", "left_semi")
+    return published.where("restated").select(*columns)
 
 
 # Reference SQL, over a view named ``readings``: the latest arrival per key over all input.

@@ -8,7 +8,7 @@ import tempfile
 from pathlib import Path
 
 from linewise.schema import READINGS_COLUMNS
-from linewise.sources.csv_ingest import ingest_readings_csv
+from linewise.sources.csv_ingest import ingest_readings_csv, read_readings_csv
 
 
 def test_columns_bind_by_name_and_bad_keys_are_quarantined(spark):
@@ -44,6 +44,26 @@ def test_columns_bind_by_name_and_bad_keys_are_quarantined(spark):
     assert reasons == [(3, "null_timestamp"), (4, "null_machine_id"), (5, "null_status")]
 
 
+def test_headers_take_one_job_however_many_files(spark):
+    def jobs_for(n):
+        folder = Path(tempfile.mkdtemp(prefix="linewise csv-"))
+        for i in range(n):
+            columns = READINGS_COLUMNS if i % 2 else tuple(reversed(READINGS_COLUMNS))
+            (folder / f"part {i}%.csv").write_text(",".join(columns) + "\n" + ",".join({"msg_id": str(i)}.get(c, "") for c in columns) + "\n")
+        (folder / "empty.csv").write_text("")
+        group = folder.name
+        spark.sparkContext.setJobGroup(group, "headers")
+        try:
+            typed = read_readings_csv(spark, str(folder))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        count = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        assert sorted(r["msg_id"] for r in typed.collect()) == list(range(n))
+        return count
+
+    assert jobs_for(4) == jobs_for(24)
+
+
 def test_each_file_is_read_by_its_own_header(spark):
     # Made-up gateway rows: the same reading values under two column orders, with a quoted quote.
     row = dict(msg_id="1", timestamp="2026-06-01 10:41:13", machine_id='"M ""1"""', plant_id="P1", status="IDLE", temperature="60.5", pressure="6.1")

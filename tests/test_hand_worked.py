@@ -11,6 +11,7 @@ from linewise.operators import alerts as al
 from linewise.operators import dims, downtime, oee, quality, reporting, spc
 from linewise.plans.load import audit
 from linewise.plans.run_all import StageFailed, run_all
+from linewise.plans.views import run_sql
 from linewise.schema import MACHINES_SCHEMA
 from linewise.session import shared_dir
 
@@ -57,6 +58,15 @@ def test_plant_reports(morning):
     assert _rows(reporting.plant_kpis(morning), "plant_oee", "downtime_min", "downtime_hours", "total_units") == [(0.61, 1, 1 / 60, 50)]
 
 
+def test_sql_over_the_views(spark, morning):
+    got = run_sql(spark, morning).collect()
+    # M1: four of five minutes at full speed, 0.8 x 1.0 x 0.9. M2 never stopped, so it has no stoppage row.
+    assert {tuple(r) for r in got} == {("M1", 0.72, 1, 1, 0), ("M2", 0.5, None, None, 0)}
+    assert spark.table("downtime_events").collect()[0]["duration_min"] == 1
+    own = "SELECT machine_id, hour FROM cycle_time_hourly WHERE machine_id IN (SELECT machine_id FROM downtime_events)"
+    assert [r["machine_id"] for r in run_sql(spark, morning, own).collect()] == ["M1"]
+
+
 def test_stoppage_reports(morning):
     events = downtime.downtime_events(morning)
     assert _rows(downtime.downtime_daily(events), "machine_id", "day", "stoppages", "downtime_min", "longest_min") == [("M1", DAY, 1, 1, 1)]

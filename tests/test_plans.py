@@ -14,7 +14,7 @@ from linewise.plans import export, merge
 from linewise.plans.load import Store, assign_ids, load_readings, read_facts, store_facts
 from linewise.plans.run_all import run_all
 from linewise.schema import MACHINES_SCHEMA
-from linewise.session import latest_version, local_path, shared_dir
+from linewise.session import latest_version, new_version, shared_dir
 
 
 def _rows():
@@ -113,7 +113,7 @@ def test_an_altered_feed_is_reported(spark, folder, spec_limits):
     facts = assign_ids(readings.where("timestamp IS NOT NULL AND machine_id IS NOT NULL AND status IS NOT NULL"))
     out = f"{folder}/altered"
     export.export_feeds(spark, export.feed_frames(readings, facts, spec_limits), out, fractions=True)
-    for part in Path(local_path(export.feed_folder(spark, out)), "sensor_data").glob("part-*"):
+    for part in Path(export.feed_folder(spark, out).removeprefix("file:"), "sensor_data").glob("part-*"):
         (part.parent / f".{part.name}.crc").unlink(missing_ok=True)
         part.write_text(part.read_text().replace("m1 ,", "m1,").replace(",60.0,", ",,", 1))
     changed = {r["feed"]: (r["nulls_changed"], r["rows_changed"]) for r in export.reload_feeds(spark, out).collect()}
@@ -133,6 +133,61 @@ def test_upsert_of_rejected_and_repeated_batches(spark, make_readings, folder):
     assert spark.read.parquet(f"{path}_batches").count() == 7
 
 
+def test_an_interrupted_upsert_loses_nothing(spark, make_readings, folder):
+    path = f"{folder}/interrupted"
+    first = make_readings([reading(i, msg_id=i) for i in range(100)])
+    second = make_readings([reading(i, msg_id=i, received_delay_s=86400) for i in range(90, 110)])
+    merge.apply_batch(spark, first, path, "first")
+    # Part of what the second batch writes, as left behind by a session that died before the end.
+    merged = first.union(second).where("msg_id % 4 = 0").selectExpr("*", "to_date(timestamp) AS day")
+    merged.select(*merge.MERGED_COLUMNS, "day").write.partitionBy("day").parquet(new_version(path)[1])
+    assert merge.read_merged(spark, path).count() == 100
+    assert merge.apply_batch(spark, second, path, "second")["inserted"] == 10
+    assert sorted(r["msg_id"] for r in merge.read_merged(spark, path).collect()) == list(range(110))
+
+
+def test_facts_are_stored_as_they_are_numbered(spark, make_readings, folder, monkeypatch):
+    from linewise.plans import load
+
+    monkeypatch.setattr(load, "FILE_ROWS", 40)
+    rows = [reading(m, at=BASE + dt.timedelta(days=d, minutes=m), machine=f"M{k}", msg_id=m) for d in range(2) for k in range(6) for m in range(9, 0, -1)]
+    load.store_facts(assign_ids(make_readings(rows).selectExpr("*", "to_date(timestamp) AS day")), f"{folder}/numbered", in_order=True)
+    stored = read_facts(spark, f"{folder}/numbered")
+    assert len(stored.inputFiles()) <= 4
+    in_order = sorted(stored.collect(), key=lambda r: r["id"])
+    assert [r["id"] for r in in_order] == list(range(1, 109))
+    keys = [(r["machine_id"], r["timestamp"], r["msg_id"]) for r in in_order]
+    assert keys == sorted(keys)
+
+
+def test_another_session_reads_the_newest_feed_by_name(spark, make_readings, spec_limits, folder):
+    def frames(n):
+        readings = make_readings([reading(i, temperature=60.0 + i) for i in range(n)])
+        return export.feed_frames(readings, assign_ids(readings), spec_limits)
+
+    out = f"{folder}/named"
+    for n in (3, 5):
+        export.export_feeds(spark, frames(n), out)
+        other = spark.newSession()
+        assert other.table("feed_sensor_data").count() == n
+        assert other.table("feed_oee_daily").first()["running_min"] == n
+    changed = {r["feed"]: tuple(r)[1:] for r in export.refresh_feeds(spark, frames(4), out).collect()}
+    assert changed["sensor_data"] == (5, 4, 1, 0) and changed["oee_daily"] == (1, 1, 1, 1)
+    assert changed["downtime_events"] == (0, 0, 0, 0)
+    other.catalog.refreshTable("feed_sensor_data")
+    assert other.table("feed_sensor_data").count() == 4
+
+
+def test_late_readings_show_in_the_refreshed_feeds(spark, make_readings, spec_limits):
+    root = f"{shared_dir(spark)}/linewise-tests/{uuid.uuid4().hex}"
+    rows = [reading(i) for i in range(5)] + [reading(1), reading(9, status="DOWN", received_delay_s=2 * 86400)]
+    make_readings(rows).write.parquet(f"{root}/readings.parquet")
+    spec_limits.write.parquet(f"{root}/spec_limits.parquet")
+    changed = {r["feed"]: tuple(r)[1:] for r in jobs.refresh_feeds(spark, root).collect()}
+    assert changed["sensor_data"] == (6, 7, 0, 1) and changed["downtime_events"] == (0, 1, 0, 1)
+    assert all(before - removed + added == after for before, after, removed, added in changed.values())
+
+
 def test_facts_are_stored_in_few_files_per_day(spark, make_readings, folder):
     rows = [reading(0, at=BASE + dt.timedelta(days=d, minutes=m), msg_id=1000 * d + m) for d in range(3) for m in range(50)]
     facts = assign_ids(make_readings(rows).selectExpr("*", "to_date(timestamp) AS day")).repartition(40)
