@@ -8,8 +8,13 @@ runs from the most significant digit down:
    It is the smallest 8-byte gram of the window by a fixed scrambled order, so
    neighbouring windows mostly share it and travel as one string of up to
    ``2 * DEPTH`` bytes instead of one string each.
-2. Inside a bucket, windows are sorted by their own bytes, a few per pass.
-   Windows that differ from all others drop out after the pass that shows it.
+2. Inside a bucket, strings are grouped by their gram together with half of
+   what a window holds around it, once to its left and once to its right. A
+   repeated window shares one of the two with its copy, so strings that share
+   neither drop out whole.
+3. The windows of the remaining strings are sorted by their own bytes, a few
+   per pass. Windows that differ from all others drop out after the pass that
+   shows it.
 
 Hot text is kept from filling a bucket in two ways. Strings that repeat within
 one slice of the input are settled before the shuffle: only the copy in the
@@ -36,6 +41,8 @@ from linewise.llm.wordbytes import slices
 
 DEPTH = 50
 GRAM = 8
+#: A window reaches at least this far to the left or to the right of its gram.
+REACH = (DEPTH - GRAM) // 2
 SEGMENT = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -44,6 +51,9 @@ RANGES = "doc_id long, start long, end long"
 CELL_BITS = 20
 #: Text bytes per bucket; a task holds about 60 times as much while it sorts one.
 BUCKET_BYTES = 2 << 20
+#: Buckets that one task sorts, one after the other, as long as there are fewer than ``MOST_TASKS``.
+BUCKETS_PER_TASK = 4
+MOST_TASKS = 50_000
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -51,14 +61,14 @@ def grams(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(0, len(data) - GRAM + 1), "<u8", np.ascontiguousarray(data), strides=(1,))
 
 
-def strings(data: np.ndarray, borders: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, size and first digit of the strings that hold all windows of the texts in ``data``.
+def strings(data: np.ndarray, borders: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, size, first digit and its place of the strings that hold all windows of the texts in ``data``.
 
     Each string covers a run of neighbouring windows with the same smallest
     gram, grams in ``hot`` cells coming last. Where grams tie, the leftmost
     counts, so that the choice depends on nothing but the window.
     """
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for begin in range(0, len(data) - DEPTH + 1, SEGMENT):
         part = data[begin : begin + SEGMENT + DEPTH - 1]
         mixed = grams(part) * SCRAMBLE
@@ -74,7 +84,8 @@ def strings(data: np.ndarray, borders: np.ndarray, hot: np.ndarray) -> tuple[np.
         first = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (whole[1:] != whole[:-1])])
         size = np.diff(np.r_[first, len(place)]) + DEPTH - 1
         kept = whole[first]
-        found.append((first[kept] + begin, size[kept], mixed[place[first[kept]]]))
+        chosen = place[first[kept]]
+        found.append((first[kept] + begin, size[kept], mixed[chosen], chosen - first[kept]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -151,16 +162,16 @@ def planes(values: np.ndarray) -> np.ndarray:
 def pack(*parts: np.ndarray) -> bytes:
     import zstandard
 
-    return zstandard.ZstdCompressor(level=6).compress(b"".join(p.tobytes() for p in parts))
+    return zstandard.ZstdCompressor(level=3).compress(b"".join(p.tobytes() for p in parts))
 
 
 def deal(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame:
     """All windows of ``docs`` by ``bucket``; ``settled`` rows hold ranges that need no comparing."""
-    shared = docs.sparkSession.sparkContext.broadcast(hot)
+    known_hot = docs.sparkSession.sparkContext.broadcast(hot)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, borders in read_slices(batches):
-            start, size, digit = strings(data, borders, shared.value)
+            start, size, digit, gram = strings(data, borders, known_hot.value)
             if not len(start):
                 continue
             text = np.searchsorted(borders, start, "right") - 1
@@ -169,19 +180,41 @@ def deal(docs: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame:
             if done.any():
                 settled = join_ranges(doc[done], place[done], (place + size)[done])
                 rows.append((int(ids[0]) % buckets, True, len(settled[0]), pack(*map(planes, settled))))
-            start, size, doc, place = start[~done], size[~done], doc[~done], place[~done]
+            start, size, gram, doc, place = (x[~done] for x in (start, size, gram, doc, place))
             bucket = digit[~done] * SCRAMBLE % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             limits = np.flatnonzero(np.r_[True, np.diff(bucket[order]) > 0, True]) if len(order) else [0]
             for a, b in zip(limits, limits[1:]):
                 own = order[a:b]
-                numbers = planes(np.diff(doc[own], prepend=0)), planes(place[own]), planes(size[own])
+                numbers = (planes(x) for x in (np.diff(doc[own], prepend=0), place[own], size[own], gram[own]))
                 rows.append((int(bucket[own[0]]), False, len(own), pack(*numbers, gather(data, start[own], size[own]))))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "settled", "n", "packed"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, "bucket long, settled boolean, n long, packed binary")
 
 
+def shared(key: np.ndarray) -> np.ndarray:
+    """Which entries of ``key`` stand there more than once."""
+    order = np.argsort(key)
+    same = key[order][1:] == key[order][:-1]
+    out = np.zeros(len(key), bool)
+    out[order] = np.r_[False, same] | np.r_[same, False]
+    return out
+
+
+def may_repeat(data: np.ndarray, start: np.ndarray, size: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Which strings have another one's bytes on one side of their gram, as far as a window must reach."""
+    at, out = grams(data), np.zeros(len(start), bool)
+    for first, fits in ((start + gram - REACH, gram >= REACH), (start + gram, size - gram - GRAM >= REACH)):
+        own = np.flatnonzero(fits)
+        mixed = np.zeros(len(own), np.uint64)
+        for k in (*range(0, REACH, GRAM), REACH):
+            mixed = (mixed ^ at[first[own] + k]) * SCRAMBLE
+            mixed ^= mixed >> np.uint64(29)
+        out[own] |= shared(mixed)
+    return out
+
+
 def repeated_windows(data: np.ndarray, start: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Indices of the windows that also start in a smaller document, by radix passes over their bytes.
 
@@ -216,17 +249,22 @@ def settle(bucket: pa.Table) -> pa.Table:
     parts, found = [], []
     for settled, n, packed in zip(*(bucket[c].to_pylist() for c in ("settled", "n", "packed"))):
         raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-        first, second, third = (np.ascontiguousarray(p.T).view("<i8").ravel() for p in raw[: 24 * n].reshape(3, 8, n))
+        columns = 3 if settled else 4
+        text = 8 * columns * n
+        numbers = [np.ascontiguousarray(p.T).view("<i8").ravel() for p in raw[:text].reshape(columns, 8, n)]
         if settled:
-            found.append((first, second, third))
+            found.append(numbers)
         else:
-            parts.append((np.cumsum(first), second, third, raw[24 * n :]))
+            parts.append((np.cumsum(numbers[0]), *numbers[1:], raw[text:]))
     if parts:
-        doc, place, size, data = (np.concatenate(x) for x in zip(*parts))
+        doc, place, size, gram, data = (np.concatenate(x) for x in zip(*parts))
+        start = np.cumsum(size) - size
+        kept = may_repeat(data, start, size, gram)
+        doc, place, size, start = (x[kept] for x in (doc, place, size, start))
         windows = size - DEPTH + 1
         owner = np.repeat(np.arange(len(doc)), windows)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-        hit = repeated_windows(data, np.repeat(np.cumsum(size) - size, windows) + inside, doc[owner])
+        hit = repeated_windows(data, np.repeat(start, windows) + inside, doc[owner])
         begin = place[owner[hit]] + inside[hit]
         found.append(join_ranges(doc[owner[hit]], begin, begin + DEPTH))
     return pa.table({n: np.concatenate(x) for n, x in zip(("doc_id", "start", "end"), zip(*found))})
@@ -237,7 +275,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id IS NOT NULL")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     hot = hot_cells(known, most=BUCKET_BYTES // 100)
-    return deal(known, size // BUCKET_BYTES + 1, hot).groupBy("bucket").applyInArrow(settle, RANGES)
+    buckets = size // BUCKET_BYTES + 1
+    tasks = min(buckets // BUCKETS_PER_TASK + 1, MOST_TASKS)
+    return deal(known, buckets, hot).repartition(tasks, "bucket").groupBy("bucket").applyInArrow(settle, RANGES)
 
 
 def squeezed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
