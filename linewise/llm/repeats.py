@@ -220,8 +220,10 @@ def repeated_windows(data: np.ndarray, start: np.ndarray, doc: np.ndarray) -> np
 
     ``start`` says where each window begins in ``data`` and ``doc`` whose it is.
     """
-    at = grams(np.r_[data, np.zeros(GRAM, np.uint8)])
     left = np.arange(len(start))
+    if not len(left):
+        return left
+    at = grams(np.r_[data, np.zeros(GRAM, np.uint8)])
     key, depth = at[start], GRAM
     while True:
         order = np.argsort(key)
