@@ -4,6 +4,7 @@ from linewise.functions.exprs import (
     day_label,
     day_of,
     hour_label,
+    hour_number,
     lag_seconds,
     nan_to_null,
     planned_by_calendar,
@@ -17,6 +18,7 @@ __all__ = [
     "day_label",
     "day_of",
     "hour_label",
+    "hour_number",
     "lag_seconds",
     "mean_of_rounded",
     "nan_to_null",

@@ -33,6 +33,11 @@ def day_of(ts="timestamp") -> Column:
     return F.to_date(_col(ts))
 
 
+def hour_number(ts="timestamp") -> Column:
+    """Clock hours from 1970 to a zone-less timestamp."""
+    return F.date_diff(day_of(ts), F.lit("1970-01-01").cast("date")) * 24 + F.hour(_col(ts))
+
+
 def hour_label(ts="timestamp") -> Column:
     """Clock-hour bucket label 'yyyy-MM-dd HH:00'."""
     return F.date_format(_col(ts), "yyyy-MM-dd HH:00")

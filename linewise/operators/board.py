@@ -2,9 +2,11 @@
 
 A machine's last reading, by timestamp then message id, gives its status and
 sensor values. It has had that status since the first reading after the last
-one with another status (NULL is a status of its own). Late readings take
-their place by time, so earlier readings of the current run are kept until a
-reading with another status passes them; nothing before that one matters.
+one with another status (NULL is a status of its own).
+
+Both are worked out per machine and clock hour first (``hour_states``), so
+that late readings only touch their own hours; ``machine_board`` then joins
+the hours, one row each.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.functions import nan_to_null
+from linewise.functions import hour_number, nan_to_null
 from linewise.schema import SENSORS
 from linewise.sources import timed_readings
 
@@ -21,49 +23,52 @@ _POSITION = ("timestamp", "msg_id", "status")
 
 
 def states(readings: DataFrame) -> DataFrame:
-    """The board's columns of every timed reading, copies once."""
+    """The board's columns of every timed reading, with its ``hour`` since 1970."""
     values = [nan_to_null(s).alias(s) for s in SENSORS]
-    return timed_readings(readings).select("machine_id", *_POSITION, "plant_id", *values).distinct()
+    return timed_readings(readings).select("machine_id", hour_number("timestamp").alias("hour"), *_POSITION, "plant_id", *values)
 
 
-def _since_cut(rows: DataFrame) -> DataFrame:
-    """Each machine's rows from the last reading with another status on, beside its ``last`` reading.
+def hour_states(rows: DataFrame) -> DataFrame:
+    """Per machine and hour: the ``last`` reading, and since when in that hour its status holds.
 
-    ``at`` is the position of a row and ``cut`` that of the other reading, NULL when there is none.
+    ``steady`` says that the hour has no other status.
     """
-    position = F.struct(*_POSITION).alias("at")
-    tops = rows.groupBy("machine_id", "status").agg(F.max(F.struct(*_POSITION, "plant_id", *SENSORS)).alias("last"))
-    # One row per machine and status: the latest is the current one, the next the cut.
-    newest_first = Window.partitionBy("machine_id").orderBy(F.desc("last"))
+    position = F.struct(*_POSITION)
+    tops = rows.groupBy("machine_id", "hour", "status").agg(F.max(F.struct(*_POSITION, "plant_id", *SENSORS)).alias("last"))
+    # One row per machine, hour and status: the latest is the current one, the next ends the time before it.
+    newest_first = Window.partitionBy("machine_id", "hour").orderBy(F.desc("last"))
     current = (
         tops.withColumn("cut", F.lead(F.struct(*[f"last.{c}" for c in _POSITION])).over(newest_first))
         .withColumn("rank", F.row_number().over(newest_first))
         .where("rank = 1")
-        .select(F.col("machine_id").alias("machine"), "last", "cut")
+        .select(F.col("machine_id").alias("machine"), F.col("hour").alias("at_hour"), "last", "cut")
+    )
+    same = F.col("machine_id").eqNullSafe(F.col("machine")) & (F.col("hour") == F.col("at_hour"))
+    return (
+        rows.join(current, same)
+        .where(F.col("cut").isNull() | (position > F.col("cut")))
+        .groupBy("machine_id", "hour", "last")
+        .agg(F.min("timestamp").alias("status_since"), F.max(F.col("cut").isNull()).alias("steady"))
     )
-    placed = rows.select("*", position).join(current, F.col("machine_id").eqNullSafe(F.col("machine")))
-    return placed.where("cut IS NULL OR at >= cut")
-
-
-def deciding_states(rows: DataFrame) -> DataFrame:
-    """The rows that can still decide a machine's state once later or late readings arrive."""
-    return _since_cut(rows).select(*rows.columns).distinct()
 
 
-def machine_board(rows: DataFrame) -> DataFrame:
-    """One row per machine, from ``states`` of its readings."""
+def machine_board(hours: DataFrame) -> DataFrame:
+    """One row per machine, from the ``hour_states`` of its readings."""
+    machine = Window.partitionBy("machine_id")
+    same = F.col("last.status").eqNullSafe(F.col("now.status"))
+    known = hours.withColumn("now", F.max(F.struct("hour", "last")).over(machine)["last"])
+    changed = known.withColumn("changed", F.max(F.when(~(same & F.col("steady")), F.col("hour"))).over(machine))
     return (
-        _since_cut(rows)
-        .where("cut IS NULL OR at > cut")
-        .groupBy("machine_id", "last")
-        .agg(F.min("timestamp").alias("status_since"))
+        changed.where(F.col("changed").isNull() | (F.col("hour") > F.col("changed")) | ((F.col("hour") == F.col("changed")) & same))
+        .groupBy("machine_id", "now")
+        .agg(F.min("status_since").alias("status_since"))
         .select(
             "machine_id",
-            "last.plant_id",
-            F.col("last.timestamp").alias("last_seen"),
-            "last.status",
+            "now.plant_id",
+            F.col("now.timestamp").alias("last_seen"),
+            "now.status",
             "status_since",
-            *[f"last.{s}" for s in SENSORS],
+            *[f"now.{s}" for s in SENSORS],
         )
     )
 

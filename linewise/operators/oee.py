@@ -98,8 +98,6 @@ def hourly_sums(readings: DataFrame) -> DataFrame:
     The hour is a one-hour tumbling bucket keyed by calendar date (``day``)
     and hour of day (``hour_of_day``), read from the zone-less timestamp,
     so no session time zone or daylight-saving rule can move a reading.
-    Sums of sums are sums, so partial results of separate batches combine
-    with ``combine_hourly``.
     """
     ts = F.col("timestamp")
     return (
@@ -113,15 +111,6 @@ def hourly_sums(readings: DataFrame) -> DataFrame:
     )
 
 
-def combine_hourly(partials: DataFrame) -> DataFrame:
-    """Merge hourly partial sums of several batches into one row per machine and hour."""
-    return partials.groupBy("machine_id", "day", "hour_of_day").agg(
-        F.sum("running_min").alias("running_min"),
-        F.sum("units").alias("units"),
-        F.max("ideal_cycle_sec").alias("ideal_cycle_sec"),
-    )
-
-
 def hourly_groups(sums: DataFrame) -> DataFrame:
     """Label hours 'yyyy-MM-dd HH:00' and drop hours whose units are NULL or 0."""
     label = F.concat(
@@ -154,18 +143,6 @@ def cycle_time_hourly(readings: DataFrame) -> DataFrame:
     return cycle_times(hourly_groups(hourly_sums(readings)))
 
 
-def combine_days(partials: DataFrame) -> DataFrame:
-    """Merge machine-day partial sums of several batches into one row per machine and day."""
-    return partials.groupBy("machine_id", "day").agg(
-        F.sum("running_min").alias("running_min"),
-        F.sum("planned_min").alias("planned_min"),
-        F.sum("total_units").alias("total_units"),
-        F.sum("good_units").alias("good_units"),
-        F.max("ideal").alias("ideal"),
-        F.sum("down_min").alias("down_min"),
-    )
-
-
 def cycle_loss_by_machine(readings: DataFrame) -> DataFrame:
     """Per machine: hours, units, hours slower than ideal and seconds lost to slowness."""
     h = hourly_groups(hourly_sums(readings))

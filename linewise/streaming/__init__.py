@@ -3,8 +3,8 @@
 Every job reads a landing folder of reading files as a stream, with the
 declared schema, and keeps its progress in a checkpoint folder, so a job
 stopped at any point resumes without losing or repeating a row. No row is
-dropped for lateness: aggregates are kept as per-batch partial sums that
-combine exactly, and stoppages are recomputed for the days late rows touch.
+dropped for lateness: sums are kept without a watermark, and stoppages are
+worked out anew for the hours that late rows touch.
 """
 
 from linewise.streaming.jobs import (

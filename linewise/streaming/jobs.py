@@ -1,19 +1,19 @@
 """Streaming ingest, alerts, OEE, cycle time and stoppages.
 
-Exactly-once comes from two standard mechanisms:
-
-* append-only outputs use the file sink, whose commit log in the
-  checkpoint makes a replayed micro-batch a no-op;
-* maintained results use ``foreachBatch`` and log every completed attempt at
-  a batch (see ``linewise.streaming.store``), so nothing is lost or counted
-  twice.
-
-Aggregates are stored as per-batch partial sums (OEE per machine-day, cycle
-time per machine-hour); the result is the exact combination of all
-partials, so a late row simply lands in a later batch. Stoppages keep the
-arrived rows by hour and recompute the runs of each (machine, hour) chunk a
-batch touches; runs are stitched across hours when the result is read. The
-machine board keeps the rows that can still change a machine's state.
+Exactly-once comes from Spark's own checkpoints:
+
+* append-only outputs use the file sink, whose commit log makes a replayed
+  micro-batch a no-op;
+* sums (OEE per machine-day, cycle time per machine-hour) are kept in the
+  state store, without a watermark, so a late row of any age still counts.
+  Each micro-batch stores the rows that it changed, and readers take the
+  newest of every key;
+* stoppages and the machine board depend on the order of readings. Arrived
+  rows are stored by hour, the machine-hours that a micro-batch touches are
+  worked out anew, and hours are joined when the result is read.
+
+For many machines, let the session keep state in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linewise.functions import rnd
+from linewise.functions import hour_number, rnd
 from linewise.operators import alerts as al
 from linewise.operators import board, oee, spc
 from linewise.operators.joins import bounded_broadcast
@@ -32,7 +32,6 @@ from linewise.operators.sequence import chunk_runs, stitch_runs
 from linewise.schema import DOWN, READINGS_SCHEMA
 from linewise.session import commit_version, new_version
 from linewise.sources import conform, timed_readings
-from linewise.streaming.store import SNAPSHOT_EVERY, read_batches, save_batch
 
 
 @dataclass(frozen=True)
@@ -131,125 +130,113 @@ def start_spc_alerts(
     return _trigger(w, available_now).start()
 
 
-def _partials_sink(spark: SparkSession, build, combine, root: str, every: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        save_batch(spark, root, batch_id, build(batch), combine, every)
-
-    return write
+def _append_changes(folder: str):
+    """Store the rows that a micro-batch changed, labelled with its number.
 
+    Spark runs a failed micro-batch again on the same input and state, so a
+    second attempt stores the same rows again. Readers take each key's newest
+    batch and equal rows once.
+    """
 
-def start_oee_daily(
-    stream: DataFrame, paths: StreamPaths, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
-) -> StreamingQuery:
-    """Keep machine-day partial sums per micro-batch; ``read_oee_daily`` combines them."""
-    sink = _partials_sink(stream.sparkSession, oee.machine_days, oee.combine_days, paths.out("oee_partials"), snapshot_every)
-    w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint("oee_daily"))
-    return _trigger(w, available_now).start()
-
-
-def read_oee_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current daily OEE: all partial sums combined, then the ratios."""
-    return oee.daily_ratios(oee.combine_days(read_batches(spark, paths.out("oee_partials"))))
-
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
 
-def start_cycle_time_hourly(
-    stream: DataFrame, paths: StreamPaths, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
-) -> StreamingQuery:
-    """Keep partial sums of one-hour tumbling buckets per micro-batch."""
-    sink = _partials_sink(
-        stream.sparkSession, oee.hourly_sums, oee.combine_hourly, paths.out("hourly_partials"), snapshot_every
-    )
-    w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint("cycle_time_hourly"))
-    return _trigger(w, available_now).start()
+    return write
 
 
-def read_cycle_time_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current hourly cycle times from all partial sums."""
-    return oee.cycle_times(oee.hourly_groups(oee.combine_hourly(read_batches(spark, paths.out("hourly_partials")))))
+def _newest(rows: DataFrame, *keys: str) -> DataFrame:
+    """For every key, the rows that its latest batch stored, each once."""
+    latest = rows.groupBy(*keys).agg(F.max("batch_id").alias("_latest"))
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys]
+    joined = rows.alias("r").join(latest.alias("l"), [*same, F.col("r.batch_id") == F.col("l._latest")], "left_semi")
+    return joined.drop("batch_id").distinct()
 
 
-def start_machine_board(
-    stream: DataFrame, paths: StreamPaths, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
-) -> StreamingQuery:
-    """Keep the readings that decide each machine's current state; ``read_machine_board`` shows it."""
-    sink = _partials_sink(stream.sparkSession, board.states, board.deciding_states, paths.out("board"), snapshot_every)
-    w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint("machine_board"))
-    return _trigger(w, available_now).start()
+def _start_sums(sums: DataFrame, paths: StreamPaths, name: str, available_now: bool) -> StreamingQuery:
+    """Keep aggregates in Spark's state store, without a watermark, and store what each micro-batch changed."""
+    w = sums.writeStream.outputMode("update").foreachBatch(_append_changes(paths.out(name)))
+    return _trigger(w.option("checkpointLocation", paths.checkpoint(name)), available_now).start()
 
 
-def read_machine_board(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Each machine's status, since when it has it, and its latest sensor values."""
-    return board.machine_board(read_batches(spark, paths.out("board")))
+def start_oee_daily(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Maintain the sums of every machine-day; ``read_oee_daily`` gives the ratios."""
+    return _start_sums(oee.machine_days(stream), paths, "oee_daily", available_now)
 
 
-#: Columns of one (machine, hour) chunk of a stream's readings.
-HOUR = "hour"
+def read_oee_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Current daily OEE."""
+    return oee.daily_ratios(_newest(spark.read.parquet(paths.out("oee_daily")), "machine_id", "day"))
 
 
-def _newest_pieces(pieces: DataFrame) -> DataFrame:
-    """The run pieces of every chunk as its latest batch left them."""
-    newest = pieces.groupBy("machine_id", HOUR).agg(F.max("batch_id").alias("batch_id"))
-    return pieces.join(newest, ["machine_id", HOUR, "batch_id"], "left_semi")
+def start_cycle_time_hourly(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Maintain the sums of one-hour tumbling buckets per machine."""
+    return _start_sums(oee.hourly_sums(stream), paths, "cycle_time_hourly", available_now)
 
 
-def _arrived(batch: DataFrame) -> DataFrame:
-    """Rows of a batch with copies counted, and their hour since 1970."""
-    hour = F.date_diff(F.to_date("timestamp"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("timestamp")
-    down = F.coalesce(F.col("status") == DOWN, F.lit(False))
-    return (
-        timed_readings(batch)
-        .groupBy("machine_id", "timestamp", "msg_id", down.alias("is_down"), hour.alias(HOUR))
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+def read_cycle_time_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Current hourly cycle times."""
+    sums = _newest(spark.read.parquet(paths.out("cycle_time_hourly")), "machine_id", "day", "hour_of_day")
+    return oee.cycle_times(oee.hourly_groups(sums))
 
 
-def _stored_hours(spark: SparkSession, root: str, hours: list[int]) -> DataFrame:
-    """All rows so far of the given hours.
+def _stored_hours(spark: SparkSession, folder: str, hours: list[int]) -> DataFrame:
+    """All rows so far of the given hours, with the number of ``copies`` of each.
 
     A failed attempt at a batch may have left some of its rows beside those
     of the attempt that completed; both hold a row with the same number of
     copies, so the larger number per batch is the true one.
     """
-    stored = spark.read.option("basePath", root).parquet(*[f"{root}/{HOUR}={h}" for h in hours])
-    row = ("machine_id", "timestamp", "msg_id", "is_down", HOUR)
+    stored = spark.read.option("basePath", folder).parquet(*[f"{folder}/hour={h}" for h in hours])
+    row = [c for c in stored.columns if c not in ("batch_id", "copies")]
     return stored.groupBy(*row, "batch_id").agg(F.max("copies").alias("copies")).groupBy(*row).agg(F.sum("copies").alias("copies"))
 
 
-def _downtime_sink(spark: SparkSession, paths: StreamPaths, every: int):
-    rows_dir, runs_dir = paths.out("down_rows"), paths.out("down_runs")
+def _start_hours(rows: DataFrame, paths: StreamPaths, name: str, build, available_now: bool) -> StreamingQuery:
+    """Store arriving ``rows`` by ``hour``, and ``build`` the result of every machine-hour they touch anew.
+
+    What a late row changes depends on the order of all rows around it, so no
+    running sum can stand for them. A machine-hour is small, and only those
+    that a micro-batch touches are read again.
+    """
+    spark, arrived_dir = rows.sparkSession, paths.out(f"{name}_rows")
+    append_results = _append_changes(paths.out(name))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = _arrived(batch).persist()
+        arrived = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("copies")).persist()
         try:
-            touched = arrived.select("machine_id", HOUR).distinct()
-            hours = [r[HOUR] for r in touched.select(HOUR).distinct().collect()]
+            touched = arrived.select("machine_id", "hour").distinct()
+            hours = [r["hour"] for r in touched.select("hour").distinct().collect()]
             again = arrived
             if hours:
                 labelled = arrived.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                labelled.hint("rebalance", HOUR).write.mode("append").partitionBy(HOUR).parquet(rows_dir)
-                # Every row so far of the machine-hours this batch touched, from all batches.
-                again = _stored_hours(spark, rows_dir, hours).join(touched, ["machine_id", HOUR], "left_semi")
-            pieces = chunk_runs(again, "is_down", chunk=HOUR).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            save_batch(spark, runs_dir, batch_id, pieces, _newest_pieces, every)
+                labelled.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(arrived_dir)
+                again = _stored_hours(spark, arrived_dir, hours).join(touched, ["machine_id", "hour"], "left_semi")
+            append_results(build(again), batch_id)
         finally:
             arrived.unpersist()
 
-    return write
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint(name))
+    return _trigger(w, available_now).start()
 
 
-def start_downtime_events(
-    stream: DataFrame, paths: StreamPaths, available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
-) -> StreamingQuery:
-    """Maintain per-hour runs of DOWN rows as readings arrive, late ones included."""
-    spark = stream.sparkSession
-    w = stream.writeStream.foreachBatch(_downtime_sink(spark, paths, snapshot_every)).option(
-        "checkpointLocation", paths.checkpoint("downtime_events")
-    )
-    return _trigger(w, available_now).start()
+def start_machine_board(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Maintain every machine-hour's last status; ``read_machine_board`` shows the current one."""
+    return _start_hours(board.states(stream), paths, "machine_board", board.hour_states, available_now)
+
+
+def read_machine_board(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Each machine's status, since when it has it, and its latest sensor values."""
+    return board.machine_board(_newest(spark.read.parquet(paths.out("machine_board")), "machine_id", "hour"))
+
+
+def start_downtime_events(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Maintain the runs of DOWN rows of every machine-hour as readings arrive, late ones included."""
+    down = F.coalesce(F.col("status") == DOWN, F.lit(False)).alias("is_down")
+    rows = timed_readings(stream).select("machine_id", hour_number("timestamp").alias("hour"), "timestamp", "msg_id", down)
+    return _start_hours(rows, paths, "downtime_events", lambda r: chunk_runs(r, "is_down", chunk="hour"), available_now)
 
 
 def read_downtime_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current stoppages: the newest version of every chunk's runs, stitched across hours."""
-    pieces = _newest_pieces(read_batches(spark, paths.out("down_runs"))).drop("batch_id")
-    runs = stitch_runs(pieces, chunk=HOUR)
+    """Current stoppages: the newest runs of every machine-hour, stitched across hours."""
+    runs = stitch_runs(_newest(spark.read.parquet(paths.out("downtime_events")), "machine_id", "hour"), chunk="hour")
     return runs.select("machine_id", "start_time", "end_time", F.col("rows").alias("duration_min"))

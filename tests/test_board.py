@@ -6,7 +6,7 @@ import datetime as dt
 
 from builders import BASE, reading
 
-from linewise.operators.board import deciding_states, machine_board, states
+from linewise.operators.board import hour_states, machine_board, states
 
 
 def _at(minute):
@@ -14,7 +14,7 @@ def _at(minute):
 
 
 def _board(readings):
-    return {r["machine_id"]: r for r in machine_board(states(readings)).collect()}
+    return {r["machine_id"]: r for r in machine_board(hour_states(states(readings))).collect()}
 
 
 def test_status_since_the_last_other_status(make_readings):
@@ -38,12 +38,18 @@ def test_status_since_the_last_other_status(make_readings):
     assert (board["M3"]["status"], board["M3"]["status_since"]) == ("DOWN", _at(5))
 
 
-def test_late_reading_moves_since_after_rows_were_dropped(make_readings):
-    early = states(make_readings([reading(0, status="DOWN"), reading(1), reading(5), reading(9)]))
-    late = states(make_readings([reading(3, status="DOWN")]))
-    kept = deciding_states(early)
-    row = machine_board(kept.unionByName(late)).first()
-    assert (row["status"], row["status_since"]) == ("RUNNING", _at(5))
+def test_status_lasts_across_hours(make_readings):
+    rows = [
+        # Down in the first hour, running since its middle, all of the second hour and the third.
+        *[reading(i, status="DOWN" if i < 30 else "RUNNING") for i in range(0, 180, 10)],
+        # The last hour begins with the status of the hour before but one.
+        *[reading(i, machine="M2", status="DOWN" if 60 <= i < 120 else "RUNNING") for i in range(0, 180, 10)],
+        # An hour that ends in another status ends the time before it.
+        *[reading(i, machine="M3", status="DOWN" if i == 110 else "RUNNING") for i in range(0, 180, 10)],
+        *[reading(i, machine="M4", status="IDLE") for i in range(0, 180, 70)],
+    ]
+    since = {m: r["status_since"] for m, r in _board(make_readings(rows)).items()}
+    assert since == {"M1": _at(30), "M2": _at(120), "M3": _at(120), "M4": _at(0)}
 
 
 def test_readings_that_share_a_message_id_keep_their_machine(make_readings):

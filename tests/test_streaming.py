@@ -11,7 +11,6 @@ from builders import BASE, reading
 from linewise.operators import board, downtime, oee
 from linewise.session import shared_dir
 from linewise.streaming import jobs as sj
-from linewise.streaming.store import read_batches, save_batch
 
 
 def _rows():
@@ -41,7 +40,7 @@ def _run(spark, root, batches, start):
     landing = f"{root}/landing"
     for batch in batches:
         if batch is not None:
-            batch.coalesce(2).write.mode("append").parquet(landing)
+            batch.write.mode("append").parquet(landing)
         q = start(sj.readings_stream(spark, landing, files_per_batch=1), paths)
         for one in q if isinstance(q, list) else [q]:
             one.awaitTermination()
@@ -54,9 +53,9 @@ def _bag(df):
 
 def test_oee_and_cycle_time_include_late_rows(spark, landed):
     root, early, late, readings = landed
-    # Snapshots every two micro-batches, so reads combine a snapshot with later batches.
+
     def start(stream, paths):
-        return [sj.start_oee_daily(stream, paths, snapshot_every=2), sj.start_cycle_time_hourly(stream, paths, snapshot_every=2)]
+        return [sj.start_oee_daily(stream, paths), sj.start_cycle_time_hourly(stream, paths)]
 
     cut = BASE + dt.timedelta(hours=10)
     first, second = early.where(early.received_at < cut), early.where(early.received_at >= cut)
@@ -67,7 +66,7 @@ def test_oee_and_cycle_time_include_late_rows(spark, landed):
 
 def test_stoppages_are_corrected_by_late_rows(spark, landed):
     root, early, late, readings = landed
-    paths = _run(spark, root, [early, late], lambda s, p: sj.start_downtime_events(s, p, snapshot_every=2))
+    paths = _run(spark, root, [early, late], sj.start_downtime_events)
     assert _bag(sj.read_downtime_events(spark, paths)) == _bag(downtime.downtime_events(readings))
 
 
@@ -83,8 +82,8 @@ def test_ingest_restart_writes_each_row_once(spark, landed):
 
 def test_board_is_the_same_whatever_the_batches(spark, landed):
     root, early, late, readings = landed
-    paths = _run(spark, root, [early, late], lambda s, p: sj.start_machine_board(s, p, snapshot_every=1))
-    assert _bag(sj.read_machine_board(spark, paths)) == _bag(board.machine_board(board.states(readings)))
+    paths = _run(spark, root, [early, late], sj.start_machine_board)
+    assert _bag(sj.read_machine_board(spark, paths)) == _bag(board.machine_board(board.hour_states(board.states(readings))))
 
 
 def test_control_alerts_use_the_stored_bands(spark, make_readings):
@@ -96,29 +95,35 @@ def test_control_alerts_use_the_stored_bands(spark, make_readings):
     assert [(a["value"], a["limit_low"], a["limit_high"]) for a in alert] == [(70.0, 59.0, 62.0)]
 
 
-def test_unfinished_and_repeated_attempts_change_nothing(spark):
-    root = f"{shared_dir(spark)}/linewise-tests/{uuid.uuid4().hex}"
-
-    def total(rows):
-        return rows.groupBy("k").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n")
-
-    def batch(n):
-        return spark.createDataFrame([("a", n), ("b", 1)], "k string, n long")
+def test_a_repeated_micro_batch_changes_nothing(spark, landed):
+    root, early, late, readings = landed
 
-    save_batch(spark, root, 0, batch(1), total, every=2)
-    # Left behind by an attempt that never completed.
-    batch(100).limit(1).write.parquet(f"{root}/after=-1/batch-1-lost")
-    save_batch(spark, root, 1, batch(10), total, every=2)
-    save_batch(spark, root, 1, batch(10), total, every=2)
-    save_batch(spark, root, 2, batch(100), total, every=2)
-    assert _bag(total(read_batches(spark, root))) == [("a", 111), ("b", 3)]
+    def start(stream, paths):
+        return [sj.start_oee_daily(stream, paths), sj.start_downtime_events(stream, paths)]
+
+    paths = _run(spark, root, [early, late], start)
+    # Rows that a failed attempt at the same batch left beside those of the next one.
+    for name in ("oee_daily", "downtime_events"):
+        stored = spark.read.parquet(paths.out(name))
+        again = spark.createDataFrame(stored.collect()[::2], stored.schema)
+        again.write.mode("append").parquet(paths.out(name))
+    assert _bag(sj.read_oee_daily(spark, paths)) == _bag(oee.oee_daily(readings))
+    assert _bag(sj.read_downtime_events(spark, paths)) == _bag(downtime.downtime_events(readings))
 
 
 def test_stoppages_survive_an_unfinished_attempt(spark, landed):
     root, early, late, readings = landed
     paths = _run(spark, root, [early], sj.start_downtime_events)
+    rows_dir = paths.out("downtime_events_rows")
+    first = spark.read.parquet(rows_dir)
+    next_batch = first.agg({"batch_id": "max"}).first()[0] + 1
     # Half of the rows that the next batch will bring, from an attempt that never completed.
-    lost = sj._arrived(late).withColumn("batch_id", sj.F.lit(2).cast("long")).where("msg_id % 2 = 0")
-    lost.write.mode("append").partitionBy("hour").parquet(paths.out("down_rows"))
-    paths = _run(spark, root, [late], sj.start_downtime_events)
+    lost = late.where("msg_id % 2 = 0").selectExpr(
+        "machine_id", "timestamp", "msg_id", "status = 'DOWN' AS is_down", "1L AS copies", f"{next_batch}L AS batch_id",
+        "date_diff(to_date(timestamp), DATE'1970-01-01') * 24 + hour(timestamp) AS hour",
+    )
+    lost.write.mode("append").partitionBy("hour").parquet(rows_dir)
+    paths = _run(spark, root, [late.coalesce(1)], sj.start_downtime_events)
+    late_rows = spark.read.parquet(rows_dir).where(f"batch_id >= {next_batch}")
+    assert late_rows.agg({"batch_id": "max"}).first()[0] == next_batch
     assert _bag(sj.read_downtime_events(spark, paths)) == _bag(downtime.downtime_events(readings))
