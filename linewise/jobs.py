@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import alerts as al
-from linewise.operators import dims, downtime, oee, quality, reporting, spc
+from linewise.operators import capability, concurrency, dims, downtime, losses, oee, quality, reporting, run_rules, spc
+from linewise.operators import defect_risk as defects
 from linewise.sources import conform, tables
 
 # Default slicer of the report: the largest plant over four days.
@@ -422,3 +423,44 @@ def oee_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     _version, folder = new_version(_output_root(spark, "oee_restatements", data_dir))
     return merge.oee_restatements(spark, _readings(spark, data_dir), f"{folder}/readings")
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the clean fact table: one row per registered machine and minute."""
+    from linewise.plans import clean
+
+    machines = tables.read_machines(spark, data_dir)
+    return clean.store_clean_readings(spark, _readings(spark, data_dir), machines, _output_root(spark, "clean_readings", data_dir))
+
+
+# Losses, capability and risk
+
+
+def oee_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned minutes per machine and day, split into losses and productive time."""
+    return losses.oee_losses(_readings(spark, data_dir))
+
+
+def energy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per machine and day, in standby, and per good unit."""
+    return losses.energy_daily(_readings(spark, data_dir))
+
+
+def process_capability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cp and Cpk of every machine and spec sensor."""
+    return capability.process_capability(_readings(spark, data_dir), tables.read_spec_limits(spark, data_dir))
+
+
+def concurrent_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods with the same number of a plant's machines down."""
+    return concurrency.concurrent_stoppages(downtime.downtime_events(_readings(spark, data_dir)), tables.read_machines(spark, data_dir))
+
+
+def spc_run_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of sensor values that complete a control-chart rule."""
+    return run_rules.spc_run_rules(_readings(spark, data_dir))
+
+
+def defect_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every running reading with its expected share of defective units."""
+    return defects.defect_risk(_readings(spark, data_dir), tables.read_spec_limits(spark, data_dir))

@@ -34,7 +34,7 @@ def running_readings(readings: DataFrame) -> DataFrame:
     return timed_readings(readings).where(F.col("status") == RUNNING)
 
 
-def _moments(v: Column) -> list[Column]:
+def moments(v: Column) -> list[Column]:
     """Count, mean and population sigma of ``v``.
 
     A sensor whose values are all equal has exactly that mean and sigma 0;
@@ -57,7 +57,7 @@ def _with_band(stats: DataFrame, width: float = SIGMA_WIDTH) -> DataFrame:
 
 def band(values: DataFrame, keys: Sequence[str], value: str = "value", width: float = SIGMA_WIDTH) -> DataFrame:
     """Per ``keys``: n, mean, population sigma and the unrounded band of ``value``."""
-    return _with_band(values.groupBy(*keys).agg(*_moments(nan_to_null(value))), width)
+    return _with_band(values.groupBy(*keys).agg(*moments(nan_to_null(value))), width)
 
 
 def _outside(value: str = "value"):
@@ -155,14 +155,14 @@ def spc_limits_all_sensors(readings: DataFrame, spec_limits: DataFrame) -> DataF
     so neither pass multiplies the readings.
     """
     values = running_readings(readings).select("machine_id", *[nan_to_null(s).alias(f"_{s}") for s in SENSORS])
-    moments = small_side(values.groupBy("machine_id").agg(*[F.struct(*_moments(F.col(f"_{s}"))).alias(s) for s in SENSORS]))
+    measured = small_side(values.groupBy("machine_id").agg(*[F.struct(*moments(F.col(f"_{s}"))).alias(s) for s in SENSORS]))
 
     def hits(s: str) -> Column:
         v, mean, reach = F.col(f"_{s}"), F.col(f"{s}.mean"), F.lit(SIGMA_WIDTH) * F.col(f"{s}.sigma")
         return F.struct(F.count_if((v > mean + reach) | (v < mean - reach)).alias("_hits")).alias(s)
 
-    counts = unpivoted(values.join(moments, "machine_id", "inner").groupBy("machine_id").agg(*map(hits, SENSORS)), ["machine_id"])
-    stats = _with_band(unpivoted(moments, ["machine_id"]))
+    counts = unpivoted(values.join(measured, "machine_id", "inner").groupBy("machine_id").agg(*map(hits, SENSORS)), ["machine_id"])
+    stats = _with_band(unpivoted(measured, ["machine_id"]))
     # spec_limits holds each sensor once and only readings columns match: at most len(SENSORS) rows.
     named = F.broadcast(spec_limits.where(F.col("sensor").isin(*SENSORS)).select("sensor").distinct())
     return stats.join(named, "sensor", "left_semi").join(counts, ["machine_id", "sensor"], "left").select(
