@@ -10,6 +10,9 @@ Tasks write files under names of their own and report them; only reported
 files count, so a task that is lost or runs twice leaves no record doubled.
 Folders are opened through ``pyarrow.fs``, which reads local, HDFS, S3 and GCS
 addresses.
+
+Pages without an id keep their payload and come back without an id. Rows that
+share the smallest id of equal payloads all keep theirs.
 """
 
 from __future__ import annotations
@@ -55,14 +58,18 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     return rows.join(firsts, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def urn(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC record: the response with its payload, or a revisit with its headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: {urn(page_id)}",
         f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}",
         "WARC-Date: 1970-01-01T00:00:00Z",
         f"WARC-Payload-Digest: sha256:{digest}",
@@ -70,7 +77,7 @@ def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to
         f"Content-Length: {len(block)}",
     ]
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+        head += [f"WARC-Refers-To: {urn(refers_to)}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -176,7 +183,11 @@ def parse_record(member: bytes) -> tuple:
     block = stream.read(int(head["content-length"]))
     http, _, payload = block.partition(b"\r\n\r\n")
     declared = next(int(x.partition(b":")[2]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    number = lambda name: int(head[name].strip("<>").rpartition(":")[2]) if name in head else None
+
+    def number(name: str) -> int | None:
+        value = head.get(name, "").strip("<>").rpartition(":")[2]
+        return int(value) if value else None
+
     kind = head["warc-type"]
     digest = head["warc-payload-digest"].partition(":")[2]
     return number("warc-record-id"), kind, number("warc-refers-to"), digest, declared, payload if kind == "response" else None

@@ -21,6 +21,14 @@ def test_pages_survive_archiving(spark, stored):
         assert got[i] == (len(raw), sha(raw), "revisit" if revisit else "response", first if revisit else None)
 
 
+def test_missing_and_repeated_ids(spark, stored):
+    html = prose(1, 90)
+    rows = [(None, None, html), (None, None, None), (2, "u", html), (2, "u", html), (5, "u", html)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = sorted((r["page_id"] or 0, r["record_type"], r["refers_to"]) for r in warc.archive_pages(spark, stored(pages=pages)).collect())
+    assert got == [(0, "response", None)] * 2 + [(2, "response", None)] * 2 + [(5, "revisit", 2)]
+
+
 def test_no_pages(spark, stored):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.archive_pages(spark, stored(pages=pages)).count() == 0
