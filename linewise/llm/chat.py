@@ -1,14 +1,19 @@
 """Conversations as training windows of bounded length.
 
-Prefix sums of estimated turn tokens cut a conversation into spans of whole
-turns. Each span becomes one window: the system turn, a few turns of history,
-then the span's own turns. The loss mask covers the assistant texts of the
-span's own turns only, so every assistant text is trained on once although
-history repeats it.
+Prefix sums of turn tokens cut a conversation into spans of whole turns. Each
+span becomes one window: the system turn, a few turns of history, then the
+span's own turns. The loss mask covers the assistant texts of the span's own
+turns only, so every assistant text is trained on once although history
+repeats it.
+
+Token counts come from a column of the caller. Without one, a turn counts as
+many tokens as it has bytes, which no byte-level vocabulary exceeds. No window
+of several turns is over its budget.
 
 Control strings inside texts are escaped by one extra backslash between ``<``
 and ``|``, which can always be taken out again; roles are URL-encoded. A turn
-longer than the budget gets a window of its own and is never cut.
+that leaves no room for others gets a window of its own and is never cut, and
+a system turn of more than half the budget is not repeated.
 
 NULL roles and texts count as empty, turns with equal numbers are ordered by
 role and text, and repeated rows stay separate turns.
@@ -30,31 +35,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
-def turn_tokens(text: Column) -> Column:
-    """Estimated tokens of a turn: a quarter of its bytes, and the marks around it."""
-    return F.ceil(F.octet_length(text) / 4) + 4
-
-
 def format_windows(
-    conversations: DataFrame, budget: int = 1024, history_turns: int = 4, history_tokens: int = 256
+    conversations: DataFrame,
+    budget: int = 1024,
+    history_turns: int = 4,
+    history_tokens: int = 256,
+    text_tokens: str | None = None,
 ) -> DataFrame:
     """One row per window: ``conv_id``, ``window_no``, ``text``, ``context_turns`` and ``loss``.
 
     ``context_turns`` says how many turns at the start repeat earlier ones;
     ``loss`` lists the start and length of each stretch to train on, in code
-    points of ``text``.
+    points of ``text``. ``text_tokens`` names a column with the tokens of each
+    text; role, marks and escapes are counted by their bytes.
     """
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
     text = F.coalesce("text", F.lit(""))
+    counted = F.coalesce(F.col(text_tokens) if text_tokens else F.lit(None), F.octet_length(text)).cast("long")
     turns = (
-        conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
-        .withColumn("tokens", turn_tokens(F.col("text")))
+        conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), counted.alias("counted"))
         .withColumn("head", F.concat(F.lit(START), F.url_encode("role"), F.lit("\n")))
         .withColumn("line", F.concat("head", escape(F.col("text")), F.lit(END)))
+        .withColumn("tokens", F.col("counted") + F.octet_length("line") - F.octet_length("text"))
     )
     is_first = F.col("number") == 1
-    system = F.first(F.when(F.col("role") == "system", F.struct("line", "tokens"))).over(in_order)
+    repeated = (F.col("role") == "system") & (F.col("tokens") <= budget // 2)
+    system = F.first(F.when(repeated, F.struct("line", "tokens"))).over(in_order)
+    history_tokens = min(history_tokens, budget // 4)
     past = F.struct("before", "line", (is_first & (F.col("role") == "system")).alias("system"))
     turns = (
         turns.withColumn("number", F.row_number().over(in_order))
@@ -62,7 +70,7 @@ def format_windows(
         .withColumn("system", system)
         .withColumn("past", F.collect_list(past).over(in_order.rowsBetween(-history_turns, -1)))
     )
-    room = F.greatest(F.lit(budget // 4), budget - history_tokens - F.coalesce("system.tokens", F.lit(0)))
+    room = budget - history_tokens - F.coalesce("system.tokens", F.lit(0))
     turns = turns.withColumn("long", F.col("tokens") > room / 2).withColumn("bucket", F.floor(F.col("before") / (room / 2)))
     opens = is_first | F.col("long") | F.lag("long").over(in_order) | (F.col("bucket") != F.lag("bucket").over(in_order))
     turns = turns.withColumn("opens", opens).withColumn(
@@ -72,7 +80,7 @@ def format_windows(
         F.filter("past", lambda h: ~h["system"] & (F.col("before") - h["before"] <= history_tokens)), lambda h: h["line"]
     )
     context = F.concat(F.when(F.col("system").isNotNull(), F.array("system.line")).otherwise(F.array().cast("array<string>")), history)
-    context = F.when(~is_first & F.col("opens"), context)
+    context = F.when(~is_first & F.col("opens") & (F.col("tokens") <= room), context)
     target = F.when(F.col("role") == "assistant", F.length("line") - F.length("head") - len(END))
     windows = turns.groupBy("conv_id", "window_no").agg(
         F.coalesce(F.min_by(context, "number"), F.array().cast("array<string>")).alias("context"),

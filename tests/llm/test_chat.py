@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from linewise.llm import chat
+from linewise.llm import bpe, chat
 from tests.llm.conftest import ODD, prose, sha
 
 # The conversations are made up; some turns quote control strings on purpose.
@@ -34,17 +34,29 @@ def test_round_trip(conversations):
 
 
 def test_windows_keep_the_budget_and_repeat_the_system_turn(conversations):
-    windows = chat.format_windows(conversations.where("conv_id = 1"), budget=400, history_tokens=120).collect()
+    windows = chat.format_windows(conversations.where("conv_id = 1"), budget=1600, history_tokens=400).collect()
     assert len(windows) > 3
     for w in windows:
         turns = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", w["text"], re.S)
         own = turns[w["context_turns"] :]
-        assert turns[0] == ("system", "be kind")
-        assert len(own) == 1 or sum(-(-len(t.encode()) // 4) + 4 for _, t in turns) <= 400
+        assert len(turns) == 1 or turns[0] == ("system", "be kind")
+        assert len(turns) == 1 or len(w["text"].encode()) <= 1600
         assert [w["text"][s["start"] : s["start"] + s["length"]] for s in w["loss"]] == [t for role, t in own if role == "assistant"]
     assert any(w["context_turns"] > 1 for w in windows)
 
 
+@pytest.mark.parametrize("counted", [True, False])
+def test_no_window_of_several_turns_is_over_its_budget(conversations, counted):
+    vocabulary = bpe.vocabulary_file("byte_bpe_50k.json")
+    tokens = F.size(bpe.encode(F.col("text"), vocabulary)).alias("tokens")
+    turns = conversations.select("*", tokens) if counted else conversations
+    windows = chat.format_windows(turns, budget=700, text_tokens="tokens" if counted else None).collect()
+    vocab = bpe.load(vocabulary)
+    several = [w["text"] for w in windows if w["text"].count(chat.START) > 1]
+    assert len(several) > 3
+    assert max(len(vocab.encode(text)) for text in several) <= 700
+
+
 def test_repeated_rows_and_empty_tables(conversations):
     twice = chat.round_trip(conversations.union(conversations)).collect()
     assert {r["conv_id"]: r["n_turns"] for r in twice} == {c: 2 * len(t) for c, t in TALKS.items()}
