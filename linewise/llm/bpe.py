@@ -27,10 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.corpus import read_table
+from linewise.llm.wordbytes import slices
 
 #: Split pattern of the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts that are decoded before they are handed on.
+DECODED_ROWS = 500
+
 STABLE = re.compile(r"(?<=\S)[ \n]")
 
 
@@ -121,7 +125,7 @@ def encode(text: Column, vocabulary: bytes, piece_chars: int = 1 << 15) -> Colum
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = load(shared.value)
-        for texts in batches:
+        for texts in (part for batch in batches for part in slices(batch)):
             rows = [encode_text(t.as_py() or "", vocab, piece_chars) for t in texts]
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint32), *rows]).astype(np.int32))
@@ -136,7 +140,7 @@ def decode(ids: Column, vocabulary: bytes, piece_tokens: int = 1 << 14) -> Colum
     @F.arrow_udf("binary")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = load(shared.value)
-        for rows in batches:
+        for rows in (batch.slice(k, DECODED_ROWS) for batch in batches for k in range(0, len(batch), DECODED_ROWS)):
             tokens, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
             yield pa.array([decode_tokens(tokens[a:b], vocab, piece_tokens) for a, b in zip(ends, ends[1:])], pa.binary())
 
