@@ -164,3 +164,7 @@ def test_order_of_sentences_matters(spark, documents, stored):
     rows = licences.document_licences(spark, stored(documents=documents([f"{keep}\n\n{grant}"]))).collect()
     assert rows[0]["sentence_ids"] == ["mit-keep-notice", "mit-grant"]
     assert rows[0]["licences"] == []
+
+
+def test_empty_table(spark, documents, stored):
+    assert licences.document_licences(spark, stored(documents=documents([]))).count() == 0

@@ -4,6 +4,7 @@ import random
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
+from pyspark.sql import functions as F
 
 from linewise.llm import secrets
 from tests.llm.conftest import ODD, prose, sha
@@ -26,6 +27,62 @@ def test_known_shapes():
     assert found("secret = " + "ab12" * 5) == [("assign", "ab12" * 5), ("hex", "ab12" * 5)]
 
 
+def runs(text, alphabet, least):
+    """Maximal runs of characters of ``alphabet``, found one character at a time."""
+    start = None
+    for i, c in enumerate(text + "\0"):
+        if c in alphabet:
+            start = i if start is None else start
+        elif start is not None:
+            if i - start >= least:
+                yield start, i
+            start = None
+
+
+def assignments(text):
+    """Assignments found by trying every place and every name, longest name first."""
+    value, i = set(ascii_lowercase + ascii_uppercase + digits + "+/_.=-"), 0
+    while i < len(text):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            at = i + len(name)
+            if text[i:at].lower() != name:
+                continue
+            at += text[at : at + 1] in ("'", '"')
+            while text[at : at + 1] == " ":
+                at += 1
+            if text[at : at + 1] not in ("=", ":"):
+                continue
+            at += 1
+            while text[at : at + 1] == " ":
+                at += 1
+            at += text[at : at + 1] in ("'", '"')
+            end = at
+            while end < len(text) and text[end] in value:
+                end += 1
+            if end > at:
+                if end - at >= 12:
+                    yield i, end
+                i = end - 1
+                break
+        i += 1
+
+
+def test_known_shapes_equal_a_plain_search():
+    r = random.Random(5)
+    parts = ["password", "Secret", "api-key", "API_KEY", "apikey", "token", " ", " ", ":", "=", "'", '"', "é", ".", "AKIA", "AKI"]
+    parts += ["0123456789", "abcdef", "XYZ", "A1B2C3D4E5F6G7", "deadbeef", "zz-top"]
+    n = 0
+    for _ in range(4000):
+        text = "".join(r.choices(parts, k=r.randint(1, 14)))
+        want = [("assign", *s) for s in assignments(text)] + [("hex", *s) for s in runs(text, digits + "abcdef", 16)]
+        for a, b in runs(text, ascii_uppercase + digits, 5):
+            key = text.find("AKIA", a, b)
+            want += [("access", key, b)] if key >= 0 and b - key >= 18 else []
+        n += len(want)
+        assert sorted(s[:3] for s in secrets.find_secrets(text) if s[0] != "entropy") == sorted(want), text
+    assert n > 500
+
+
 def test_entropy_finds_random_strings_and_leaves_text_alone():
     assert found(f"see {RANDOM} here") == [("entropy", RANDOM)]
     harmless = [
@@ -84,6 +141,13 @@ def test_masking_keeps_the_rest(documents):
     assert [got[i + 1] for i in range(len(ODD))] == ODD
 
 
+def test_empty_table_and_clashing_columns(spark, documents, stored):
+    assert secrets.document_secrets(spark, stored(documents=documents([]))).count() == 0
+    extra = {name: F.lit("x") for name in ("spans", "value", "kind", "start", "words", "ids")}
+    masked = secrets.without_secrets(documents([f"a {KEY}"]).withColumns(extra)).first().asDict()
+    assert masked["text"] == "a [secret]" and {masked[name] for name in extra} == {"x"}
+
+
 def test_table(spark, documents, stored):
     rows = secrets.document_secrets(spark, stored(documents=documents([f"é {KEY}", *ODD]))).collect()
     first = next(r for r in rows if r["doc_id"] == 0)

@@ -53,5 +53,6 @@ def test_counts_of_a_table(spark, documents, stored):
         assert tuple(r[1:]) == (len(text.encode()), n, n > 512)
 
 
-def test_empty_table(documents, vocabulary):
+def test_empty_table(spark, documents, stored, vocabulary):
+    assert token_counts.document_token_counts(spark, stored(documents=documents([]))).count() == 0
     assert documents([]).select(bpe.encode(F.col("text"), vocabulary)).count() == 0
