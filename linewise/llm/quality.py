@@ -101,18 +101,26 @@ def order_rules(docs: DataFrame, rules: Mapping[str, Rule], sample_rows: int = 2
     """Rule names by rejection per cost, both measured on the first ``sample_rows`` texts.
 
     One task reads just enough of the first partitions for the sample. Each
-    rule then runs alone over the cached rows and is timed.
+    rule then runs alone over the cached rows and is timed. What the same job
+    takes with a rule that does nothing is not part of the rule's cost. The
+    first run of a rule compiles it, so the faster of two counts.
     """
     sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).coalesce(1).limit(sample_rows)
     sample = sample.withColumn("words", words_of(F.col("text"))).persist()
+
+    def seconds(reject: Column) -> float:
+        runs = []
+        for _ in range(2):
+            began = time.perf_counter()
+            sample.agg(F.count_if(reject)).first()
+            runs.append(time.perf_counter() - began)
+        return min(runs)
+
     try:
         columns = {name: rule(F.col("text"), F.col("words")) for name, rule in rules.items()}
         rejected = sample.agg(*[F.count_if(reject).alias(name) for name, reject in columns.items()]).first()
-        cost = {}
-        for name, reject in columns.items():
-            began = time.perf_counter()
-            sample.agg(F.count_if(reject)).first()
-            cost[name] = time.perf_counter() - began
+        idle = seconds(F.col("text").isNull() | F.col("words").isNull())
+        cost = {name: max(seconds(reject) - idle, 1e-3) for name, reject in columns.items()}
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda name: (-rejected[name] / cost[name], cost[name]))

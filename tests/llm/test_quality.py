@@ -51,3 +51,14 @@ def test_extra_columns_and_empty_tables(documents):
     docs = documents(TEXTS).withColumn("words", F.lit(1)).withColumn("row", F.lit(2))
     assert quality.keep_good_texts(docs).columns == docs.columns
     assert quality.keep_good_texts(docs.where("false")).count() == 0
+
+
+def test_a_cheap_rule_runs_before_a_costly_one_that_rejects_as_much(documents):
+    def cheap(text, words):
+        return F.size(words) < 50
+
+    def costly(text, words):
+        return (quality.repeated_words(words) < 0) | (F.size(words) < 50)
+
+    docs = documents([prose(i, 400 if i % 4 else 20) for i in range(400)])
+    assert quality.order_rules(docs, {"costly": costly, "cheap": cheap}) == ["cheap", "costly"]
