@@ -7,21 +7,23 @@ result does not depend on how arrivals are batched, and re-applying a batch
 changes nothing.
 
 The table is stored by the day of ``timestamp``. A batch writes only the
-days its keys fall in, as a new version of those days; late rows touch old
-days, everything else stays as written, and no stored file is replaced.
+rows that it inserts or replaces, as a new version; everything else stays as
+written, and no stored file is replaced. Readers take the latest row of every
+key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.functions import hour_number
 from linewise.operators import oee
+from linewise.operators.joins import small_side
 from linewise.schema import READINGS_COLUMNS, READINGS_SCHEMA
-from linewise.session import commit_version, materialize, new_version, read_if_present
+from linewise.session import commit_version, new_version, read_if_present
 from linewise.sources import conform
 
 KEY = ("machine_id", "timestamp")
@@ -44,25 +46,34 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", F.to_date("timestamp"))
 
 
-def read_current(spark: SparkSession, table_path: str, days: list | None = None) -> DataFrame | None:
-    """The table as it stands: for every day, the rows of its newest complete version.
+def _stored(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The rows of every complete version, or None when there is none.
 
     A version counts once it is logged as complete, so what an interrupted
-    write left behind is never read. None when no version is complete.
+    write left behind is never read.
     """
     complete = read_if_present(spark, f"{table_path}/_commits")
     if complete is None:
         return None
-    stored = spark.read.parquet(table_path)
-    if days is not None:
-        stored = stored.where(F.col("day").isin(days))
-    versions = stored.select("day", "version").distinct().join(F.broadcast(complete), "version", "left_semi")
-    newest = versions.groupBy("day").agg(F.max("version").alias("version"))
-    return stored.join(F.broadcast(newest), ["day", "version"], "left_semi").drop("version")
+    return spark.read.parquet(table_path).join(F.broadcast(complete), "version", "left_semi")
+
+
+def _of_touched(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``stored`` rows that share all columns of ``touched``, a small table with a ``day``."""
+    days = [r["day"] for r in touched.select("day").distinct().collect()]
+    return stored.where(F.col("day").isin(days)).join(touched, touched.columns, "left_semi")
+
+
+def read_current(spark: SparkSession, table_path: str, touched: DataFrame | None = None) -> DataFrame | None:
+    """The table as it stands: the latest row of every key, of the ``touched`` machine-days only if given."""
+    stored = _stored(spark, table_path)
+    if stored is None:
+        return None
+    return latest_per_key((stored if touched is None else _of_touched(stored, touched)).drop("version"))
 
 
 def write_days(rows: DataFrame, table_path: str) -> None:
-    """Store ``rows`` as the newest version of their days."""
+    """Store ``rows`` by day as a new version."""
     version, folder = new_version(table_path)
     rows.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(folder)
     commit_version(rows.sparkSession, table_path, version)
@@ -71,48 +82,44 @@ def write_days(rows: DataFrame, table_path: str) -> None:
 def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, label: str) -> dict[str, int]:
     """Upsert one batch of arrivals into the table at ``table_path``.
 
-    The days the batch touches are written again, merged, as a new version
-    (``version=<n>/day=<d>``), which is logged once it is complete; readers take
-    each day's newest logged version, so nothing stored is deleted or rewritten
-    in place, and a batch whose write was interrupted can be applied again. A batch that changes no
-    row, such as one applied before, writes no version. Rejected rows go to
-    ``<table_path>_quarantine/batch=<label>``. Returns counts of valid,
-    rejected, inserted and replaced rows.
+    The rows that the batch inserts or replaces are written as a new version
+    (``version=<n>/day=<d>``), which is logged once it is complete. Nothing stored
+    is deleted or rewritten, and a batch whose write was interrupted can be
+    applied again. A batch that changes no row, such as one applied before, logs
+    no version. Rejected rows go to ``<table_path>_quarantine/batch=<label>``.
+    Returns counts of valid, rejected, inserted and replaced rows.
+
+    Only stored keys of the machine-hours that the batch touches are compared
+    with it, so a batch costs what it brings, not what is stored.
     """
-    version = time.time_ns()
-    # Counts are gathered while the batch is written and merged, not by extra scans.
-    seen_rejected, seen_valid = Observation(f"rejected_{version}"), Observation(f"valid_{version}")
+    version, folder = new_version(table_path)
+    # Counts are gathered while the rows are written, not by extra scans.
+    seen_rejected, seen_valid, seen_changed = (Observation(f"{n}_{version}") for n in ("rejected", "valid", "changed"))
     quarantine = f"{table_path}_quarantine/batch={label}/version={version}"
     conform.quarantine_readings(batch).observe(seen_rejected, F.count(F.lit(1)).alias("n")).write.mode(
         "errorifexists"
     ).parquet(quarantine)
-    rejected = int(seen_rejected.get["n"])
-    valid = conform.loaded_readings(batch).select(*MERGED_COLUMNS).observe(seen_valid, F.count(F.lit(1)).alias("n"))
-    incoming = materialize(_with_day(latest_per_key(valid)))
-    n_valid = int(seen_valid.get["n"])
-    days = [r["day"] for r in incoming.select("day").distinct().collect()]
-    if not days:
-        return {"valid": n_valid, "rejected": rejected, "inserted": 0, "replaced": 0}
-    stored = read_current(spark, table_path, days)
+    counts = {"valid": 0, "rejected": int(seen_rejected.get["n"]), "inserted": 0, "replaced": 0}
+    valid = conform.loaded_readings(batch).select(*MERGED_COLUMNS)
+    hour = hour_number("timestamp").alias("hour")
+    touched = small_side(_with_day(valid).select("machine_id", "day", hour).distinct())
+    if touched.isEmpty():
+        return counts
+
+    incoming = latest_per_key(valid.observe(seen_valid, F.count(F.lit(1)).alias("n")))
+    stored = _stored(spark, table_path)
     if stored is None:
-        merged, inserted, replaced = incoming, incoming.count(), 0
+        changed = incoming.withColumn("_old", F.lit(None))
     else:
-        old = stored.select(*KEY, F.struct(*_RANKED).alias("_old"))
-        new = incoming.select(*KEY, F.struct(*_RANKED).alias("_new"))
-        stats = (
-            new.join(old, list(KEY), "left")
-            .agg(
-                F.count(F.when(F.col("_old").isNull(), 1)).alias("inserted"),
-                F.count(F.when(F.col("_old").isNotNull() & (F.col("_new") > F.col("_old")), 1)).alias("replaced"),
-            )
-            .first()
-        )
-        merged = _with_day(latest_per_key(stored.drop("day").unionByName(incoming.drop("day"))))
-        inserted, replaced = int(stats["inserted"]), int(stats["replaced"])
-    if not inserted + replaced:
-        return {"valid": n_valid, "rejected": rejected, "inserted": 0, "replaced": 0}
-    write_days(merged.select(*MERGED_COLUMNS, "day"), table_path)
-    return {"valid": n_valid, "rejected": rejected, "inserted": inserted, "replaced": replaced}
+        old = _of_touched(stored.select(*KEY, *_RANKED, "day", hour), touched).groupBy(*KEY).agg(F.max(F.struct(*_RANKED)).alias("_old"))
+        changed = incoming.join(old, list(KEY), "left").where(F.col("_old").isNull() | (F.struct(*_RANKED) > F.col("_old")))
+    new = F.col("_old").isNull()
+    changed = changed.observe(seen_changed, F.count_if(new).alias("inserted"), F.count_if(~new).alias("replaced"))
+    _with_day(changed.select(*MERGED_COLUMNS)).write.mode("errorifexists").partitionBy("day").parquet(folder)
+    counts |= {"valid": int(seen_valid.get["n"]), **{k: int(n) for k, n in seen_changed.get.items()}}
+    if counts["inserted"] + counts["replaced"]:
+        commit_version(spark, table_path, version)
+    return counts
 
 
 def arrival_days(readings: DataFrame) -> list[dt.date]:
@@ -161,24 +168,23 @@ FIGURES_SCHEMA = (
 def publish_oee(spark: SparkSession, batch: DataFrame, table_path: str, arrived_on: dt.date) -> None:
     """Bring the stored OEE figures up to date after ``batch`` was merged into the table.
 
-    The days the batch touches are computed again and written as a new
+    The machine-days the batch touches are computed again and written as a new
     version below ``<table_path>_oee``. Every row keeps the figures it
     replaces and says whether it ``restated`` published ones. After a failure,
     apply and publish the same batch again before the next one.
     """
-    days = [r["day"] for r in _with_day(conform.loaded_readings(batch)).select("day").distinct().collect()]
-    if not days:
+    touched = small_side(_with_day(conform.loaded_readings(batch)).select("machine_id", "day").distinct())
+    if touched.isEmpty():
         return
     figures = f"{table_path}_oee"
-    after = oee.oee_daily(read_current(spark, table_path, days)).select(
+    after = oee.oee_daily(read_current(spark, table_path, touched)).select(
         "machine_id", "day", *[F.col(c).alias(f"{c}_after") for c in FIGURES]
     )
-    published = read_current(spark, figures, days)
+    published = _stored(spark, figures)
     if published is None:
-        published = spark.createDataFrame([], FIGURES_SCHEMA)
-    before = published.select(
-        "machine_id", "day", F.lit(True).alias("published"), *[F.col(f"{c}_after").alias(f"{c}_before") for c in FIGURES]
-    )
+        published = spark.createDataFrame([], f"{FIGURES_SCHEMA}, version long")
+    newest = F.max_by(F.struct(*[F.col(f"{c}_after").alias(f"{c}_before") for c in FIGURES]), "version").alias("newest")
+    before = published.groupBy("machine_id", "day").agg(newest).select("machine_id", "day", F.lit(True).alias("published"), "newest.*")
     same = F.lit(True)
     for c in FIGURES:
         same &= F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))

@@ -146,6 +146,13 @@ def test_an_interrupted_upsert_loses_nothing(spark, make_readings, folder):
     assert sorted(r["msg_id"] for r in merge.read_merged(spark, path).collect()) == list(range(110))
 
 
+def test_a_late_reading_is_stored_without_its_day(spark, make_readings, folder):
+    path = f"{folder}/late"
+    rows = [reading(i, msg_id=i) for i in range(50)]
+    merge.merge_by_arrival_day(spark, make_readings([*rows, reading(60, msg_id=60, received_delay_s=86400)]), path)
+    assert spark.read.parquet(path).count() == merge.read_merged(spark, path).count() == 51
+
+
 def test_facts_are_stored_as_they_are_numbered(spark, make_readings, folder, monkeypatch):
     from linewise.plans import load
 
