@@ -33,19 +33,12 @@ def hour_states(rows: DataFrame) -> DataFrame:
 
     ``steady`` says that the hour has no other status.
     """
-    position = F.struct(*_POSITION)
-    tops = rows.groupBy("machine_id", "hour", "status").agg(F.max(F.struct(*_POSITION, "plant_id", *SENSORS)).alias("last"))
-    # One row per machine, hour and status: the latest is the current one, the next ends the time before it.
-    newest_first = Window.partitionBy("machine_id", "hour").orderBy(F.desc("last"))
-    current = (
-        tops.withColumn("cut", F.lead(F.struct(*[f"last.{c}" for c in _POSITION])).over(newest_first))
-        .withColumn("rank", F.row_number().over(newest_first))
-        .where("rank = 1")
-        .select(F.col("machine_id").alias("machine"), F.col("hour").alias("at_hour"), "last", "cut")
-    )
-    same = F.col("machine_id").eqNullSafe(F.col("machine")) & (F.col("hour") == F.col("at_hour"))
+    position, in_hour = F.struct(*_POSITION), Window.partitionBy("machine_id", "hour")
+    seen = rows.withColumn("last", F.max(F.struct(*_POSITION, "plant_id", *SENSORS)).over(in_hour))
+    # The latest reading with another status ends the time before the current one.
+    other = ~F.col("status").eqNullSafe(F.col("last.status"))
     return (
-        rows.join(current, same)
+        seen.withColumn("cut", F.max(F.when(other, position)).over(in_hour))
         .where(F.col("cut").isNull() | (position > F.col("cut")))
         .groupBy("machine_id", "hour", "last")
         .agg(F.min("timestamp").alias("status_since"), F.max(F.col("cut").isNull()).alias("steady"))

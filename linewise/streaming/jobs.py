@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linewise.functions import hour_number, rnd
 from linewise.operators import alerts as al
 from linewise.operators import board, oee, spc
-from linewise.operators.joins import bounded_broadcast
+from linewise.operators.joins import bounded_broadcast, small_side
 from linewise.operators.sequence import chunk_runs, stitch_runs
 from linewise.schema import DOWN, READINGS_SCHEMA
 from linewise.session import commit_version, new_version
@@ -179,41 +179,45 @@ def read_cycle_time_hourly(spark: SparkSession, paths: StreamPaths) -> DataFrame
     return oee.cycle_times(oee.hourly_groups(sums))
 
 
-def _stored_hours(spark: SparkSession, folder: str, hours: list[int]) -> DataFrame:
-    """All rows so far of the given hours, with the number of ``copies`` of each.
+def _counted(stored: DataFrame) -> DataFrame:
+    """Equal stored rows as one, with their number of ``copies``.
 
     A failed attempt at a batch may have left some of its rows beside those
     of the attempt that completed; both hold a row with the same number of
-    copies, so the larger number per batch is the true one.
+    copies, so the larger number per batch is the true one. Dealing the rows by
+    machine-hour first serves these sums and all that follows from them.
     """
-    stored = spark.read.option("basePath", folder).parquet(*[f"{folder}/hour={h}" for h in hours])
     row = [c for c in stored.columns if c not in ("batch_id", "copies")]
-    return stored.groupBy(*row, "batch_id").agg(F.max("copies").alias("copies")).groupBy(*row).agg(F.sum("copies").alias("copies"))
+    dealt = stored.repartition("machine_id", "hour")
+    return dealt.groupBy(*row, "batch_id").agg(F.max("copies").alias("copies")).groupBy(*row).agg(F.sum("copies").alias("copies"))
 
 
-def _start_hours(rows: DataFrame, paths: StreamPaths, name: str, build, available_now: bool) -> StreamingQuery:
+#: Partitions of the machine-hours that a micro-batch touches: a small table.
+TOUCHED_PARTS = 8
+
+
+def _start_hours(rows: DataFrame, paths: StreamPaths, name: str, build, available_now: bool, count: bool = False) -> StreamingQuery:
     """Store arriving ``rows`` by ``hour``, and ``build`` the result of every machine-hour they touch anew.
 
     What a late row changes depends on the order of all rows around it, so no
     running sum can stand for them. A machine-hour is small, and only those
-    that a micro-batch touches are read again.
+    that a micro-batch touches leave the scan of the stored hours: late rows
+    reach back to many hours, but to few machines in each. ``count`` stores
+    equal rows once, with their number of ``copies``.
     """
     spark, arrived_dir = rows.sparkSession, paths.out(f"{name}_rows")
     append_results = _append_changes(paths.out(name))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("copies")).persist()
-        try:
-            touched = arrived.select("machine_id", "hour").distinct()
-            hours = [r["hour"] for r in touched.select("hour").distinct().collect()]
-            again = arrived
-            if hours:
-                labelled = arrived.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                labelled.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(arrived_dir)
-                again = _stored_hours(spark, arrived_dir, hours).join(touched, ["machine_id", "hour"], "left_semi")
-            append_results(build(again), batch_id)
-        finally:
-            arrived.unpersist()
+        touched = small_side(batch.select("machine_id", "hour").distinct().coalesce(TOUCHED_PARTS))
+        hours = [r["hour"] for r in touched.select("hour").distinct().collect()]
+        arrived = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("copies")) if count else batch
+        again = arrived = arrived.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if hours:
+            arrived.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(arrived_dir)
+            stored = spark.read.schema(arrived.schema).option("basePath", arrived_dir).parquet(*[f"{arrived_dir}/hour={h}" for h in hours])
+            again = stored.join(touched, ["machine_id", "hour"], "left_semi")
+        append_results(build(_counted(again) if count else again), batch_id)
 
     w = rows.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint(name))
     return _trigger(w, available_now).start()
@@ -233,7 +237,7 @@ def start_downtime_events(stream: DataFrame, paths: StreamPaths, available_now:
     """Maintain the runs of DOWN rows of every machine-hour as readings arrive, late ones included."""
     down = F.coalesce(F.col("status") == DOWN, F.lit(False)).alias("is_down")
     rows = timed_readings(stream).select("machine_id", hour_number("timestamp").alias("hour"), "timestamp", "msg_id", down)
-    return _start_hours(rows, paths, "downtime_events", lambda r: chunk_runs(r, "is_down", chunk="hour"), available_now)
+    return _start_hours(rows, paths, "downtime_events", lambda r: chunk_runs(r, "is_down", chunk="hour"), available_now, count=True)
 
 
 def read_downtime_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:

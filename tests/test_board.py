@@ -55,3 +55,8 @@ def test_status_lasts_across_hours(make_readings):
 def test_readings_that_share_a_message_id_keep_their_machine(make_readings):
     board = _board(make_readings([reading(1, status="DOWN", msg_id=7), reading(1, status="RUNNING", msg_id=7)]))
     assert board["M1"]["last_seen"] == _at(1)
+
+
+def test_readings_are_shuffled_once(make_readings):
+    plan = hour_states(states(make_readings([reading(0)])))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
