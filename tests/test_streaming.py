@@ -127,3 +127,9 @@ def test_stoppages_survive_an_unfinished_attempt(spark, landed):
     late_rows = spark.read.parquet(rows_dir).where(f"batch_id >= {next_batch}")
     assert late_rows.agg({"batch_id": "max"}).first()[0] == next_batch
     assert _bag(sj.read_downtime_events(spark, paths)) == _bag(downtime.downtime_events(readings))
+
+
+def test_touched_hours_are_shuffled_once(spark, make_readings):
+    rows = make_readings([reading(0)]).selectExpr("machine_id", "msg_id AS hour", "timestamp", "msg_id", "status = 'DOWN' AS is_down", "units_produced AS copies", "good_units AS batch_id")
+    runs = sj.chunk_runs(sj._counted(rows), "is_down", chunk="hour")
+    assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
