@@ -9,26 +9,33 @@ changes nothing.
 The table is stored by the day of ``timestamp``. A batch writes only the
 rows that it inserts or replaces, as a new version; everything else stays as
 written, and no stored file is replaced. Readers take the latest row of every
-key.
+key. A row keeps the figures of the row it replaced, so sums over the table
+can be brought up to date from the new rows alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linewise.functions import hour_number
 from linewise.operators import oee
 from linewise.operators.joins import small_side
-from linewise.schema import READINGS_COLUMNS, READINGS_SCHEMA
+from linewise.schema import READINGS_COLUMNS, READINGS_SCHEMA, RUNNING
 from linewise.session import commit_version, new_version, read_if_present
 from linewise.sources import conform
 
 KEY = ("machine_id", "timestamp")
 MERGED_COLUMNS = ("machine_id", "timestamp", *[c for c in READINGS_COLUMNS if c not in KEY])
 _RANKED = ("received_at", "msg_id")
+#: What OEE counts of a row, kept as ``replaced`` in the row that takes its place.
+COUNTED = ("status", "planned", "units_produced", "good_units", "ideal_cycle_time_sec")
+STORED_SCHEMA = T.StructType(
+    [READINGS_SCHEMA[c] for c in MERGED_COLUMNS] + [T.StructField("replaced", T.StructType([READINGS_SCHEMA[c] for c in COUNTED]))]
+)
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -55,7 +62,7 @@ def _stored(spark: SparkSession, table_path: str) -> DataFrame | None:
     complete = read_if_present(spark, f"{table_path}/_commits")
     if complete is None:
         return None
-    return spark.read.parquet(table_path).join(F.broadcast(complete), "version", "left_semi")
+    return spark.read.schema(STORED_SCHEMA).parquet(table_path).join(F.broadcast(complete), "version", "left_semi")
 
 
 def _of_touched(stored: DataFrame, touched: DataFrame) -> DataFrame:
@@ -64,21 +71,6 @@ def _of_touched(stored: DataFrame, touched: DataFrame) -> DataFrame:
     return stored.where(F.col("day").isin(days)).join(touched, touched.columns, "left_semi")
 
 
-def read_current(spark: SparkSession, table_path: str, touched: DataFrame | None = None) -> DataFrame | None:
-    """The table as it stands: the latest row of every key, of the ``touched`` machine-days only if given."""
-    stored = _stored(spark, table_path)
-    if stored is None:
-        return None
-    return latest_per_key((stored if touched is None else _of_touched(stored, touched)).drop("version"))
-
-
-def write_days(rows: DataFrame, table_path: str) -> None:
-    """Store ``rows`` by day as a new version."""
-    version, folder = new_version(table_path)
-    rows.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(folder)
-    commit_version(rows.sparkSession, table_path, version)
-
-
 def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, label: str) -> dict[str, int]:
     """Upsert one batch of arrivals into the table at ``table_path``.
 
@@ -109,13 +101,15 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, label: s
     incoming = latest_per_key(valid.observe(seen_valid, F.count(F.lit(1)).alias("n")))
     stored = _stored(spark, table_path)
     if stored is None:
-        changed = incoming.withColumn("_old", F.lit(None))
+        changed = incoming.withColumn("replaced", F.lit(None).cast(STORED_SCHEMA["replaced"].dataType))
     else:
-        old = _of_touched(stored.select(*KEY, *_RANKED, "day", hour), touched).groupBy(*KEY).agg(F.max(F.struct(*_RANKED)).alias("_old"))
-        changed = incoming.join(old, list(KEY), "left").where(F.col("_old").isNull() | (F.struct(*_RANKED) > F.col("_old")))
-    new = F.col("_old").isNull()
+        old = _of_touched(stored.select(*KEY, *_RANKED, *COUNTED, "day", hour), touched)
+        old = old.groupBy(*KEY).agg(F.max(F.struct(*_RANKED, F.struct(*COUNTED).alias("replaced"))).alias("_old"))
+        later = F.struct(*_RANKED) > F.struct(*[F.col(f"_old.{c}") for c in _RANKED])
+        changed = incoming.join(old, list(KEY), "left").where(F.col("_old").isNull() | later).select(*MERGED_COLUMNS, "_old.replaced")
+    new = F.col("replaced").isNull()
     changed = changed.observe(seen_changed, F.count_if(new).alias("inserted"), F.count_if(~new).alias("replaced"))
-    _with_day(changed.select(*MERGED_COLUMNS)).write.mode("errorifexists").partitionBy("day").parquet(folder)
+    _with_day(changed).write.mode("errorifexists").partitionBy("day").parquet(folder)
     counts |= {"valid": int(seen_valid.get["n"]), **{k: int(n) for k, n in seen_changed.get.items()}}
     if counts["inserted"] + counts["replaced"]:
         commit_version(spark, table_path, version)
@@ -153,8 +147,10 @@ def merge_by_arrival_day(spark: SparkSession, readings: DataFrame, table_path: s
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged table, one row per key, in readings column order."""
-    stored = read_current(spark, table_path)
-    return (spark.createDataFrame([], READINGS_SCHEMA) if stored is None else stored).select(*MERGED_COLUMNS)
+    stored = _stored(spark, table_path)
+    if stored is None:
+        return spark.createDataFrame([], READINGS_SCHEMA).select(*MERGED_COLUMNS)
+    return latest_per_key(stored.select(*MERGED_COLUMNS)).select(*MERGED_COLUMNS)
 
 
 #: Published OEE figures whose changes are logged.
@@ -165,45 +161,83 @@ FIGURES_SCHEMA = (
 )
 
 
-def publish_oee(spark: SparkSession, batch: DataFrame, table_path: str, arrived_on: dt.date) -> None:
-    """Bring the stored OEE figures up to date after ``batch`` was merged into the table.
+def _changes(rows: DataFrame) -> DataFrame:
+    """What stored ``rows`` add to the sums of every machine-day, less what the rows they replaced had added.
 
-    The machine-days the batch touches are computed again and written as a new
-    version below ``<table_path>_oee``. Every row keeps the figures it
-    replaces and says whether it ``restated`` published ones. After a failure,
-    apply and publish the same batch again before the next one.
+    The sums are kept by ideal cycle: the largest one counts, and it falls when
+    the last row that has it is replaced.
     """
-    touched = small_side(_with_day(conform.loaded_readings(batch)).select("machine_id", "day").distinct())
-    if touched.isEmpty():
-        return
-    figures = f"{table_path}_oee"
-    after = oee.oee_daily(read_current(spark, table_path, touched)).select(
-        "machine_id", "day", *[F.col(c).alias(f"{c}_after") for c in FIGURES]
+
+    def counted(sign: int, of: str) -> Column:
+        return F.struct(F.lit(sign).alias("sign"), *[F.col(f"{of}{c}").alias(c) for c in COUNTED])
+
+    both = F.array(counted(1, ""), F.when(F.col("replaced").isNotNull(), counted(-1, "replaced.")))
+    sums = [F.sum("sign").alias("n"), F.sum(F.when(F.col("status") == RUNNING, F.col("sign")).otherwise(0)).alias("running")]
+    for c in ("planned", "units_produced", "good_units"):
+        sums.append(F.coalesce(F.sum(F.col("sign") * F.col(c)), F.lit(0)).alias(c))
+        sums.append(F.sum(F.when(F.col(c).isNotNull(), F.col("sign")).otherwise(0)).alias(f"{c}_n"))
+    signed = rows.select("machine_id", "day", F.inline(F.array_compact(both)))
+    return signed.groupBy("machine_id", "day", F.col("ideal_cycle_time_sec").alias("ideal")).agg(*sums)
+
+
+def _machine_days(changes: DataFrame, *keys: str) -> DataFrame:
+    """The sums of ``oee.machine_days`` from all changes of a machine-day; a sum without a value is NULL."""
+    by_ideal = changes.groupBy(*keys, "ideal").agg(*[F.sum(c).alias(c) for c in changes.columns if c not in (*keys, "ideal")])
+
+    def total(c: str) -> Column:
+        return F.when(F.sum(f"{c}_n") > 0, F.sum(c))
+
+    return by_ideal.groupBy(*keys).agg(
+        F.when(F.sum("running") > 0, F.sum("running")).alias("running_min"),
+        total("planned").alias("planned_min"),
+        total("units_produced").alias("total_units"),
+        total("good_units").alias("good_units"),
+        F.max(F.when(F.col("n") > 0, F.col("ideal"))).alias("ideal"),
     )
-    published = _stored(spark, figures)
-    if published is None:
-        published = spark.createDataFrame([], f"{FIGURES_SCHEMA}, version long")
-    newest = F.max_by(F.struct(*[F.col(f"{c}_after").alias(f"{c}_before") for c in FIGURES]), "version").alias("newest")
-    before = published.groupBy("machine_id", "day").agg(newest).select("machine_id", "day", F.lit(True).alias("published"), "newest.*")
-    same = F.lit(True)
-    for c in FIGURES:
-        same &= F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
-    current = after.join(before, ["machine_id", "day"], "left").select(
+
+
+def publish_oee(spark: SparkSession, table_path: str, arrived_on: dt.date) -> None:
+    """Bring the stored OEE figures up to date with the rows merged into the table since they were last published.
+
+    The new rows change the sums of their machine-days, which are kept below
+    ``<table_path>_oee_sums``; no older row is read again. The figures of these
+    machine-days are written as a new version below ``<table_path>_oee``. Every
+    row keeps the figures it replaces and says whether it ``restated``
+    published ones. What an interrupted run merged is published by the next one.
+    """
+    figures, sums = f"{table_path}_oee", f"{table_path}_oee_sums"
+    merged, complete = _stored(spark, table_path), read_if_present(spark, f"{figures}/_commits")
+    earlier = [] if complete is None else [r["version"] for r in complete.collect()]
+    merged = merged if merged is None else merged.where(F.col("version") > max(earlier, default=0))
+    if merged is None or merged.isEmpty():
+        return
+    version, folder = new_version(figures)
+    _changes(merged).write.mode("errorifexists").partitionBy("day").parquet(f"{sums}/version={version}")
+    stored = spark.read.parquet(sums).where(F.col("version").isin(*earlier, version))
+    latest = stored.where(F.col("version") == version)
+    days = [r["day"] for r in latest.select("day").distinct().collect()]
+    touched = latest.select("machine_id", "day").distinct()
+    sides = F.when(F.col("version") == version, F.array(F.lit("after"))).otherwise(F.array(F.lit("before"), F.lit("after")))
+    changes = stored.where(F.col("day").isin(days)).join(touched, ["machine_id", "day"], "left_semi").withColumn("side", F.explode(sides))
+    ratios = oee.with_ratios(_machine_days(changes.drop("version"), "machine_id", "day", "side"))
+    of = {side: F.max(F.when(F.col("side") == side, F.struct(*FIGURES))) for side in ("before", "after")}
+    both = ratios.groupBy("machine_id", "day").agg(*[of[side].alias(side) for side in of])
+    current = both.select(
         F.lit(arrived_on).alias("arrived_on"),
         "machine_id",
         "day",
-        *[f"{c}_{side}" for c in FIGURES for side in ("before", "after")],
-        (F.col("published").isNotNull() & ~same).alias("restated"),
+        *[F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in FIGURES for side in of],
+        (F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("after"))).alias("restated"),
     )
-    write_days(current, figures)
+    current.write.mode("errorifexists").partitionBy("day").parquet(folder)
+    commit_version(spark, figures, version)
 
 
 def oee_restatements(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
     """Merge ``readings`` by arrival day and return every published OEE figure an arrival changed."""
     for d in arrival_days(readings):
-        batch = arrivals_of(readings, d)
-        apply_batch(spark, batch, table_path, label=d.isoformat())
-        publish_oee(spark, batch, table_path, d)
+        apply_batch(spark, arrivals_of(readings, d), table_path, label=d.isoformat())
+        publish_oee(spark, table_path, d)
     columns = [c.split()[0] for c in FIGURES_SCHEMA.split(", ")]
     complete = read_if_present(spark, f"{table_path}_oee/_commits")
     if complete is None:
