@@ -12,20 +12,19 @@ rule  values                       line
 4     this one and all 7 before    the centre
 ====  ===========================  ===============
 
-The values of a machine's sensor are numbered in order of time and cut into
-blocks of ``BLOCK`` numbers, each with the few values before it, so that no
-task needs a whole series. Runs that meet at block edges are joined last.
+The values of a machine's sensors are numbered in order of time, side by side,
+and cut into blocks of ``BLOCK`` numbers, each with the few values before it, so
+that no task needs a whole series. Runs that meet at block edges are joined last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.functions import day_of
+from linewise.functions import day_of, nan_to_null
 from linewise.operators.joins import small_side
-from linewise.operators.sequence import explode_range, positions
-from linewise.operators.spc import moments, running_readings, sensor_values
+from linewise.operators.spc import moments, running_readings
 from linewise.schema import SENSORS
 from linewise.session import materialize
 
@@ -35,34 +34,57 @@ LOOK_BACK = max(n for n, _, _ in RULES.values()) - 1
 #: A value must pass a line by more than this.
 MARGIN = 1e-6
 BLOCK = 100_000
+#: Values that one task sorts, about.
+TASK_VALUES = 1_500_000
 
 SERIES = ("machine_id", "sensor")
 RUN = (*SERIES, "rule", "side")
 
 
-def _passed_lines(readings: DataFrame) -> DataFrame:
-    """Every running value as the number of lines it lies beyond, negative below the centre."""
-    values = sensor_values(running_readings(readings), keep=("machine_id", "timestamp", "msg_id")).where("value IS NOT NULL")
-    stats = small_side(values.groupBy(*SERIES).agg(*moments(F.col("value"))).select(*SERIES, "mean", "sigma"))
-    away = F.col("value") - F.col("mean")
-    passed = sum((F.abs(away) > F.lit(float(k)) * F.col("sigma") + F.lit(MARGIN)).cast("int") for _, _, k in RULES.values())
-    return values.join(stats, list(SERIES)).select(*SERIES, "timestamp", "msg_id", (F.signum(away).cast("int") * passed).alias("passed"))
+def _passed_lines(values: DataFrame) -> DataFrame:
+    """Each sensor's value as the number of lines it lies beyond, negative below the centre."""
+    stats = small_side(values.groupBy("machine_id").agg(*[F.struct(*moments(F.col(s))).alias(f"_{s}") for s in SENSORS]))
+
+    def passed(s: str) -> Column:
+        away = F.col(s) - F.col(f"_{s}.mean")
+        lines = sum((F.abs(away) > F.lit(float(k)) * F.col(f"_{s}.sigma") + F.lit(MARGIN)).cast("int") for _, _, k in RULES.values())
+        return (F.signum(away).cast("int") * lines).cast("tinyint").alias(s)
+
+    return values.join(stats, "machine_id").select("machine_id", "timestamp", "msg_id", *map(passed, SENSORS))
 
 
 def _numbered(values: DataFrame) -> DataFrame:
-    """Values with their number ``pos`` in the series; copies are counted first, so a flood of them is spread."""
-    key = ("timestamp", "msg_id", "passed")
-    distinct = values.groupBy(*SERIES, day_of("timestamp").alias("day"), *key).agg(F.count(F.lit(1)).alias("copies"))
-    placed = positions(distinct, key, SERIES, (*SERIES, "day"))
-    last = F.col("first_pos") + F.col("copies") - 1
-    return explode_range(placed, F.col("first_pos"), last, 1, "pos", SERIES).select(*SERIES, "timestamp", "passed", "pos")
+    """Values by block, with their number ``pos`` in the series of their sensor.
+
+    Copies are counted first and written out within their block, so a flood of
+    them is spread. Each block also holds the ``LOOK_BACK`` values before it.
+    """
+    day = day_of("timestamp").alias("day")
+    days = values.groupBy("machine_id", day).agg(*[F.count(s).alias(f"n_{s}") for s in SENSORS])
+    earlier = Window.partitionBy("machine_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.sum(f"n_{s}").over(earlier), F.lit(0)).alias(f"before_{s}") for s in SENSORS]
+    days = materialize(days.select("machine_id", "day", sum(F.col(f"n_{s}") for s in SENSORS).alias("n"), *before))
+    tasks = (days.agg(F.sum("n")).first()[0] or 0) // TASK_VALUES
+
+    key = ("timestamp", "msg_id", *SENSORS)
+    distinct = _passed_lines(values).groupBy("machine_id", day, *key).agg(F.count(F.lit(1)).alias("copies"))
+    in_day = Window.partitionBy("machine_id", "day").orderBy(*key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = {f"last_{s}": F.sum(F.when(F.col(s).isNotNull(), F.col("copies")).otherwise(0)).over(in_day) for s in SENSORS}
+    placed = distinct.withColumns(last).join(days, ["machine_id", "day"])
+    each = [F.struct(F.lit(s).alias("sensor"), F.col(s).alias("passed"), (F.col(f"before_{s}") + F.col(f"last_{s}")).alias("last")) for s in SENSORS]
+    long = placed.select("machine_id", "timestamp", "copies", F.inline(F.array(*each))).where("passed IS NOT NULL")
+
+    first, last = F.col("last") - F.col("copies") + 1, F.col("last")
+    blocks = F.sequence(F.floor(first / BLOCK), F.floor((last + LOOK_BACK) / BLOCK))
+    dealt = long.select(*SERIES, "timestamp", "passed", "last", "copies", F.explode(blocks).alias("block"))
+    n = max(tasks, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    start = F.col("block") * BLOCK
+    numbers = F.sequence(F.greatest(first, start - LOOK_BACK), F.least(last, start + BLOCK - 1))
+    return dealt.repartition(n, *SERIES, "block").select(*SERIES, "timestamp", "passed", "block", F.explode(numbers).alias("pos"))
 
 
 def _completed(numbered: DataFrame) -> DataFrame:
     """One row per value, rule and side that it completes."""
-    block = F.floor(F.col("pos") / BLOCK)
-    needed = F.when(F.col("pos") % BLOCK >= BLOCK - LOOK_BACK, F.array(block, block + 1)).otherwise(F.array(block))
-    rows = numbered.withColumn("block", F.explode(needed))
     in_order = Window.partitionBy(*SERIES, "block").orderBy("pos")
     done = []
     for rule, (values, least, sigmas) in RULES.items():
@@ -71,13 +93,14 @@ def _completed(numbered: DataFrame) -> DataFrame:
         for side, beyond in (("HIGH", F.col("passed") >= lines), ("LOW", F.col("passed") <= -lines)):
             hit = beyond & (F.count_if(beyond).over(recent) >= least) if values > 1 else beyond
             done.append(F.when(hit, F.struct(F.lit(rule).alias("rule"), F.lit(side).alias("side"))))
-    found = rows.withColumn("done", F.array_compact(F.array(*done))).where(block == F.col("block"))
+    found = numbered.withColumn("done", F.array_compact(F.array(*done))).where(F.col("pos") >= F.col("block") * BLOCK)
     return found.select(*SERIES, "block", "pos", "timestamp", F.inline("done"))
 
 
 def spc_run_rules(readings: DataFrame) -> DataFrame:
     """One row per longest series of values that complete the same rule on the same side."""
-    hits = _completed(_numbered(_passed_lines(readings)))
+    values = running_readings(readings).select("machine_id", "timestamp", "msg_id", *[nan_to_null(s).alias(s) for s in SENSORS])
+    hits = _completed(_numbered(values))
     in_block = Window.partitionBy(*RUN, "block").orderBy("pos")
     spans = [
         F.min("first_pos").alias("first_pos"),
