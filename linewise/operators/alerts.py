@@ -162,12 +162,12 @@ def drift_episodes(readings: DataFrame, spec_limits: DataFrame) -> DataFrame:
     One row per machine, sensor and episode with its first and last minute
     and its number of readings.
     """
-    long = sensor_values(timed_readings(readings), keep=["machine_id", "timestamp", "msg_id", "status"])
-    flagged = long.join(F.broadcast(known_limits(spec_limits)), "sensor", "inner").withColumn(
-        "_out",
-        (F.col("status") == RUNNING) & ((F.col("value") < F.col("limit_low")) | (F.col("value") > F.col("limit_high"))),
-    )
-    runs = runs_of(flagged, "_out", series=("machine_id", "sensor"))
+    bounds = spec_bounds(spec_limits)
+    outside = {}
+    for sensor in SENSORS:
+        value, (low, high) = nan_to_null(sensor), (F.lit(b).cast("double") for b in bounds.get(sensor, (None, None)))
+        outside[sensor] = (F.col("status") == RUNNING) & ((value < low) | (value > high))
+    runs = runs_of(timed_readings(readings), outside, label="sensor")
     return runs.select("machine_id", "sensor", "start_time", "end_time", F.col("rows").alias("readings"))
 
 

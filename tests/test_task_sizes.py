@@ -17,3 +17,12 @@ def test_run_rules_deal_values_over_tasks(make_readings, monkeypatch):
     numbered = run_rules._numbered(make_readings([reading(i) for i in range(40)]).select("machine_id", "timestamp", "msg_id", *SENSORS))
     assert numbered.rdd.getNumPartitions() == 20
     assert numbered.where("sensor = 'energy'").agg(F.min("pos"), F.max("pos"), F.count("pos")).first()[:] == (1, 40, 40)
+
+
+def test_runs_of_several_flags_share_their_shuffles(make_readings):
+    rows = make_readings([reading(i, temperature=90.0 if i in (2, 3, 7) else 60.0, pressure=1.0 if i == 4 else 6.0) for i in range(9)])
+    flags = {"hot": F.col("temperature") > 80, "low": F.col("pressure") < 2}
+    plan = sequence.chunk_runs(rows, flags)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle merges copies and one deals by chunk; rows are told apart by flag only after both.
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.index("Generate") < plan.index("Exchange")
+    assert sorted((r["kind"], r["start_time"].minute, r["rows"]) for r in sequence.runs_of(rows, flags).collect()) == [("hot", 2, 2), ("hot", 7, 1), ("low", 4, 1)]
