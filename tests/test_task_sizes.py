@@ -42,3 +42,13 @@ def test_rounds_of_the_limits_store_one_row_per_machine(make_readings, monkeypat
     found = spc.spc_limits_iterative(make_readings(rows)).first()
     assert (found["rounds"], found["n"], found["removed"]) == (3, 60, 2)
     assert stored[0] == 22 and set(stored[1:]) == {1}
+
+
+def test_large_feeds_are_written_by_several_tasks_in_order(spark, make_readings, monkeypatch, tmp_path):
+    monkeypatch.setattr(export, "FILE_ROWS", 10)
+    feed = make_readings([reading(i) for i in range(100)]).select("machine_id", "timestamp", "msg_id", "status").repartition(3)
+    export.export_feeds(spark, {name: feed if name == "sensor_data" else feed.limit(0).selectExpr("*", "'' AS type", "'' AS sensor", "timestamp AS hour", "timestamp AS day", "timestamp AS start_time") for name in export.FEED_ORDER}, str(tmp_path))
+    parts = sorted(Path(export.feed_folder(spark, str(tmp_path)), "sensor_data").glob("part-*"))
+    texts = [p.read_text().splitlines()[1:] for p in parts]
+    assert len(parts) > 5 and max(map(len, texts)) < 40
+    assert sum(texts, []) == sorted(sum(texts, []))
