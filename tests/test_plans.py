@@ -202,6 +202,13 @@ def test_facts_are_stored_in_few_files_per_day(spark, make_readings, folder):
     assert len(read_facts(spark, f"{folder}/facts").inputFiles()) == 3
 
 
+def test_exported_values_are_stored_in_little_space(spark, make_readings, spec_limits, folder):
+    readings = make_readings([reading(m) for m in range(5)])
+    export.export_feeds(spark, export.feed_frames(readings, assign_ids(readings), spec_limits), f"{folder}/feeds")
+    files = export.exported_values(spark, f"{folder}/feeds", "sensor_data").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_unknown_machines_are_stored_beside_the_enriched_readings(spark, folder):
     enriched = jobs.machine_enrich(spark, folder)
     assert {r["machine_id"] for r in enriched.select("machine_id").distinct().collect()} == {"M1"}
