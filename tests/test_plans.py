@@ -209,6 +209,12 @@ def test_exported_values_are_stored_in_little_space(spark, make_readings, spec_l
     assert files and all(f.endswith(".zstd.parquet") for f in files)
 
 
+def test_facts_are_stored_in_little_space(spark, make_readings, folder):
+    store_facts(assign_ids(make_readings([reading(0)]).selectExpr("*", "to_date(timestamp) AS day")), f"{folder}/facts")
+    files = read_facts(spark, f"{folder}/facts").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_unknown_machines_are_stored_beside_the_enriched_readings(spark, folder):
     enriched = jobs.machine_enrich(spark, folder)
     assert {r["machine_id"] for r in enriched.select("machine_id").distinct().collect()} == {"M1"}
